@@ -13,7 +13,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.plans import dex, prices, tokens
+from ledgerlake.plans import (balances, contracts, dex, inscriptions, labels, lending, network, nft,
+                              prices, tokens, transfers)
 from ledgerlake.sources.tables import Tables
 
 # Clock of the refresh: the end of the loaded week.
@@ -126,3 +127,292 @@ def dex_pool_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
 def swap_fee_rates(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return dex.swap_fee_rates(t.pair_swaps, t.pool_swaps, t.pools)
+
+
+# ---------------------------------------------------------------- network
+
+def _native_prices(t: Tables) -> DataFrame:
+    return prices.native_minute_prices(t.minute_prices)
+
+
+def gas_fees(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return network.gas_fees(t.txs, t.blocks, _native_prices(t))
+
+
+def gas_price_minute_stats(spark: SparkSession, root: str) -> DataFrame:
+    return network.gas_price_minute_stats(_t(spark, root).txs)
+
+
+def chain_hourly_metrics(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return network.chain_hourly_metrics(t.blocks, t.txs, t.traces)
+
+
+def address_pair_hourly(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return network.address_pair_hourly(t.txs, t.traces)
+
+
+def first_activity(spark: SparkSession, root: str) -> DataFrame:
+    return network.first_activity(_t(spark, root).txs)
+
+
+def _native_transfers(t: Tables, keep_type: bool = False) -> DataFrame:
+    return transfers.native_transfers(t.traces, t.txs, _native_prices(t), keep_type=keep_type)
+
+
+def first_funded_by(spark: SparkSession, root: str) -> DataFrame:
+    return network.first_funded_by(_native_transfers(_t(spark, root)))
+
+
+# ---------------------------------------------------------------- contracts
+
+def contract_lineage(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return contracts.contract_lineage(t.traces, t.txs)
+
+
+def self_destructs(spark: SparkSession, root: str) -> DataFrame:
+    return contracts.self_destructs(_t(spark, root).traces)
+
+
+def minimal_proxy_clones(spark: SparkSession, root: str) -> DataFrame:
+    return contracts.minimal_proxy_clones(_t(spark, root).traces)
+
+
+def inscription_deploys(spark: SparkSession, root: str) -> DataFrame:
+    return inscriptions.inscription_deploys(_t(spark, root).txs)
+
+
+def inscription_mints(spark: SparkSession, root: str) -> DataFrame:
+    return inscriptions.inscription_mints(_t(spark, root).txs)
+
+
+# ---------------------------------------------------------------- transfers, balances
+
+def _registry(t: Tables) -> DataFrame:
+    return tokens.token_registry(t.erc20_tokens)
+
+
+def _enriched(t: Tables) -> DataFrame:
+    return transfers.token_transfers_enriched(
+        t.traces, t.token_transfers, t.txs, _registry(t),
+        prices.token_minute_prices(t.minute_prices), _native_prices(t))
+
+
+def token_transfers_enriched(spark: SparkSession, root: str) -> DataFrame:
+    return _enriched(_t(spark, root))
+
+
+def transfer_signed_legs(spark: SparkSession, root: str) -> DataFrame:
+    return transfers.transfer_signed_legs(_enriched(_t(spark, root)))
+
+
+def transfers_from_calls(spark: SparkSession, root: str) -> DataFrame:
+    return transfers.transfers_from_calls(_t(spark, root).traces)
+
+
+def counterparty_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    return transfers.counterparty_daily_summary(_enriched(_t(spark, root)))
+
+
+def exact_net_token_totals(spark: SparkSession, root: str) -> DataFrame:
+    return transfers.exact_net_token_totals(_t(spark, root).token_transfers)
+
+
+def self_destruct_sweeps(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return transfers.self_destruct_sweeps(t.traces, _native_transfers(t, keep_type=True))
+
+
+def _running(t: Tables) -> DataFrame:
+    return balances.wallet_daily_running_balances(transfers.transfer_signed_legs(_enriched(t)))
+
+
+def wallet_daily_running_balances(spark: SparkSession, root: str) -> DataFrame:
+    return _running(_t(spark, root))
+
+
+def _daily_balances(t: Tables) -> DataFrame:
+    return balances.daily_balances(_running(t), _registry(t), prices.token_minute_prices(t.minute_prices),
+                                   _native_prices(t), END_DAY)
+
+
+def daily_balances(spark: SparkSession, root: str) -> DataFrame:
+    return _daily_balances(_t(spark, root))
+
+
+def latest_balances(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return balances.latest_balances(_running(t), _registry(t), prices.token_minute_prices(t.minute_prices), AS_OF)
+
+
+def balance_history(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    legs = transfers.transfer_signed_legs(_enriched(t), extra=("block_number",))
+    return balances.balance_history(legs)
+
+
+def token_holders_daily(spark: SparkSession, root: str) -> DataFrame:
+    return balances.token_holders_daily(_daily_balances(_t(spark, root)))
+
+
+# ---------------------------------------------------------------- lending
+
+def _borrow(t: Tables) -> DataFrame:
+    return lending.lending_borrow_ledger(t.lending_events, _registry(t), prices.token_minute_prices(t.minute_prices))
+
+
+def _supply(t: Tables) -> DataFrame:
+    return lending.lending_supply_ledger(t.lending_events, _registry(t), prices.token_minute_prices(t.minute_prices))
+
+
+def _flashloans(t: Tables) -> DataFrame:
+    return lending.flashloans(t.lending_events, _registry(t), prices.token_minute_prices(t.minute_prices))
+
+
+def lending_borrow_ledger(spark: SparkSession, root: str) -> DataFrame:
+    return _borrow(_t(spark, root))
+
+
+def lending_supply_ledger(spark: SparkSession, root: str) -> DataFrame:
+    return _supply(_t(spark, root))
+
+
+def flashloans(spark: SparkSession, root: str) -> DataFrame:
+    return _flashloans(_t(spark, root))
+
+
+def lending_market_daily(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return lending.lending_market_daily(_borrow(t), _supply(t))
+
+
+def lending_positions_asof(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return lending.lending_positions_asof(_borrow(t), _supply(t))
+
+
+# ---------------------------------------------------------------- nft
+
+def _nft_enriched(t: Tables) -> DataFrame:
+    return nft.nft_trades_enriched(t.nft_trades, _registry(t), prices.token_minute_prices(t.minute_prices),
+                                   _native_prices(t))
+
+
+def nft_trades_enriched(spark: SparkSession, root: str) -> DataFrame:
+    return _nft_enriched(_t(spark, root))
+
+
+def nft_wash_trades(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    funders = network.first_funded_by(_native_transfers(t))
+    return nft.nft_wash_trades(_nft_enriched(t), funders, _flashloans(t))
+
+
+def nft_collection_daily_stats(spark: SparkSession, root: str) -> DataFrame:
+    return nft.nft_collection_daily_stats(_nft_enriched(_t(spark, root)), END_DAY)
+
+
+def nft_top_sales(spark: SparkSession, root: str) -> DataFrame:
+    return nft.nft_top_sales(_nft_enriched(_t(spark, root)))
+
+
+def nft_wallet_pnl(spark: SparkSession, root: str) -> DataFrame:
+    return nft.nft_wallet_pnl(_nft_enriched(_t(spark, root)))
+
+
+def nft_wallet_roi(spark: SparkSession, root: str) -> DataFrame:
+    return nft.nft_wallet_roi(_nft_enriched(_t(spark, root)))
+
+
+def nft_linked_addresses(spark: SparkSession, root: str) -> DataFrame:
+    return nft.nft_linked_addresses(_nft_enriched(_t(spark, root)))
+
+
+def _nft_transfers(t: Tables) -> DataFrame:
+    return nft.nft_transfers(t.nft_transfer_events, t.txs)
+
+
+def nft_transfers(spark: SparkSession, root: str) -> DataFrame:
+    return _nft_transfers(_t(spark, root))
+
+
+def _mints(t: Tables) -> DataFrame:
+    return nft.nft_mints(_nft_transfers(t), t.txs, _native_prices(t))
+
+
+def nft_mints(spark: SparkSession, root: str) -> DataFrame:
+    return _mints(_t(spark, root))
+
+
+def nft_top_minters(spark: SparkSession, root: str) -> DataFrame:
+    return nft.nft_top_minters(_mints(_t(spark, root)))
+
+
+# ---------------------------------------------------------------- labels
+
+def trader_age_labels(spark: SparkSession, root: str) -> DataFrame:
+    return labels.trader_age_labels(_trades(_t(spark, root)))
+
+
+def trader_frequency_labels(spark: SparkSession, root: str) -> DataFrame:
+    return labels.trader_frequency_labels(_trades(_t(spark, root)))
+
+
+def trader_average_value_labels(spark: SparkSession, root: str) -> DataFrame:
+    return labels.trader_average_value_labels(_trades(_t(spark, root)))
+
+
+def trader_dex_diversity_labels(spark: SparkSession, root: str) -> DataFrame:
+    return labels.trader_dex_diversity_labels(_trades(_t(spark, root)))
+
+
+def top_volume_trader_labels(spark: SparkSession, root: str) -> DataFrame:
+    return labels.top_volume_trader_labels(_trades(_t(spark, root)))
+
+
+def bot_sender_labels(spark: SparkSession, root: str) -> DataFrame:
+    return labels.bot_sender_labels(_t(spark, root).txs)
+
+
+def bot_contract_labels(spark: SparkSession, root: str) -> DataFrame:
+    return labels.bot_contract_labels(_t(spark, root).txs)
+
+
+def arbitrage_trader_labels(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return labels.arbitrage_trader_labels(_trades(t), t.pools)
+
+
+def sandwich_attacker_labels(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return labels.sandwich_attacker_labels(_trades(t), t.txs)
+
+
+def trader_status_labels(spark: SparkSession, root: str) -> DataFrame:
+    return labels.trader_status_labels(_trades(_t(spark, root)), AS_OF)
+
+
+def trade_intent_labels(spark: SparkSession, root: str) -> DataFrame:
+    return labels.trade_intent_labels(_trades(_t(spark, root)))
+
+
+def smart_dex_trader_labels(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    trades = _trades(t)
+    created = contracts.latest_creations(t.traces)
+    return labels.smart_dex_trader_labels(trades, created, dex.dex_latest_trade_prices(trades), AS_OF)
+
+
+def label_catalog(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    trades = _trades(t)
+    return labels.label_catalog([
+        labels.trader_age_labels(trades), labels.trader_frequency_labels(trades),
+        labels.trader_average_value_labels(trades), labels.trader_dex_diversity_labels(trades),
+        labels.top_volume_trader_labels(trades), labels.bot_sender_labels(t.txs),
+        labels.bot_contract_labels(t.txs), labels.arbitrage_trader_labels(trades, t.pools),
+        labels.sandwich_attacker_labels(trades, t.txs), labels.trader_status_labels(trades, AS_OF),
+    ])
