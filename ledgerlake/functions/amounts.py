@@ -31,3 +31,36 @@ def exact_product(a: Column, b: Column) -> Column:
 
 def negate(col: Column) -> Column:
     return F.try_subtract(F.lit(0).cast(AMOUNT_TYPE), col).cast(AMOUNT_TYPE)
+
+
+# Base of the limbs used for exact sums past 38 digits.
+LIMB_BASE = 10 ** 12
+
+
+def signed_limbs(value: Column, negative: Column | None = None) -> list[Column]:
+    """``value`` (non-negative decimal(38,0)) as three signed base-10^12 limbs.
+
+    Summing limbs separately never overflows for fewer than 10^24 rows, so
+    totals of any size stay exact; ``limbs_to_amount`` rebuilds them.
+    """
+    v = value.cast(AMOUNT_TYPE)
+    base = F.lit(LIMB_BASE).cast("decimal(13,0)")
+    low = F.pmod(v, base).cast(AMOUNT_TYPE)
+    rest = ((v - low) / base).cast(AMOUNT_TYPE)
+    mid = F.pmod(rest, base).cast(AMOUNT_TYPE)
+    high = ((rest - mid) / base).cast(AMOUNT_TYPE)
+    if negative is None:
+        return [high, mid, low]
+    return [F.when(negative, -x).otherwise(x) for x in (high, mid, low)]
+
+
+def limbs_to_amount(high: Column, mid: Column, low: Column) -> Column:
+    """Rebuild a total from summed limbs; NULL when it needs more than 38 digits."""
+    base = F.lit(LIMB_BASE).cast("decimal(13,0)")
+    c = F.pmod(low, base).cast(AMOUNT_TYPE)
+    m = (mid + ((low - c) / base).cast(AMOUNT_TYPE)).cast(AMOUNT_TYPE)
+    b = F.pmod(m, base).cast(AMOUNT_TYPE)
+    a = (high + ((m - b) / base).cast(AMOUNT_TYPE)).cast(AMOUNT_TYPE)
+    rest = (b * F.lit(LIMB_BASE).cast("decimal(13,0)") + c).cast(AMOUNT_TYPE)
+    top = F.try_multiply(a, F.lit(str(10 ** 24)).cast("decimal(25,0)"))
+    return F.try_add(top, rest).cast(AMOUNT_TYPE)

@@ -13,9 +13,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.plans import (balances, contracts, dex, inscriptions, labels, lending, network, nft,
-                              prices, tokens, transfers)
+from ledgerlake.plans import (balances, contracts, dex, incremental, inscriptions, labels, lending, network,
+                              nft, prices, quality, tokens, transfers)
+from ledgerlake.session import run_folder
+from ledgerlake.sources.layered import LayeredTable
+from ledgerlake.sources.schemas import EVENT_KEY, TOKEN_TRANSFERS
 from ledgerlake.sources.tables import Tables
+from ledgerlake.streaming import jobs as streams
 
 # Clock of the refresh: the end of the loaded week.
 AS_OF = dt.datetime(2024, 3, 11, 0, 0, tzinfo=dt.timezone.utc)
@@ -416,3 +420,93 @@ def label_catalog(spark: SparkSession, root: str) -> DataFrame:
         labels.bot_contract_labels(t.txs), labels.arbitrage_trader_labels(trades, t.pools),
         labels.sandwich_attacker_labels(trades, t.txs), labels.trader_status_labels(trades, AS_OF),
     ])
+
+
+# ---------------------------------------------------------------- data quality
+
+EVENT_TABLES = ("token_transfers", "pair_swaps", "pool_swaps", "nft_transfer_events", "lending_events")
+FRESHNESS_TABLES = ("blocks", "txs", "traces", "token_transfers", "pair_swaps", "pool_swaps", "nft_trades",
+                    "nft_transfer_events", "lending_events", "minute_prices")
+
+
+def duplicate_key_check(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return quality.duplicate_key_check({name: getattr(t, name) for name in EVENT_TABLES})
+
+
+def token_rule_violations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.token_rule_violations(_t(spark, root).erc20_tokens)
+
+
+def swap_orphan_check(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return quality.swap_orphan_check(t.pair_swaps, t.pool_swaps, t.pools, t.erc20_tokens)
+
+
+def base_trades_rowcount_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    base = dex.base_trades_with_source(t.pair_swaps, t.pool_swaps, t.pools, t.txs)
+    return quality.base_trades_rowcount_reconcile(t.pair_swaps, t.pool_swaps, t.pools, t.txs, base)
+
+
+def stale_source_check(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return quality.stale_source_check({name: getattr(t, name) for name in FRESHNESS_TABLES}, AS_OF)
+
+
+# ---------------------------------------------------------------- incremental loads
+
+TRADE_KEY = ["blockchain", "tx_hash", "evt_index"]
+
+
+def transfer_ingest_validated(spark: SparkSession, root: str) -> DataFrame:
+    return incremental.ingest_transfers(spark, root, TOKEN_TRANSFERS, run_folder(spark, "transfer_ingest"))
+
+
+def transfer_incremental_upsert(spark: SparkSession, root: str) -> DataFrame:
+    table = LayeredTable(spark, run_folder(spark, "transfer_upsert"), EVENT_KEY,
+                         keep_first=("first_ingested_at",))
+    return incremental.transfer_incremental_upsert(_t(spark, root).token_transfers, table)
+
+
+def dex_trades_backfill_by_day(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    table = LayeredTable(spark, run_folder(spark, "base_trades_backfill"), TRADE_KEY)
+    loaded = incremental.base_trades_by_day(t.pair_swaps, t.pool_swaps, t.pools, t.txs, table)
+    return loaded.select("blockchain", "tx_hash", "evt_index", "block_time", "token_bought_address",
+                         "token_sold_address", "token_bought_amount_raw", "token_sold_amount_raw")
+
+
+# ---------------------------------------------------------------- streaming
+
+def stream_transfer_dedup(spark: SparkSession, root: str) -> DataFrame:
+    run = run_folder(spark, "stream_transfer_dedup")
+    return streams.stream_transfer_dedup(spark, root, f"{run}/out", f"{run}/checkpoint")
+
+
+def stream_gas_minute_buckets(spark: SparkSession, root: str) -> DataFrame:
+    run = run_folder(spark, "stream_gas_minute_buckets")
+    return streams.stream_gas_minute_buckets(spark, root, f"{run}/out", f"{run}/checkpoint",
+                                             txs=_t(spark, root).txs)
+
+
+def stream_priced_transfers(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    run = run_folder(spark, "stream_priced_transfers")
+    return streams.stream_priced_transfers(spark, root, _registry(t), prices.token_minute_prices(t.minute_prices),
+                                           f"{run}/out", f"{run}/checkpoint")
+
+
+def stream_running_balances(spark: SparkSession, root: str) -> DataFrame:
+    run = run_folder(spark, "stream_running_balances")
+    table = LayeredTable(spark, f"{run}/table", streams.BALANCE_KEY)
+    return streams.stream_running_balances(spark, root, table, f"{run}/checkpoint")
+
+
+def stream_dex_base_trades(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    run = run_folder(spark, "stream_dex_base_trades")
+    table = LayeredTable(spark, f"{run}/table", TRADE_KEY)
+    out = streams.stream_dex_base_trades(spark, root, t.pools, t.txs, table, f"{run}/checkpoint")
+    return out.select("blockchain", "tx_hash", "evt_index", "block_time", "token_bought_address",
+                      "token_sold_address", "token_bought_amount_raw", "token_sold_amount_raw")

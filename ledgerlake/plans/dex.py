@@ -83,12 +83,16 @@ def pool_swap_legs(pool_swaps: DataFrame) -> DataFrame:
 
 
 def swap_legs(pair_swaps: DataFrame, pool_swaps: DataFrame, pools: DataFrame) -> DataFrame:
-    """Both swap shapes with token addresses resolved through consistent pools.
+    """Both swap shapes with token addresses resolved through consistent pools."""
+    return resolve_legs(pair_swap_legs(pair_swaps).unionByName(pool_swap_legs(pool_swaps)), pools)
+
+
+def resolve_legs(legs: DataFrame, pools: DataFrame) -> DataFrame:
+    """Token addresses of swap legs from their pool's token0/token1.
 
     Swaps whose pool is unknown (or inconsistent) on that chain are dropped by
     the inner join to the broadcast pool dimension.
     """
-    legs = pair_swap_legs(pair_swaps).unionByName(pool_swap_legs(pool_swaps))
     p = broadcast_if_small(consistent_pools(pools).select(
         F.col("blockchain").alias("_pchain"), F.col("pool").alias("_pool"),
         "token0", "token1", "version"))
@@ -106,7 +110,11 @@ def swap_legs(pair_swaps: DataFrame, pool_swaps: DataFrame, pools: DataFrame) ->
 def base_trades_with_source(pair_swaps: DataFrame, pool_swaps: DataFrame, pools: DataFrame,
                             txs: DataFrame) -> DataFrame:
     """Base trades plus a ``source`` column naming the swap table each came from."""
-    legs = swap_legs(pair_swaps, pool_swaps, pools)
+    return base_trades_from_legs(swap_legs(pair_swaps, pool_swaps, pools), txs)
+
+
+def base_trades_from_legs(legs: DataFrame, txs: DataFrame) -> DataFrame:
+    """Deduplicate resolved swap legs and add transaction columns."""
     legs = legs.repartition("blockchain", "evt_tx_hash").dropDuplicates(EVENT_KEY)
     t = txs.select(F.col("blockchain").alias("_tchain"), F.col("hash").alias("_thash"),
                    F.col("from_address").alias("tx_from"), F.col("to_address").alias("tx_to"))

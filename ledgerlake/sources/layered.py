@@ -1,0 +1,110 @@
+"""Keyed tables on plain Parquet, kept current by merging batches.
+
+Parquet has no MERGE, and a job must never overwrite files it is reading.
+A ``LayeredTable`` therefore writes every merged batch as a new layer in its
+own folder (``batch=<n>/run=<id>``) and never rewrites or deletes a layer.
+A layer counts once Spark's job commit has written its ``_SUCCESS`` marker, so
+readers see a batch either completely or not at all. Reading resolves each
+key to its row from the newest committed batch; columns listed in
+``keep_first`` keep their minimum across all batches (for example the first
+arrival time). Writes cost O(batch), reads merge the layers with one
+aggregation on the key; ``compact`` folds all layers into one new layer that
+later reads start from.
+
+Restart safety: the newest committed batch number is the resume point, and
+re-running a committed batch adds an identical layer, which changes no
+resolved row.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class NullKeyError(ValueError):
+    """A batch carried a NULL in a key column."""
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+
+def committed_dirs(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    """Folders under ``root`` matching ``pattern`` that hold a ``_SUCCESS`` marker."""
+    fs, jvm = _fs(spark, root)
+    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{pattern}/_SUCCESS"))
+    if statuses is None:
+        return []
+    return sorted(str(s.getPath().getParent().toString()) for s in statuses)
+
+
+class LayeredTable:
+    """A keyed table stored as committed batch layers under ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str],
+                 keep_first: tuple[str, ...] = ()):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = keys
+        self.keep_first = keep_first
+
+    def layers(self) -> list[str]:
+        return committed_dirs(self.spark, self.path, "batch=*/run=*")
+
+    def last_batch(self) -> int | None:
+        """Number of the newest committed batch (the resume point after a restart)."""
+        layers = self.layers()
+        if not layers:
+            return None
+        return max(int(p.split("batch=")[1].split("/")[0]) for p in layers)
+
+    def merge(self, batch: DataFrame, batch_id: int, order: str | None = None) -> None:
+        """Merge one batch: matches are updated, other keys inserted.
+
+        NULL keys reject the whole batch. A key repeated inside the batch
+        counts once: the row with the smallest ``order`` (if given) wins.
+        """
+        null_key = F.lit(False)
+        for k in self.keys:
+            null_key = null_key | F.col(k).isNull()
+        if batch.filter(null_key).limit(1).count() > 0:
+            raise NullKeyError(f"batch {batch_id} has NULL values in key columns {self.keys}")
+        if order:
+            first = {c: F.min(c).alias(c) for c in self.keep_first}
+            others = [c for c in batch.columns if c not in self.keys and c not in self.keep_first]
+            row = F.min_by(F.struct(*others), F.col(order)).alias("_r")
+            batch = batch.groupBy(*self.keys).agg(row, *first.values()).select(
+                *self.keys, "_r.*", *first.keys()).select(*batch.columns)
+        else:
+            batch = batch.dropDuplicates(self.keys)
+        batch.write.parquet(f"{self.path}/batch={batch_id:08d}/run=r{uuid.uuid4().hex}")
+
+    def read(self) -> DataFrame:
+        """The current table: per key, the newest batch's row; ``keep_first`` columns at their minimum.
+
+        Layers older than the newest compacted layer are skipped.
+        """
+        layers = self.layers()
+        full = [int(p.split("batch=")[1].split("/")[0]) for p in layers if "/run=full-" in p]
+        if full:
+            layers = [p for p in layers if int(p.split("batch=")[1].split("/")[0]) >= max(full)]
+        if not layers:
+            raise FileNotFoundError(f"no committed batch under {self.path}")
+        all_rows = self.spark.read.option("basePath", self.path).parquet(*layers)
+        cols = [c for c in all_rows.columns if c not in ("batch", "run")]
+        others = [c for c in cols if c not in self.keys and c not in self.keep_first]
+        newest = F.max_by(F.struct(*others), F.struct("batch", "run")).alias("_r")
+        firsts = [F.min(c).alias(c) for c in self.keep_first]
+        return (all_rows.groupBy(*self.keys).agg(newest, *firsts)
+                .select(*self.keys, "_r.*", *self.keep_first).select(*cols))
+
+    def compact(self, batch_id: int | None = None) -> None:
+        """Fold all layers into one new layer (older layers stay, and are superseded)."""
+        current = self.read()
+        target = batch_id if batch_id is not None else (self.last_batch() or 0) + 1
+        current.write.parquet(f"{self.path}/batch={target:08d}/run=full-{uuid.uuid4().hex}")
