@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.plans import (balances, contracts, dex, incremental, inscriptions, labels, lending, network,
                               nft, prices, quality, tokens, transfers)
-from ledgerlake.session import run_folder
+from ledgerlake.session import SESSION_DEFAULTS, run_folder
 from ledgerlake.sources.layered import LayeredTable
 from ledgerlake.sources.schemas import EVENT_KEY, TOKEN_TRANSFERS
 from ledgerlake.sources.tables import Tables
@@ -28,6 +28,9 @@ END_DAY = dt.date(2024, 3, 10)
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
+    """Raw tables under ``root``; the jobs' UTC calendar is pinned on the session first."""
+    for key, value in SESSION_DEFAULTS.items():
+        spark.conf.set(key, value)
     return Tables(spark, root)
 
 

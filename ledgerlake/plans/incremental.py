@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.plans import dex
-from ledgerlake.sources.layered import LayeredTable
+from ledgerlake.sources.layered import LayeredTable, NullKeyError
 from ledgerlake.sources.schemas import EVENT_KEY
 from ledgerlake.sources.tables import check_schema, table_path
 
@@ -46,13 +46,18 @@ def transfer_incremental_upsert(token_transfers: DataFrame, table: LayeredTable)
     target keeps the earliest arrival of each key as ``first_ingested_at``.
     """
     src = token_transfers.withColumn("_hour", F.floor(F.unix_seconds("ingested_at") / 3600))
+    schedule = (src.groupBy("_hour").agg(F.max(table.null_key().cast("int")).alias("_bad"))
+                .orderBy("_hour").collect())
     done = table.last_batch()
-    for hour in arrival_hours(token_transfers):
+    for row in schedule:
+        hour = int(row["_hour"])
         if done is not None and hour <= done:
             continue
+        if row["_bad"]:
+            raise NullKeyError(f"arrival batch {hour} has NULL key values; stopping before it")
         batch = (src.filter(F.col("_hour") == hour)
                  .select(*TRANSFER_COLUMNS, F.col("ingested_at").alias("first_ingested_at")))
-        table.merge(batch, hour, order="first_ingested_at")
+        table.merge(batch, hour, order="first_ingested_at", keys_checked=True)
     return table.read()
 
 

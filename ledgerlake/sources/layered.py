@@ -63,16 +63,23 @@ class LayeredTable:
             return None
         return max(int(p.split("batch=")[1].split("/")[0]) for p in layers)
 
-    def merge(self, batch: DataFrame, batch_id: int, order: str | None = None) -> None:
+    def null_key(self):
+        """True for rows with a NULL in any key column."""
+        cond = F.lit(False)
+        for k in self.keys:
+            cond = cond | F.col(k).isNull()
+        return cond
+
+    def merge(self, batch: DataFrame, batch_id: int, order: str | None = None,
+              keys_checked: bool = False) -> None:
         """Merge one batch: matches are updated, other keys inserted.
 
-        NULL keys reject the whole batch. A key repeated inside the batch
-        counts once: the row with the smallest ``order`` (if given) wins.
+        NULL keys reject the whole batch (callers that validated the keys of
+        many batches in one pass set ``keys_checked``). A key repeated inside
+        the batch counts once: the row with the smallest ``order`` (if given)
+        wins.
         """
-        null_key = F.lit(False)
-        for k in self.keys:
-            null_key = null_key | F.col(k).isNull()
-        if batch.filter(null_key).limit(1).count() > 0:
+        if not keys_checked and batch.filter(self.null_key()).limit(1).count() > 0:
             raise NullKeyError(f"batch {batch_id} has NULL values in key columns {self.keys}")
         if order:
             first = {c: F.min(c).alias(c) for c in self.keep_first}
