@@ -131,6 +131,12 @@ def dex_pool_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
     return dex.dex_pool_daily_metrics(_trades(_t(spark, root)))
 
 
+def pool_tvl_daily(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return dex.pool_tvl_daily(t.pair_swaps, t.pool_swaps, t.pools, tokens.token_registry(t.erc20_tokens),
+                              prices.token_minute_prices(t.minute_prices), END_DAY)
+
+
 def swap_fee_rates(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return dex.swap_fee_rates(t.pair_swaps, t.pool_swaps, t.pools)

@@ -465,14 +465,17 @@ def dex_trade_hops_collapsed(base: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------- pool metrics
 
-def pool_token_deltas(pair_swaps: DataFrame, pool_swaps: DataFrame, pools: DataFrame) -> DataFrame:
-    """Signed reserve change of each pool token per distinct swap event."""
+def pool_token_deltas(pair_swaps: DataFrame, pool_swaps: DataFrame | None, pools: DataFrame) -> DataFrame:
+    """Signed reserve change of each pool token per distinct swap event (pool swaps optional)."""
     pair = pair_swaps.select(*EVENT_KEY, "contract_address", "evt_block_time", "evt_block_number",
                              exact_diff(F.col("amount0_in"), F.col("amount0_out")).alias("d0"),
                              exact_diff(F.col("amount1_in"), F.col("amount1_out")).alias("d1"))
-    pool = pool_swaps.select(*EVENT_KEY, "contract_address", "evt_block_time", "evt_block_number",
-                             F.col("amount0").alias("d0"), F.col("amount1").alias("d1"))
-    events = pair.unionByName(pool).dropDuplicates(EVENT_KEY)
+    events = pair
+    if pool_swaps is not None:
+        events = events.unionByName(pool_swaps.select(*EVENT_KEY, "contract_address", "evt_block_time",
+                                                      "evt_block_number", F.col("amount0").alias("d0"),
+                                                      F.col("amount1").alias("d1")))
+    events = events.dropDuplicates(EVENT_KEY)
     p = broadcast_if_small(consistent_pools(pools).select(
         F.col("blockchain").alias("_pc"), F.col("pool").alias("_pool"), "token0", "token1"))
     j = events.join(p, (events.blockchain == p._pc) & (events.contract_address == p._pool))
@@ -528,3 +531,78 @@ def swap_fee_rates(pair_swaps: DataFrame, pool_swaps: DataFrame, pools: DataFram
             .select("blockchain", F.col("evt_tx_hash").alias("tx_hash"), "evt_index",
                     F.col("contract_address").alias("pool"), F.col("evt_block_time").alias("block_time"),
                     F.col("evt_block_number").alias("block_number"), "fee_rate"))
+
+
+# ------------------------------------------------------------------ pool TVL
+
+# Weight of each token in a two-token constant-product or concentrated pool.
+POOL_TOKEN_WEIGHT = 0.5
+_Q96 = float(2 ** 96)
+
+
+def pool_tvl_daily(pair_swaps: DataFrame, pool_swaps: DataFrame, pools: DataFrame, registry: DataFrame,
+                   token_prices: DataFrame, end_day) -> DataFrame:
+    """Daily pool reserves times token prices, extrapolating from one priced side by weight.
+
+    Concentrated-liquidity pools: reserves are the virtual reserves at the
+    day's last swap, ``L / sqrtP`` of token0 and ``L * sqrtP`` of token1.
+    Constant-product pairs carry no reserve snapshots in the swap events, so
+    their reserves are the net swap flow since the pair's first swap in the
+    data (``reserve_basis`` says which). Each side is priced at the day's last
+    minute price; when only one side is priced, TVL is that value divided by
+    its weight.
+    """
+    good = consistent_pools(pools)
+    key = ["blockchain", "pool", "day"]
+    v3 = (pool_swaps.dropDuplicates(EVENT_KEY)
+          .select("blockchain", F.col("contract_address").alias("pool"), F.to_date("evt_block_time").alias("day"),
+                  "evt_block_number", "evt_index", "liquidity", "sqrt_price_x96")
+          .groupBy(*key).agg(F.max_by(F.struct("liquidity", "sqrt_price_x96"),
+                                      F.struct("evt_block_number", "evt_index")).alias("_s")))
+    sqrt_p = F.col("_s.sqrt_price_x96").cast("double") / _Q96
+    v3 = v3.select(*key, (F.col("_s.liquidity").cast("double") / sqrt_p).alias("reserve0_raw"),
+                   (F.col("_s.liquidity").cast("double") * sqrt_p).alias("reserve1_raw"),
+                   F.lit("virtual_reserves").alias("reserve_basis"))
+    deltas = pool_token_deltas(pair_swaps, None, pools)
+    daily = (deltas.join(good.select(F.col("blockchain").alias("_gc"), F.col("pool").alias("_gp"), "token0"),
+                         (F.col("blockchain") == F.col("_gc")) & (F.col("pool") == F.col("_gp")))
+             .groupBy("blockchain", "pool", F.to_date("evt_block_time").alias("day"))
+             .agg(F.sum(F.when(F.col("token_address") == F.col("token0"), F.col("delta").cast("double"))).alias("_d0"),
+                  F.sum(F.when(F.col("token_address") != F.col("token0"), F.col("delta").cast("double"))).alias("_d1")))
+    w = Window.partitionBy("blockchain", "pool").orderBy("day")
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    v2 = daily.select(*key, F.sum(F.coalesce("_d0", F.lit(0.0))).over(run).alias("reserve0_raw"),
+                      F.sum(F.coalesce("_d1", F.lit(0.0))).over(run).alias("reserve1_raw"),
+                      F.lit("net_flow_since_first_swap").alias("reserve_basis"))
+    snaps = v3.unionByName(v2)
+    nxt = F.lead("day").over(Window.partitionBy("blockchain", "pool").orderBy("day"))
+    snaps = snaps.withColumn("_next", nxt).filter(F.col("day") <= F.lit(end_day))
+    last = F.least(F.coalesce(F.date_sub(F.col("_next"), 1), F.lit(end_day)), F.lit(end_day))
+    days = snaps.select("blockchain", "pool", "reserve0_raw", "reserve1_raw", "reserve_basis",
+                        F.explode(F.sequence("day", last, F.expr("INTERVAL 1 DAY"))).alias("day"))
+    days = days.join(good.select("blockchain", "pool", "version", "token0", "token1"), ["blockchain", "pool"])
+    close = (token_prices.groupBy("blockchain", "contract_address", F.to_date("minute").alias("day"))
+             .agg(F.max_by("price", "minute").alias("close")))
+    reg = broadcast_if_small(registry.select("blockchain", "contract_address", "decimals"))
+
+    def side(i: int) -> DataFrame:
+        r = reg.select(F.col("blockchain").alias(f"_r{i}c"), F.col("contract_address").alias(f"_r{i}a"),
+                       F.col("decimals").alias(f"_dec{i}"))
+        p = close.select(F.col("blockchain").alias(f"_p{i}c"), F.col("contract_address").alias(f"_p{i}a"),
+                         F.col("day").alias(f"_p{i}d"), F.col("close").alias(f"price{i}"))
+        return r, p
+
+    for i in (0, 1):
+        r, p = side(i)
+        tok = F.col(f"token{i}")
+        days = (days.join(r, (F.col("blockchain") == F.col(f"_r{i}c")) & (tok == F.col(f"_r{i}a")), "left")
+                .join(p, (F.col("blockchain") == F.col(f"_p{i}c")) & (tok == F.col(f"_p{i}a"))
+                      & (F.col("day") == F.col(f"_p{i}d")), "left"))
+        days = days.withColumn(f"reserve{i}", F.col(f"reserve{i}_raw") / F.pow(F.lit(10.0), F.col(f"_dec{i}")))
+    v0 = F.col("reserve0") * F.col("price0")
+    v1 = F.col("reserve1") * F.col("price1")
+    tvl = (F.when(v0.isNotNull() & v1.isNotNull(), v0 + v1)
+           .when(v0.isNotNull(), v0 / POOL_TOKEN_WEIGHT).when(v1.isNotNull(), v1 / POOL_TOKEN_WEIGHT))
+    return days.select("blockchain", "pool", "version", "day", "token0", "token1", "reserve0", "reserve1",
+                       "price0", "price1", tvl.alias("tvl_usd"),
+                       (v0.isNull() != v1.isNull()).alias("extrapolated"), "reserve_basis")
