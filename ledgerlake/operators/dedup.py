@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def distinct_events(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per event key where repeats are identical copies.
-
-    ``dropDuplicates`` on the key keeps the map-side partial aggregation, so a
-    hot key is collapsed before the shuffle instead of inside one task.
+def distinct_events(df: DataFrame, drop: tuple[str, ...] = ("ingested_at",)) -> DataFrame:
+    """One row per event for raw event tables whose repeated deliveries are identical copies.
+
+    Whole-row ``distinct`` (after dropping the arrival column) is equivalent to
+    deduplicating on the event key there, and it stays a hash aggregation with
+    map-side partial aggregation: ``dropDuplicates(key)`` keeps the other
+    columns through ``first()``, and binary columns cannot sit in a hash
+    aggregation buffer, so it falls back to a sort-based aggregation.
     """
-    return df.dropDuplicates(keys)
+    return df.drop(*[c for c in drop if c in df.columns]).distinct()
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:

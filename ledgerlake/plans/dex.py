@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.amounts import exact_diff, scaled
+from ledgerlake.operators.dedup import distinct_events
 from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.plans.prices import price_at_minute
 from ledgerlake.plans.tokens import TRUSTED_SYMBOLS
@@ -115,7 +116,7 @@ def base_trades_with_source(pair_swaps: DataFrame, pool_swaps: DataFrame, pools:
 
 def base_trades_from_legs(legs: DataFrame, txs: DataFrame) -> DataFrame:
     """Deduplicate resolved swap legs and add transaction columns."""
-    legs = legs.repartition("blockchain", "evt_tx_hash").dropDuplicates(EVENT_KEY)
+    legs = distinct_events(legs.repartition("blockchain", "evt_tx_hash"))
     t = txs.select(F.col("blockchain").alias("_tchain"), F.col("hash").alias("_thash"),
                    F.col("from_address").alias("tx_from"), F.col("to_address").alias("tx_to"))
     joined = legs.join(t, (legs.blockchain == t._tchain) & (legs.evt_tx_hash == t._thash))
@@ -475,7 +476,7 @@ def pool_token_deltas(pair_swaps: DataFrame, pool_swaps: DataFrame | None, pools
         events = events.unionByName(pool_swaps.select(*EVENT_KEY, "contract_address", "evt_block_time",
                                                       "evt_block_number", F.col("amount0").alias("d0"),
                                                       F.col("amount1").alias("d1")))
-    events = events.dropDuplicates(EVENT_KEY)
+    events = distinct_events(events)
     p = broadcast_if_small(consistent_pools(pools).select(
         F.col("blockchain").alias("_pc"), F.col("pool").alias("_pool"), "token0", "token1"))
     j = events.join(p, (events.blockchain == p._pc) & (events.contract_address == p._pool))
@@ -554,7 +555,7 @@ def pool_tvl_daily(pair_swaps: DataFrame, pool_swaps: DataFrame, pools: DataFram
     """
     good = consistent_pools(pools)
     key = ["blockchain", "pool", "day"]
-    v3 = (pool_swaps.dropDuplicates(EVENT_KEY)
+    v3 = (distinct_events(pool_swaps)
           .select("blockchain", F.col("contract_address").alias("pool"), F.to_date("evt_block_time").alias("day"),
                   "evt_block_number", "evt_index", "liquidity", "sqrt_price_x96")
           .groupBy(*key).agg(F.max_by(F.struct("liquidity", "sqrt_price_x96"),

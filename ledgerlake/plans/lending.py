@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.amounts import scaled
+from ledgerlake.operators.dedup import distinct_events
 from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.operators.running import running_sum
 from ledgerlake.plans.prices import price_at_minute
@@ -46,7 +47,7 @@ def _priced(df: DataFrame, registry: DataFrame, token_prices: DataFrame, raw: st
 
 
 def _events(lending_events: DataFrame) -> DataFrame:
-    return lending_events.dropDuplicates(EVENT_KEY).select(
+    return distinct_events(lending_events).select(
         "*", F.col("evt_block_time").alias("block_time"), F.col("evt_block_number").alias("block_number"),
         F.col("evt_tx_hash").alias("tx_hash"), F.col("contract_address").alias("project_contract_address"),
         F.trunc("evt_block_time", "month").alias("block_month"))

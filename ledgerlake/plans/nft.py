@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.amounts import AMOUNT_TYPE, scaled
 from ledgerlake.functions.binary import is_zero_address
+from ledgerlake.operators.dedup import distinct_events
 from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.plans.prices import native_price_at_minute, price_at_minute
 
@@ -229,7 +230,7 @@ TRANSFER_EVENT_KEY = ["blockchain", "evt_tx_hash", "evt_index"]
 
 def nft_transfers(events: DataFrame, txs: DataFrame) -> DataFrame:
     """Single and batch NFT transfer events as one row per token id moved."""
-    e = events.dropDuplicates(TRANSFER_EVENT_KEY)
+    e = distinct_events(events)
     ids = F.split(F.col("token_ids"), ",", -1)
     amounts = F.split(F.col("amounts"), ",", -1)
     e = e.select("*", F.posexplode(F.arrays_zip(ids.alias("i"), amounts.alias("a"))).alias("_p", "_z"))

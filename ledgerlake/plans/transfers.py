@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.amounts import AMOUNT_TYPE, negate, scaled
 from ledgerlake.functions.binary import word, word_address, word_to_amount, zero_address
 from ledgerlake.functions.order import trace_order
+from ledgerlake.operators.dedup import distinct_events
 from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.plans.prices import native_price_at_minute, price_at_minute
 
@@ -79,7 +80,7 @@ def native_transfers(traces: DataFrame, txs: DataFrame, native_prices: DataFrame
 def token_transfer_rows(token_transfers: DataFrame, txs: DataFrame, registry: DataFrame,
                         token_prices: DataFrame) -> DataFrame:
     """Fungible-token rows of the enriched transfer table."""
-    ev = token_transfers.dropDuplicates(EVENT_KEY).select(
+    ev = distinct_events(token_transfers).select(
         "blockchain", F.col("evt_block_time").alias("block_time"),
         F.col("evt_block_number").alias("block_number"), F.col("evt_tx_hash").alias("tx_hash"),
         "evt_index", "contract_address", "from_address", "to_address",
@@ -187,7 +188,7 @@ def exact_net_token_totals(token_transfers: DataFrame) -> DataFrame:
     decimal (no overflow below 10^24 legs), then carried once per group, so
     the totals are exact at any size.
     """
-    ev = token_transfers.dropDuplicates(EVENT_KEY)
+    ev = distinct_events(token_transfers)
     legs = ev.select("blockchain", "contract_address", F.explode(F.array(
         F.struct(F.col("to_address").alias("wallet_address"), F.lit(True).alias("inflow"),
                  F.col("value").alias("value")),
