@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.plans import (balances, contracts, dex, incremental, inscriptions, labels, lending, network,
                               nft, prices, quality, tokens, transfers)
-from ledgerlake.session import SESSION_DEFAULTS, run_folder
+from ledgerlake.session import SESSION_DEFAULTS, checkpoint_root, run_folder
 from ledgerlake.sources.layered import LayeredTable
 from ledgerlake.sources.schemas import EVENT_KEY, TOKEN_TRANSFERS
 from ledgerlake.sources.tables import Tables
@@ -420,8 +420,10 @@ def smart_dex_trader_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def label_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """All label jobs stacked; the shared trade table is materialised once in the checkpoint folder."""
     t = _t(spark, root)
-    trades = _trades(t)
+    checkpoint_root(spark)
+    trades = _trades(t).checkpoint()
     return labels.label_catalog([
         labels.trader_age_labels(trades), labels.trader_frequency_labels(trades),
         labels.trader_average_value_labels(trades), labels.trader_dex_diversity_labels(trades),
