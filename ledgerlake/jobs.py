@@ -61,7 +61,9 @@ def price_spike_filter(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_feed_latency(spark: SparkSession, root: str) -> DataFrame:
-    return prices.price_feed_latency(_t(spark, root).minute_prices, AS_OF)
+    """The latency row of ``AS_OF``, appended to a monitoring table in this run's folder."""
+    row = prices.price_feed_latency(_t(spark, root).minute_prices, AS_OF)
+    return prices.append_monitoring_row(row, f"{run_folder(spark, 'price_feed_latency')}/monitor")
 
 
 def price_quantile_sketches(spark: SparkSession, root: str) -> DataFrame:

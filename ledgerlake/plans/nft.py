@@ -271,3 +271,18 @@ def nft_top_minters(mints: DataFrame) -> DataFrame:
             .agg(F.try_sum(F.col("amount").cast(AMOUNT_TYPE)).alias("mints"),
                  F.coalesce(F.sum("amount_usd"), F.lit(0.0)).alias("spent_usd"),
                  F.min("block_time").alias("first_mint_time"), F.max("block_time").alias("last_mint_time")))
+
+
+MINTER_KEY = ["blockchain", "nft_contract_address", "minter"]
+
+
+def refresh_top_minters(mints: DataFrame, table, since, batch_id: int) -> None:
+    """Recompute full-history totals only for (collection, minter) pairs that minted since ``since``.
+
+    The recently active pairs are a small key set; a semi-join restricts the
+    full mint history to them before aggregating, and the totals are merged
+    into ``table`` (a ``LayeredTable`` keyed by chain, collection and minter),
+    so untouched pairs keep their stored rows.
+    """
+    touched = mints.filter(F.col("block_time") >= F.lit(since)).select(*MINTER_KEY).distinct()
+    table.merge(nft_top_minters(mints.join(touched, MINTER_KEY, "left_semi")), batch_id)

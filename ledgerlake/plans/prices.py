@@ -191,3 +191,9 @@ def price_quantile_sketches(day_sketches: DataFrame) -> DataFrame:
         cond = term if cond is None else cond & term
     return days.join(merged, cond, "left").select(
         "day", *[days[c] for c in SERIES], "n", "p25", "p50", "p75", "week_p50")
+
+
+def append_monitoring_row(row: DataFrame, path: str) -> DataFrame:
+    """Append a monitoring row to the table at ``path`` (earlier rows are kept); return the table."""
+    row.write.mode("append").parquet(path)
+    return row.sparkSession.read.parquet(path)

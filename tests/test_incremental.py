@@ -128,3 +128,25 @@ def test_odd_tables_load(spark):
     if not os.path.isdir(path):
         pytest.skip("no odd tables")
     assert jobs.dex_trades(spark, path).count() == jobs.dex_base_trades(spark, path).count()
+
+
+def test_top_minters_refresh_equals_full_recompute(spark, root):
+    from ledgerlake.plans import nft
+
+    mints = jobs.nft_mints(spark, root)
+    last = mints.agg(F.max("block_time")).first()[0]
+    cut = last - dt.timedelta(days=1)
+    table = LayeredTable(spark, fresh(spark, "minters"), nft.MINTER_KEY)
+    table.merge(nft.nft_top_minters(mints.filter(F.col("block_time") < F.lit(cut))), 1)
+    nft.refresh_top_minters(mints, table, cut, 2)
+    assert rows(table.read()) == rows(nft.nft_top_minters(mints))
+
+
+def test_latency_rows_append(spark, root):
+    from ledgerlake.plans import prices
+
+    path = fresh(spark, "monitor")
+    row = jobs.price_feed_latency(spark, root)
+    prices.append_monitoring_row(row.limit(1), path)
+    table = prices.append_monitoring_row(row.limit(1), path)
+    assert table.count() == 2
