@@ -44,3 +44,26 @@ def running_sum(df: DataFrame, keys: list[str], order: list[str], value: str, ou
     d = d.withColumn(out, F.when(~bad, total))
     return d.drop("_bucket", "_local", "_local_bad", "_offset", "_offset_bad", "_k_bucket",
                   *[f"_k_{k}" for k in keys])
+
+
+def distributed_rank(df: DataFrame, keys: list[str], order: list[str], bucket: Column, out: str = "rank",
+                     descending: bool = False) -> DataFrame:
+    """Add ``out`` = SQL ``rank()`` per ``keys`` over ``order`` (ties share the best rank).
+
+    A window ranking a whole key runs in one task, which fails when one key
+    (a chain, a popular contract code) holds a large share of rows. Here the
+    rows are first counted per distinct ``order`` value, those counts get a
+    two-level running sum over ``bucket``, and rank = rows ranked at or
+    before minus the rows tied with this value, plus one. ``bucket`` must not
+    decrease as ``order`` ascends; for a descending rank it is negated here.
+    """
+    levels = df.groupBy(*keys, *order).agg(F.count("*").alias("_c"))
+    ordering = [F.col(c).desc() for c in order] if descending else [F.col(c) for c in order]
+    levels = running_sum(levels, keys, ordering, "_c", "_through", -bucket if descending else bucket)
+    levels = levels.select(*[F.col(c).alias(f"_r_{c}") for c in keys + order],
+                           (F.col("_through") - F.col("_c") + 1).alias(out))
+    cond = None
+    for c in keys + order:
+        term = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
+        cond = term if cond is None else cond & term
+    return df.join(levels, cond).drop(*[f"_r_{c}" for c in keys + order])

@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.running import distributed_rank
+
 
 LABEL_COLUMNS = ["blockchain", "address", "name", "category", "model_name", "label_type"]
 
@@ -86,13 +88,19 @@ def trader_dex_diversity_labels(trades: DataFrame) -> DataFrame:
 
 
 def top_volume_trader_labels(trades: DataFrame) -> DataFrame:
-    """Top 1, 2 and 3 percent of takers per chain by USD volume (ties share a rank)."""
+    """Top 1, 2 and 3 percent of takers per chain by USD volume (ties share a rank).
+
+    The rank is computed without a window over a whole chain (see
+    ``distributed_rank``); the chain size is a plain aggregate.
+    """
     t = (trades.groupBy("blockchain", F.col("taker").alias("address"))
          .agg(F.sum("amount_usd").alias("volume"))
          .filter(F.col("volume") > 0))
-    w = Window.partitionBy("blockchain").orderBy(F.col("volume").desc())
-    n = F.count("*").over(Window.partitionBy("blockchain"))
-    t = t.withColumn("_rank", F.rank().over(w)).withColumn("_n", n)
+    # Volume buckets (powers of 2^(1/16)) spread the ranking of a chain's takers over many tasks.
+    t = distributed_rank(t, ["blockchain"], ["volume"], F.floor(F.log2("volume") * 16), out="_rank",
+                         descending=True)
+    n = t.groupBy("blockchain").agg(F.count("*").alias("_n"))
+    t = t.join(n, "blockchain")
     pct = F.when(F.col("_n") == 1, F.lit(0.0)).otherwise((F.col("_rank") - 1) / (F.col("_n") - 1))
     t = t.withColumn("pct", pct).filter(F.col("pct") <= 0.03)
     name = (F.when(F.col("pct") <= 0.01, "Top 1% DEX trader").when(F.col("pct") <= 0.02, "Top 2% DEX trader")

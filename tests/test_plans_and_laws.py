@@ -57,3 +57,15 @@ def test_label_catalog_is_the_sum_of_its_parts(spark):
 def test_registry_is_one_row_per_token(spark):
     reg = jobs.token_registry(spark, data_dir("odd"))
     assert reg.count() == reg.select("blockchain", "contract_address").distinct().count()
+
+
+def test_distributed_rank_equals_window_rank(spark):
+    from pyspark.sql import Window
+
+    from ledgerlake.operators.running import distributed_rank
+
+    rows = [("a", v) for v in [5, 3, 3, 9, 1, 9, 9, 2]] + [("b", v) for v in [1, 1, 4]] + [(None, 7), (None, 7)]
+    df = spark.createDataFrame(rows, "k string, v long")
+    got = distributed_rank(df, ["k"], ["v"], F.floor(F.col("v") / 3), descending=True)
+    want = df.withColumn("rank", F.rank().over(Window.partitionBy("k").orderBy(F.col("v").desc())))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
