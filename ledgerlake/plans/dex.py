@@ -434,8 +434,9 @@ def dex_block_prices(trades: DataFrame, registry: DataFrame,
     samples = (legs.select("*", "s.*").drop("s")
                .filter(~F.col("trusted") & F.col("symbol").isNotNull() & (F.col("amount") > 0))
                .withColumn("price", F.col("amount_usd") / F.col("amount")))
-    volume = F.sum("amount_usd").over(Window.partitionBy("blockchain", "token"))
-    samples = samples.withColumn("_vol", volume).filter(F.col("_vol") >= min_volume_usd)
+    volume = (samples.groupBy("blockchain", "token").agg(F.sum("amount_usd").alias("_vol"))
+              .filter(F.col("_vol") >= min_volume_usd).select("blockchain", "token"))
+    samples = samples.join(volume, ["blockchain", "token"], "left_semi")
     return (samples.groupBy("blockchain", F.col("token").alias("contract_address"), "block_number")
             .agg(F.min("block_time").alias("block_time"), F.first("symbol").alias("symbol"),
                  F.first("decimals").alias("decimals"), F.sum("amount").alias("amount"),
@@ -509,26 +510,26 @@ def dex_pool_daily_metrics(trades: DataFrame) -> DataFrame:
 def swap_fee_rates(pair_swaps: DataFrame, pool_swaps: DataFrame, pools: DataFrame) -> DataFrame:
     """Each swap with the last fee setting of its pool made strictly before it.
 
-    Fee settings are pool creation rows that carry a fee; the as-of match is a
-    union of settings and swaps per pool ordered by (block, event index), then
-    ``last(fee, ignorenulls)`` over the rows strictly before each swap.
+    Fee settings are the pool creation rows that carry a fee: a handful per
+    pool against possibly millions of swaps in a busy pool. Each swap meets
+    its pool's settings through an equi-join (settings are a broadcast-sized
+    dimension when small), keeps those strictly earlier by (block, event
+    index), and takes the latest with ``max_by``: a per-swap aggregate, so no
+    window spans a whole pool.
     """
-    swaps = (pair_swaps.select(*EVENT_KEY, "contract_address", "evt_block_time", "evt_block_number")
-             .unionByName(pool_swaps.select(*EVENT_KEY, "contract_address", "evt_block_time",
-                                            "evt_block_number"))
-             .dropDuplicates(EVENT_KEY)
-             .withColumn("fee", F.lit(None).cast("int")).withColumn("_is_swap", F.lit(True)))
-    settings = pools.filter(F.col("fee").isNotNull()).select(
-        "blockchain", "evt_tx_hash", "evt_index", F.col("pool").alias("contract_address"),
-        "evt_block_time", "evt_block_number", "fee").dropDuplicates(
-        ["blockchain", "contract_address", "evt_block_number", "evt_index", "fee"]
-    ).withColumn("_is_swap", F.lit(False))
-    u = swaps.unionByName(settings)
-    w = (Window.partitionBy("blockchain", "contract_address")
-         .orderBy("evt_block_number", "evt_index", F.col("_is_swap").desc())
-         .rowsBetween(Window.unboundedPreceding, -1))
-    return (u.withColumn("fee_rate", F.last("fee", ignorenulls=True).over(w))
-            .filter("_is_swap")
+    swaps = distinct_events(
+        pair_swaps.select(*EVENT_KEY, "contract_address", "evt_block_time", "evt_block_number")
+        .unionByName(pool_swaps.select(*EVENT_KEY, "contract_address", "evt_block_time", "evt_block_number")))
+    settings = broadcast_if_small(pools.filter(F.col("fee").isNotNull()).select(
+        F.col("blockchain").alias("_sc"), F.col("pool").alias("_sp"), F.col("evt_block_number").alias("_sb"),
+        F.col("evt_index").alias("_si"), F.col("fee").alias("_fee")).distinct())
+    earlier = ((F.col("_sb") < F.col("evt_block_number"))
+               | ((F.col("_sb") == F.col("evt_block_number")) & (F.col("_si") < F.col("evt_index"))))
+    j = swaps.join(settings, (F.col("blockchain") == F.col("_sc")) & (F.col("contract_address") == F.col("_sp"))
+                   & earlier, "left")
+    latest = F.max_by("_fee", F.when(F.col("_sb").isNotNull(), F.struct("_sb", "_si", "_fee")))
+    return (j.groupBy(*EVENT_KEY, "contract_address", "evt_block_time", "evt_block_number")
+            .agg(latest.alias("fee_rate"))
             .select("blockchain", F.col("evt_tx_hash").alias("tx_hash"), "evt_index",
                     F.col("contract_address").alias("pool"), F.col("evt_block_time").alias("block_time"),
                     F.col("evt_block_number").alias("block_number"), "fee_rate"))

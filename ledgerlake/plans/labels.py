@@ -279,15 +279,20 @@ def smart_dex_trader_labels(trades: DataFrame, created: DataFrame, latest_prices
          .join(lp.withColumnsRenamed({"_tok": "token_sold_address", "_p": "_sp"}),
                ["blockchain", "token_sold_address"], "left"))
     t = t.withColumn("_pnl", F.col("token_bought_amount") * F.col("_bp") - F.col("token_sold_amount") * F.col("_sp"))
-    w = Window.partitionBy("blockchain", "tx_from").orderBy("block_time", "evt_index")
-    t = t.withColumn("_gap", F.col("block_time").cast("double") - F.lag("block_time").over(w).cast("double"))
+    # The mean gap between consecutive trades telescopes to (last - first) / (trades - 1): no window needed.
+    span = F.max("block_time").cast("double") - F.min("block_time").cast("double")
     per = (t.groupBy("blockchain", F.col("tx_from").alias("address"))
            .agg(F.sum("amount_usd").alias("volume"), F.sum("_pnl").alias("profit"),
-                F.skewness(F.dayofweek("block_time")).alias("weekday_skew"), F.avg("_gap").alias("mean_gap")))
+                F.skewness(F.dayofweek("block_time")).alias("weekday_skew"),
+                F.when(F.count("*") > 1, span / (F.count("*") - 1)).alias("mean_gap")))
     per = per.filter((F.col("profit") > 0) & (F.col("volume") > 0) & (F.col("mean_gap") > 3600)
                      & F.col("weekday_skew").isNotNull() & ~F.isnan("weekday_skew") & (F.col("weekday_skew") != 0))
     per = per.withColumn("_ratio", F.col("profit") / F.col("volume"))
-    per = per.withColumn("_pr", F.percent_rank().over(Window.partitionBy("blockchain").orderBy(F.col("_ratio").desc())))
+    per = distributed_rank(per, ["blockchain"], ["_ratio"], F.floor(F.col("_ratio") * 1000), out="_rank",
+                           descending=True)
+    n = per.groupBy("blockchain").agg(F.count("*").alias("_n"))
+    per = per.join(n, "blockchain").withColumn(
+        "_pr", F.when(F.col("_n") == 1, F.lit(0.0)).otherwise((F.col("_rank") - 1) / (F.col("_n") - 1)))
     return _label(per.filter(F.col("_pr") <= 0.1), "Smart DEX trader", "dex", "smart_dex_traders", "persona")
 
 
