@@ -139,6 +139,13 @@ def pool_tvl_daily(spark: SparkSession, root: str) -> DataFrame:
                               prices.token_minute_prices(t.minute_prices), END_DAY)
 
 
+def mev_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    base = _base(t)
+    return dex.mev_daily_summary(_trades(t), dex.dex_sandwiches(base), dex.dex_sandwich_victims(base),
+                                 dex.dex_atomic_arbitrages(base, t.txs))
+
+
 def swap_fee_rates(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return dex.swap_fee_rates(t.pair_swaps, t.pool_swaps, t.pools)
@@ -326,6 +333,13 @@ def nft_wash_trades(spark: SparkSession, root: str) -> DataFrame:
     return nft.nft_wash_trades(_nft_enriched(t), funders, _flashloans(t))
 
 
+def nft_wash_volume_daily(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    trades = _nft_enriched(t)
+    funders = network.first_funded_by(_native_transfers(t))
+    return nft.nft_wash_volume_daily(trades, nft.nft_wash_trades(trades, funders, _flashloans(t)))
+
+
 def nft_collection_daily_stats(spark: SparkSession, root: str) -> DataFrame:
     return nft.nft_collection_daily_stats(_nft_enriched(_t(spark, root)), END_DAY)
 

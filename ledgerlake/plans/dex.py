@@ -608,3 +608,34 @@ def pool_tvl_daily(pair_swaps: DataFrame, pool_swaps: DataFrame, pools: DataFram
     return days.select("blockchain", "pool", "version", "day", "token0", "token1", "reserve0", "reserve1",
                        "price0", "price1", tvl.alias("tvl_usd"),
                        (v0.isNull() != v1.isNull()).alias("extrapolated"), "reserve_basis")
+
+
+def mev_daily_summary(trades: DataFrame, sandwiches: DataFrame, victims: DataFrame,
+                      arbitrages: DataFrame) -> DataFrame:
+    """Per chain and day: DEX trades and volume, sandwich legs, victim trades and their USD, atomic arbitrages.
+
+    Every input is reduced to per-(chain, day) counts before the joins, so the
+    joins are between small daily aggregates.
+    """
+    day = F.to_date("block_time").alias("block_date")
+    base = (trades.groupBy("blockchain", "block_date")
+            .agg(F.count("*").alias("trades"), F.sum("amount_usd").alias("volume_usd")))
+    legs = sandwiches.groupBy("blockchain", day).agg(
+        F.count("*").alias("sandwich_legs"), F.count_distinct("tx_from").alias("sandwich_attackers"))
+    v = victims.select("blockchain", "tx_hash", "evt_index", "block_time").distinct()
+    priced = trades.select("blockchain", "tx_hash", "evt_index", "amount_usd")
+    v = (v.join(priced, ["blockchain", "tx_hash", "evt_index"], "left")
+         .groupBy("blockchain", day).agg(F.count("*").alias("victim_trades"),
+                                        F.sum("amount_usd").alias("victim_volume_usd")))
+    arb = (arbitrages.groupBy("blockchain", day)
+           .agg(F.count_distinct("tx_hash").alias("arbitrage_txs"), F.count("*").alias("arbitrage_trades")))
+    keys = ["blockchain", "block_date"]
+    out = base.join(legs, keys, "left").join(v, keys, "left").join(arb, keys, "left")
+    zero = F.lit(0).cast("long")
+    return out.select(*keys, "trades", "volume_usd",
+                      F.coalesce("sandwich_legs", zero).alias("sandwich_legs"),
+                      F.coalesce("sandwich_attackers", zero).alias("sandwich_attackers"),
+                      F.coalesce("victim_trades", zero).alias("victim_trades"),
+                      F.coalesce("victim_volume_usd", F.lit(0.0)).alias("victim_volume_usd"),
+                      F.coalesce("arbitrage_txs", zero).alias("arbitrage_txs"),
+                      F.coalesce("arbitrage_trades", zero).alias("arbitrage_trades"))

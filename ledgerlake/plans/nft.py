@@ -286,3 +286,16 @@ def refresh_top_minters(mints: DataFrame, table, since, batch_id: int) -> None:
     """
     touched = mints.filter(F.col("block_time") >= F.lit(since)).select(*MINTER_KEY).distinct()
     table.merge(nft_top_minters(mints.join(touched, MINTER_KEY, "left_semi")), batch_id)
+
+
+def nft_wash_volume_daily(trades: DataFrame, wash: DataFrame) -> DataFrame:
+    """Per collection and day: trades, flagged wash trades and the share of USD volume they carry."""
+    flags = wash.select(*TRADE_KEY, "is_wash_trade")
+    t = trades.select(*TRADE_KEY, "nft_contract_address", "block_date", "price_usd").join(flags, TRADE_KEY, "left")
+    washed = F.coalesce(F.col("is_wash_trade"), F.lit(False))
+    g = (t.groupBy("blockchain", "nft_contract_address", "block_date")
+         .agg(F.count("*").alias("trades"), F.count(F.when(washed, 1)).alias("wash_trades"),
+              F.coalesce(F.sum("price_usd"), F.lit(0.0)).alias("volume_usd"),
+              F.coalesce(F.sum(F.when(washed, F.col("price_usd"))), F.lit(0.0)).alias("wash_volume_usd")))
+    return g.withColumn("wash_volume_share",
+                        F.when(F.col("volume_usd") != 0, F.col("wash_volume_usd") / F.col("volume_usd")))

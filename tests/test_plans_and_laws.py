@@ -69,3 +69,17 @@ def test_distributed_rank_equals_window_rank(spark):
     got = distributed_rank(df, ["k"], ["v"], F.floor(F.col("v") / 3), descending=True)
     want = df.withColumn("rank", F.rank().over(Window.partitionBy("k").orderBy(F.col("v").desc())))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_daily_summaries_add_up(spark):
+    root = data_dir("sf0.01")
+    mev = jobs.mev_daily_summary(spark, root).agg(
+        F.sum("trades").alias("t"), F.sum("sandwich_legs").alias("s"), F.sum("victim_trades").alias("v"),
+        F.sum("arbitrage_trades").alias("a")).first()
+    assert mev.t == jobs.dex_trades(spark, root).count()
+    assert mev.s == jobs.dex_sandwiches(spark, root).count()
+    assert mev.v == jobs.dex_sandwich_victims(spark, root).select("blockchain", "tx_hash", "evt_index").distinct().count()
+    assert mev.a == jobs.dex_atomic_arbitrages(spark, root).count()
+    wash = jobs.nft_wash_volume_daily(spark, root).agg(F.sum("trades").alias("t"), F.sum("wash_trades").alias("w")).first()
+    flags = jobs.nft_wash_trades(spark, root)
+    assert wash.t == flags.count() and wash.w == flags.filter("is_wash_trade").count()
