@@ -192,3 +192,57 @@ def compact_files(spark: SparkSession, src: str, dst: str, target_bytes: int = T
     else:
         df.repartition(files).write.mode("errorifexists").parquet(dst)
     return spark.read.parquet(dst)
+
+
+# ---------------------------------------------------------------- append-only facts
+
+def stored_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path`` if it has been committed, else None."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return None
+    return spark.read.parquet(path)
+
+
+def append_new(spark: SparkSession, path: str, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """Append the rows of ``batch`` whose key is not stored yet; stored rows never change.
+
+    The anti-join against the stored keys is the only read of the target;
+    the write is an append of new files, so nothing is rewritten.
+    """
+    stored = stored_or_none(spark, path)
+    new = batch if stored is None else batch.join(stored.select(*keys), keys, "left_anti")
+    new.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def refresh_first_facts(spark: SparkSession, path: str, compute, source: DataFrame, time_col: str,
+                        keys: list[str], until: dt.datetime) -> DataFrame:
+    """One daily run of an append-only first-seen table over the source rows before ``until``.
+
+    ``compute`` turns source rows into one first-seen row per key. Rows of the
+    last day are recomputed against all history so each new key's first row
+    is its first ever; keys already stored are skipped.
+    """
+    since = lookback_start(until, 1)
+    recent_keys = compute(source.filter((F.col(time_col) >= F.lit(since)) & (F.col(time_col) < F.lit(until))))
+    firsts = compute(source.filter(F.col(time_col) < F.lit(until)))
+    batch = firsts.join(recent_keys.select(*keys), keys, "left_semi")
+    return append_new(spark, path, batch, keys)
+
+
+# ---------------------------------------------------------------- partitioned trade table
+
+TRADE_PARTITIONS = ["blockchain", "block_month"]
+
+
+def load_trades(spark: SparkSession, trades: DataFrame, path: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Write enriched trades partitioned by chain and month, then compact the partitions' files.
+
+    The first write goes to ``<path>/load``; compaction rewrites it into
+    ``<path>/compacted`` with files near ``target_bytes``, and readers use the
+    compacted folder once it is committed.
+    """
+    trades.write.mode("errorifexists").partitionBy(*TRADE_PARTITIONS).parquet(f"{path}/load")
+    return compact_files(spark, f"{path}/load", f"{path}/compacted", target_bytes, partition_by=TRADE_PARTITIONS)

@@ -26,7 +26,8 @@ def fresh(spark, name):
 
 def rows(df, cols=None):
     cols = cols or sorted(df.columns)
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    return sorted((tuple(r) for r in df.select(*cols).collect()),
+                  key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
 @pytest.fixture(scope="module")
@@ -150,3 +151,29 @@ def test_latency_rows_append(spark, root):
     prices.append_monitoring_row(row.limit(1), path)
     table = prices.append_monitoring_row(row.limit(1), path)
     assert table.count() == 2
+
+
+def test_first_facts_appended_daily_equal_full_build(spark, root):
+    from ledgerlake.plans import network
+
+    txs = Tables(spark, root).txs
+    path = fresh(spark, "first_activity")
+    first = txs.agg(F.min("block_time")).first()[0]
+    last = txs.agg(F.max("block_time")).first()[0]
+    until = first.replace(hour=0, minute=0, second=0, microsecond=0) + dt.timedelta(days=1)
+    stored = None
+    while until <= last + dt.timedelta(days=1):
+        stored = incremental.refresh_first_facts(spark, path, network.first_activity, txs, "block_time",
+                                                 ["blockchain", "address"], until)
+        until += dt.timedelta(days=1)
+    assert rows(stored) == rows(network.first_activity(txs))
+
+
+def test_trade_table_load_is_partitioned_and_complete(spark, root):
+    trades = jobs.dex_trades(spark, root)
+    out = fresh(spark, "trades_load")
+    loaded = incremental.load_trades(spark, trades, out)
+    assert sorted(loaded.columns) == sorted(trades.columns)
+    assert rows(loaded) == rows(trades)
+    files = loaded.inputFiles()
+    assert files and all("/blockchain=" in f and "/block_month=" in f for f in files)
