@@ -246,3 +246,26 @@ def load_trades(spark: SparkSession, trades: DataFrame, path: str, target_bytes:
     """
     trades.write.mode("errorifexists").partitionBy(*TRADE_PARTITIONS).parquet(f"{path}/load")
     return compact_files(spark, f"{path}/load", f"{path}/compacted", target_bytes, partition_by=TRADE_PARTITIONS)
+
+
+# Key of the priced transfer table; native rows have no event index, token rows no trace path.
+ENRICHED_KEY = ["blockchain", "tx_hash", "evt_index", "trace_address"]
+
+
+def refresh_transfers_enriched(traces: DataFrame, token_transfers: DataFrame, txs: DataFrame,
+                               registry: DataFrame, token_prices: DataFrame, native_prices: DataFrame,
+                               table: LayeredTable, run_at: dt.datetime, run_id: int,
+                               lookback_days: int = 1) -> None:
+    """One incremental refresh of the priced transfer table, upserted on its key.
+
+    Token events are chosen by arrival time, so late events still merge;
+    native moves come from traces, which carry no arrival time, and are chosen
+    by block time. Both windows reach back ``lookback_days`` to midnight.
+    """
+    from ledgerlake.plans import transfers
+
+    since = lookback_start(run_at, lookback_days)
+    recent_events = token_transfers.filter((F.col("ingested_at") >= F.lit(since)) & (F.col("ingested_at") < F.lit(run_at)))
+    recent_traces = traces.filter((F.col("block_time") >= F.lit(since)) & (F.col("block_time") < F.lit(run_at)))
+    batch = transfers.token_transfers_enriched(recent_traces, recent_events, txs, registry, token_prices, native_prices)
+    table.merge(batch, run_id)

@@ -47,11 +47,13 @@ class LayeredTable:
     """A keyed table stored as committed batch layers under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str],
-                 keep_first: tuple[str, ...] = ()):
+                 keep_first: tuple[str, ...] = (), nullable_keys: tuple[str, ...] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = keys
         self.keep_first = keep_first
+        # Key columns whose NULL is a value of its own (grouping matches NULL with NULL).
+        self.nullable_keys = nullable_keys
 
     def layers(self) -> list[str]:
         return committed_dirs(self.spark, self.path, "batch=*/run=*")
@@ -67,7 +69,8 @@ class LayeredTable:
         """True for rows with a NULL in any key column."""
         cond = F.lit(False)
         for k in self.keys:
-            cond = cond | F.col(k).isNull()
+            if k not in self.nullable_keys:
+                cond = cond | F.col(k).isNull()
         return cond
 
     def merge(self, batch: DataFrame, batch_id: int, order: str | None = None,

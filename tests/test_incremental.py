@@ -177,3 +177,23 @@ def test_trade_table_load_is_partitioned_and_complete(spark, root):
     assert rows(loaded) == rows(trades)
     files = loaded.inputFiles()
     assert files and all("/blockchain=" in f and "/block_month=" in f for f in files)
+
+
+def test_enriched_transfer_refresh_equals_full_build(spark, root):
+    from ledgerlake.plans import prices, tokens
+
+    t = Tables(spark, root)
+    registry = tokens.token_registry(t.erc20_tokens)
+    token_prices, native_prices = prices.token_minute_prices(t.minute_prices), prices.native_minute_prices(t.minute_prices)
+    table = LayeredTable(spark, fresh(spark, "enriched"), incremental.ENRICHED_KEY,
+                         nullable_keys=("evt_index", "trace_address"))
+    first = min(t.traces.agg(F.min("block_time")).first()[0], t.token_transfers.agg(F.min("ingested_at")).first()[0])
+    last = max(t.traces.agg(F.max("block_time")).first()[0], t.token_transfers.agg(F.max("ingested_at")).first()[0])
+    run_at = first.replace(hour=0, minute=0, second=0, microsecond=0) + dt.timedelta(days=1)
+    run = 0
+    while run_at <= last + dt.timedelta(days=1):
+        incremental.refresh_transfers_enriched(t.traces, t.token_transfers, t.txs, registry, token_prices,
+                                               native_prices, table, run_at, run)
+        run_at += dt.timedelta(days=1)
+        run += 1
+    assert rows(table.read()) == rows(jobs.token_transfers_enriched(spark, root))
