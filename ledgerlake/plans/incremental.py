@@ -269,3 +269,17 @@ def refresh_transfers_enriched(traces: DataFrame, token_transfers: DataFrame, tx
     recent_traces = traces.filter((F.col("block_time") >= F.lit(since)) & (F.col("block_time") < F.lit(run_at)))
     batch = transfers.token_transfers_enriched(recent_traces, recent_events, txs, registry, token_prices, native_prices)
     table.merge(batch, run_id)
+
+
+def refresh_window(table: LayeredTable, build, run_at: dt.datetime, run_id: int, lookback_days: int = 1) -> None:
+    """One refresh: ``build(since, until)`` recomputes the rows of the lookback window; they are upserted.
+
+    ``since`` is midnight ``lookback_days`` before ``run_at`` and ``until`` is
+    ``run_at``; the builder chooses which time column bounds its sources
+    (arrival time for late-arriving events, event time otherwise).
+    """
+    table.merge(build(lookback_start(run_at, lookback_days), run_at), run_id)
+
+
+def between(df: DataFrame, col: str, since: dt.datetime, until: dt.datetime) -> DataFrame:
+    return df.filter((F.col(col) >= F.lit(since)) & (F.col(col) < F.lit(until)))

@@ -197,3 +197,45 @@ def test_enriched_transfer_refresh_equals_full_build(spark, root):
         run_at += dt.timedelta(days=1)
         run += 1
     assert rows(table.read()) == rows(jobs.token_transfers_enriched(spark, root))
+
+
+def _daily_runs(table, build, first, last, lookback_days=1):
+    run_at = first.replace(hour=0, minute=0, second=0, microsecond=0) + dt.timedelta(days=1)
+    run = 0
+    while run_at <= last + dt.timedelta(days=1):
+        incremental.refresh_window(table, build, run_at, run, lookback_days)
+        run_at += dt.timedelta(days=1)
+        run += 1
+    return table.read()
+
+
+def test_windowed_refreshes_equal_full_builds(spark, root):
+    from ledgerlake.plans import dex, network, nft, prices, tokens
+
+    t = Tables(spark, root)
+    native = prices.native_minute_prices(t.minute_prices)
+    registry = tokens.token_registry(t.erc20_tokens)
+    token_prices = prices.token_minute_prices(t.minute_prices)
+
+    lo, hi = t.txs.agg(F.min("block_time"), F.max("block_time")).first()
+    fees = _daily_runs(LayeredTable(spark, fresh(spark, "fees"), ["blockchain", "tx_hash"]),
+                       lambda s, u: network.gas_fees(incremental.between(t.txs, "block_time", s, u), t.blocks, native),
+                       lo, hi)
+    assert fees.count() == jobs.gas_fees(spark, root).count()
+    assert rows(fees.drop("tx_fee_breakdown_raw")) == rows(jobs.gas_fees(spark, root).drop("tx_fee_breakdown_raw"))
+
+    lo, hi = t.nft_trades.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+    enriched = _daily_runs(
+        LayeredTable(spark, fresh(spark, "nft"), ["blockchain", "tx_hash", "sub_tx_trade_id"]),
+        lambda s, u: nft.nft_trades_enriched(incremental.between(t.nft_trades, "ingested_at", s, u), registry,
+                                             token_prices, native), lo, hi)
+    assert rows(enriched) == rows(jobs.nft_trades_enriched(spark, root))
+
+    trades = jobs.dex_trades(spark, root)
+    lo, hi = trades.agg(F.min("block_time"), F.max("block_time")).first()
+    hourly = _daily_runs(
+        LayeredTable(spark, fresh(spark, "hourly"), ["hour", "blockchain", "contract_address"]),
+        lambda s, u: dex.dex_hourly_implied_prices(incremental.between(trades, "block_time", s, u)), lo, hi, 7)
+    full = jobs.dex_hourly_implied_prices(spark, root)
+    assert rows(hourly.select("hour", "blockchain", "contract_address", "sample_size")) == \
+        rows(full.select("hour", "blockchain", "contract_address", "sample_size"))
