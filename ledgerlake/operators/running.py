@@ -67,3 +67,27 @@ def distributed_rank(df: DataFrame, keys: list[str], order: list[str], bucket: C
         term = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
         cond = term if cond is None else cond & term
     return df.join(levels, cond).drop(*[f"_r_{c}" for c in keys + order])
+
+
+def distributed_next(df: DataFrame, keys: list[str], order: str, value: str, out: str, bucket: Column) -> DataFrame:
+    """Add ``out`` = ``value`` of the next row per ``keys`` in ``order`` (``lead``), NULL for the last row.
+
+    The lead is taken inside (keys, bucket); the last row of a bucket takes
+    the first value of the key's next non-empty bucket, found from a per-bucket
+    aggregate. ``bucket`` must not decrease as ``order`` ascends, and rows of
+    one key must have distinct ``order`` values.
+    """
+    d = df.withColumn("_bucket", bucket)
+    inner = Window.partitionBy(*keys, "_bucket").orderBy(order)
+    d = d.withColumn("_lead", F.lead(value).over(inner))
+    firsts = d.groupBy(*keys, "_bucket").agg(F.min_by(value, order).alias("_first"))
+    firsts = firsts.withColumn("_next_first", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_bucket")))
+    firsts = firsts.select(*[F.col(k).alias(f"_n_{k}") for k in keys], F.col("_bucket").alias("_n_bucket"),
+                           "_next_first")
+    cond = F.col("_bucket") == F.col("_n_bucket")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_n_{k}"))
+    last_in_bucket = F.row_number().over(inner.orderBy(F.col(order).desc())) == 1
+    d = d.withColumn("_is_last", last_in_bucket).join(firsts, cond, "left")
+    d = d.withColumn(out, F.when(F.col("_is_last"), F.col("_next_first")).otherwise(F.col("_lead")))
+    return d.drop("_bucket", "_lead", "_is_last", "_next_first", "_n_bucket", *[f"_n_{k}" for k in keys])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.amounts import scaled
 from ledgerlake.operators.joins import broadcast_if_small
-from ledgerlake.operators.running import running_sum
+from ledgerlake.operators.running import distributed_next, running_sum
 
 HOLDING = ["blockchain", "wallet_address", "token_standard", "contract_address"]
 # Blocks per bucket of the two-level running sum over a holding's change points.
@@ -94,18 +94,18 @@ def balance_history(legs: DataFrame) -> DataFrame:
     """Type-2 balance history: one row per block where a holding's balance changed.
 
     ``legs`` carries ``block_number``. Zero-net blocks are skipped; the running
-    balance is a two-level prefix sum so a hot holding is spread over block
-    buckets.
+    balance is a two-level prefix sum and the end of each validity interval a
+    bucketed lead, so a hot holding is spread over block buckets.
     """
     blocks = (legs.groupBy(*HOLDING, "block_number")
               .agg(F.try_sum("amount_raw").alias("_net"), F.min("block_time").alias("valid_from"))
               .filter(F.col("_net").isNull() | (F.col("_net") != 0)))
     blocks = running_sum(blocks, HOLDING, ["block_number"], "_net", "balance_raw",
                          F.floor(F.col("block_number") / BLOCK_BUCKET), exact=True)
-    w = Window.partitionBy(*HOLDING).orderBy("block_number")
-    nxt = F.lead("valid_from").over(w)
+    blocks = distributed_next(blocks, HOLDING, "block_number", "valid_from", "_next_from",
+                              F.floor(F.col("block_number") / BLOCK_BUCKET))
     return blocks.select(*HOLDING, "block_number", "valid_from",
-                         (nxt - F.expr("INTERVAL 1 MILLISECOND")).alias("valid_to"),
+                         (F.col("_next_from") - F.expr("INTERVAL 1 MILLISECOND")).alias("valid_to"),
                          F.col("balance_raw").cast("decimal(38,0)").alias("balance_raw"),
                          F.col("balance_raw").isNull().alias("overflow"))
 

@@ -83,3 +83,16 @@ def test_daily_summaries_add_up(spark):
     wash = jobs.nft_wash_volume_daily(spark, root).agg(F.sum("trades").alias("t"), F.sum("wash_trades").alias("w")).first()
     flags = jobs.nft_wash_trades(spark, root)
     assert wash.t == flags.count() and wash.w == flags.filter("is_wash_trade").count()
+
+
+def test_distributed_next_equals_lead(spark):
+    from pyspark.sql import Window
+
+    from ledgerlake.operators.running import distributed_next
+
+    rows = [("a", i, i * 10) for i in (1, 2, 5, 6, 7, 20, 21, 40)] + [("b", 3, 1)] + [(None, 1, 5), (None, 9, 6)]
+    df = spark.createDataFrame(rows, "k string, o long, v long")
+    got = distributed_next(df, ["k"], "o", "v", "nxt", F.floor(F.col("o") / 5))
+    want = df.withColumn("nxt", F.lead("v").over(Window.partitionBy("k").orderBy("o")))
+    assert sorted(map(tuple, got.select("k", "o", "v", "nxt").collect()), key=str) == \
+        sorted(map(tuple, want.collect()), key=str)
