@@ -30,9 +30,19 @@ def exact_product(a: Column, b: Column) -> Column:
 
 
 def negate(col: Column) -> Column:
+    """``-col`` for decimal(38,0), exact at 38 digits.
+
+    Spark's unary minus and ``abs`` on decimals round to 34 significant
+    digits (and then overflow near 10^38); binary subtraction is exact.
+    """
     return F.try_subtract(F.lit(0).cast(AMOUNT_TYPE), col).cast(AMOUNT_TYPE)
 
 
+def exact_abs(col: Column) -> Column:
+    """``abs(col)`` for decimal(38,0), exact at 38 digits (see ``negate``)."""
+    return F.when(col < 0, negate(col)).otherwise(col.cast(AMOUNT_TYPE))
+
+
 # Base of the limbs used for exact sums past 38 digits.
 LIMB_BASE = 10 ** 12
 
@@ -62,5 +72,24 @@ def limbs_to_amount(high: Column, mid: Column, low: Column) -> Column:
     b = F.pmod(m, base).cast(AMOUNT_TYPE)
     a = (high + ((m - b) / base).cast(AMOUNT_TYPE)).cast(AMOUNT_TYPE)
     rest = (b * F.lit(LIMB_BASE).cast("decimal(13,0)") + c).cast(AMOUNT_TYPE)
-    top = F.try_multiply(a, F.lit(str(10 ** 24)).cast("decimal(25,0)"))
-    return F.try_add(top, rest).cast(AMOUNT_TYPE)
+    top_unit = F.lit(str(10 ** 24)).cast("decimal(25,0)")
+    # For a negative high limb borrow one unit into the rest, so that totals just above -10^38
+    # never pass through a product of -10^38 that decimal(38,0) cannot hold.
+    negative = a < 0
+    a = F.when(negative, a + 1).otherwise(a)
+    rest = F.when(negative, rest - top_unit).otherwise(rest).cast(AMOUNT_TYPE)
+    return F.try_add(F.try_multiply(a, top_unit), rest).cast(AMOUNT_TYPE)
+
+
+def exact_sum(col: Column, over=None) -> Column:
+    """Exact sum of a signed decimal(38,0) column; NULL only when the total needs more than 38 digits.
+
+    Sums the three base-10^12 limbs separately (they cannot overflow) and
+    rebuilds the total, so, unlike ``try_sum``, a sum of mixed signs never
+    fails part way when its total fits. ``over`` makes it a window sum.
+    """
+    v = col.cast(AMOUNT_TYPE)
+    limbs = signed_limbs(exact_abs(v), v < 0)
+    sums = [F.sum(x) if over is None else F.sum(x).over(over) for x in limbs]
+    return F.when(F.count(v).over(over) > 0 if over is not None else F.count(v) > 0,
+                  limbs_to_amount(*[x.cast(AMOUNT_TYPE) for x in sums]))

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.amounts import scaled
+from ledgerlake.functions.amounts import exact_abs, limbs_to_amount, scaled, signed_limbs
 from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.operators.running import distributed_next, running_sum
 
@@ -22,17 +22,24 @@ BLOCK_BUCKET = 100_000
 
 
 def wallet_daily_running_balances(legs: DataFrame) -> DataFrame:
-    """Net flow per holding and UTC day, running balance and recency rank."""
+    """Net flow per holding and UTC day, running balance and recency rank.
+
+    Both sums are exact: amounts are summed as base-10^12 limbs and rebuilt,
+    so only a total that needs more than 38 digits becomes NULL (with
+    ``overflow``), whatever the order of the signed legs.
+    """
+    v = F.col("amount_raw")
+    h, m, lo = signed_limbs(exact_abs(v), v < 0)
     daily = (legs.groupBy(*HOLDING, F.to_date("block_time").alias("day"))
-             .agg(F.try_sum("amount_raw").alias("net_amount_raw")))
+             .agg(F.sum(h).alias("_h"), F.sum(m).alias("_m"), F.sum(lo).alias("_l")))
     w = Window.partitionBy(*HOLDING).orderBy("day")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     daily = daily.withColumns({
-        "_bad": F.max(F.col("net_amount_raw").isNull().cast("int")).over(running),
-        "_run": F.try_sum("net_amount_raw").over(running),
+        "net_amount_raw": limbs_to_amount(F.col("_h"), F.col("_m"), F.col("_l")),
+        "_run": limbs_to_amount(*[F.sum(c).over(running).cast("decimal(38,0)") for c in ("_h", "_m", "_l")]),
         "recency_index": F.row_number().over(Window.partitionBy(*HOLDING).orderBy(F.col("day").desc())),
     })
-    balance = F.when(F.col("_bad") == 0, F.col("_run"))
+    balance = F.col("_run")
     return daily.select(*HOLDING, "day", "net_amount_raw", balance.alias("balance_raw"),
                         F.col("recency_index").cast("long"),
                         (F.col("net_amount_raw").isNull() | balance.isNull()).alias("overflow"))

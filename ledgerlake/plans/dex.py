@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.amounts import exact_diff, scaled
+from ledgerlake.functions.amounts import exact_abs, exact_diff, negate, scaled
 from ledgerlake.operators.dedup import distinct_events
 from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.plans.prices import price_at_minute
@@ -75,10 +75,10 @@ def pool_swap_legs(pool_swaps: DataFrame) -> DataFrame:
         *EVENT_KEY, "contract_address", "evt_block_time", "evt_block_number", "project",
         F.col("recipient").alias("taker"), F.lit(None).cast("binary").alias("maker"),
         F.when(bought0, 0).otherwise(1).alias("_bought_side"),
-        F.abs(F.when(bought0, F.col("amount0")).otherwise(F.col("amount1")))
+        exact_abs(F.when(bought0, F.col("amount0")).otherwise(F.col("amount1")))
         .alias("token_bought_amount_raw"),
         F.when(bought0, 1).otherwise(0).alias("_sold_side"),
-        F.abs(F.when(bought0, F.col("amount1")).otherwise(F.col("amount0")))
+        exact_abs(F.when(bought0, F.col("amount1")).otherwise(F.col("amount0")))
         .alias("token_sold_amount_raw"),
         F.lit("pool_swaps").alias("source"))
 
@@ -344,7 +344,7 @@ def dex_atomic_arbitrages(base: DataFrame, txs: DataFrame) -> DataFrame:
         F.struct(F.col("token_bought_address").alias("token"),
                  F.col("token_bought_amount_raw").alias("signed")),
         F.struct(F.col("token_sold_address").alias("token"),
-                 (-F.col("token_sold_amount_raw")).alias("signed")))).alias("leg"))
+                 negate(F.col("token_sold_amount_raw")).alias("signed")))).alias("leg"))
     legs = legs.withColumn("_net", F.try_sum("leg.signed").over(
         Window.partitionBy("blockchain", "tx_hash", "leg.token")))
     keep = (legs.groupBy(*TRADE_KEY)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.amounts import scaled
+from ledgerlake.functions.amounts import negate, scaled
 from ledgerlake.operators.dedup import distinct_events
 from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.operators.running import running_sum
@@ -69,7 +69,7 @@ def lending_borrow_ledger(lending_events: DataFrame, registry: DataFrame,
         "repayer": F.when(name == "Repay", F.col("on_behalf_of"))
         .when(name == "LiquidationCall", F.col("liquidator")).otherwise(_none()),
         "liquidator": F.when(name == "LiquidationCall", F.col("liquidator")).otherwise(_none()),
-        "_raw": F.when(name == "Borrow", F.col("amount")).otherwise(-F.col("amount")),
+        "_raw": F.when(name == "Borrow", F.col("amount")).otherwise(negate(F.col("amount"))),
     })
     return _priced(e, registry, token_prices, "_raw").select(*BORROW_COLUMNS)
 
@@ -88,8 +88,8 @@ def lending_supply_ledger(lending_events: DataFrame, registry: DataFrame,
         "withdrawn_to": F.when(name == "Withdraw", F.col("on_behalf_of"))
         .when(name == "LiquidationCall", F.col("liquidator")).otherwise(_none()),
         "liquidator": F.when(name == "LiquidationCall", F.col("liquidator")).otherwise(_none()),
-        "_raw": F.when(name == "Supply", F.col("amount")).when(name == "Withdraw", -F.col("amount"))
-        .otherwise(-F.col("liquidated_collateral_amount")),
+        "_raw": F.when(name == "Supply", F.col("amount")).when(name == "Withdraw", negate(F.col("amount")))
+        .otherwise(negate(F.col("liquidated_collateral_amount"))),
     })
     return _priced(e, registry, token_prices, "_raw").select(*SUPPLY_COLUMNS)
 
