@@ -6,44 +6,54 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def running_sum(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,
-                bucket: Column, exact: bool = False) -> DataFrame:
-    """Add ``out`` = cumulative sum of ``value`` per ``keys`` in ``order`` (ROWS frame).
+def running_sum(df: DataFrame, keys: list[str], order: list, value, out, bucket: Column,
+                exact: bool = False) -> DataFrame:
+    """Add cumulative sums of ``value`` per ``keys`` in ``order`` (ROWS frame) as ``out``.
 
-    Two-level prefix sums: rows are summed within (keys, bucket) by a window,
-    bucket totals get their own small prefix sum per key, and the two are
-    added. A hot key is therefore spread over its buckets instead of one
-    task. ``bucket`` must be non-decreasing in ``order`` (for example
+    ``value`` and ``out`` are a column name or lists of names (several sums in
+    one pass). Two-level prefix sums: rows are summed within (keys, bucket) by
+    a window, bucket totals get their own small prefix sum per key, and the
+    two are added. A hot key is therefore spread over its buckets instead of
+    one task. ``bucket`` must be non-decreasing in ``order`` (for example
     ``block_number div 10000``). With ``exact`` the decimal sums return NULL
     instead of failing past 38 digits, and every later row of that key stays
     NULL.
     """
+    values = [value] if isinstance(value, str) else list(value)
+    outs = [out] if isinstance(out, str) else list(out)
     s = F.try_sum if exact else F.sum
     base = df.withColumn("_bucket", bucket)
-    d = base
     inner = (Window.partitionBy(*keys, "_bucket").orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    d = d.withColumn("_local", s(value).over(inner))
-    d = d.withColumn("_local_bad", F.max(F.col(value).isNull().cast("int")).over(inner))
-    totals = base.groupBy(*keys, "_bucket").agg(s(value).alias("_bt"),
-                                             F.max(F.col(value).isNull().cast("int")).alias("_bb"))
+    d = base
+    for i, v in enumerate(values):
+        d = d.withColumn(f"_local{i}", s(v).over(inner))
+        d = d.withColumn(f"_local_bad{i}", F.max(F.col(v).isNull().cast("int")).over(inner))
+    totals = base.groupBy(*keys, "_bucket").agg(
+        *[s(v).alias(f"_bt{i}") for i, v in enumerate(values)],
+        *[F.max(F.col(v).isNull().cast("int")).alias(f"_bb{i}") for i, v in enumerate(values)])
     before = (Window.partitionBy(*keys).orderBy("_bucket")
               .rowsBetween(Window.unboundedPreceding, -1))
-    totals = (totals.withColumn("_offset", s("_bt").over(before))
-              .withColumn("_offset_bad", F.max(F.when(F.col("_bt").isNull() | (F.col("_bb") == 1), 1)
-                                               .otherwise(0)).over(before)))
+    for i in range(len(values)):
+        totals = (totals.withColumn(f"_offset{i}", s(f"_bt{i}").over(before))
+                  .withColumn(f"_offset_bad{i}",
+                              F.max(F.when(F.col(f"_bt{i}").isNull() | (F.col(f"_bb{i}") == 1), 1)
+                                    .otherwise(0)).over(before)))
     totals = totals.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_bucket").alias("_k_bucket"),
-                           "_offset", "_offset_bad")
+                           *[f"_offset{i}" for i in range(len(values))],
+                           *[f"_offset_bad{i}" for i in range(len(values))])
     cond = F.col("_bucket") == F.col("_k_bucket")
     for k in keys:
         cond = cond & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
     d = d.join(totals, cond, "left")
-    total = (F.try_add(F.coalesce(F.col("_offset"), F.lit(0)), F.col("_local")) if exact
-             else F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local"))
-    bad = (F.coalesce(F.col("_offset_bad"), F.lit(0)) == 1) | (F.col("_local_bad") == 1)
-    d = d.withColumn(out, F.when(~bad, total))
-    return d.drop("_bucket", "_local", "_local_bad", "_offset", "_offset_bad", "_k_bucket",
-                  *[f"_k_{k}" for k in keys])
+    drop = ["_bucket", "_k_bucket", *[f"_k_{k}" for k in keys]]
+    for i, o in enumerate(outs):
+        offset = F.coalesce(F.col(f"_offset{i}"), F.lit(0))
+        total = F.try_add(offset, F.col(f"_local{i}")) if exact else offset + F.col(f"_local{i}")
+        bad = (F.coalesce(F.col(f"_offset_bad{i}"), F.lit(0)) == 1) | (F.col(f"_local_bad{i}") == 1)
+        d = d.withColumn(o, F.when(~bad, total))
+        drop += [f"_local{i}", f"_local_bad{i}", f"_offset{i}", f"_offset_bad{i}"]
+    return d.drop(*drop)
 
 
 def distributed_rank(df: DataFrame, keys: list[str], order: list[str], bucket: Column, out: str = "rank",

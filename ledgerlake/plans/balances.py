@@ -101,14 +101,21 @@ def balance_history(legs: DataFrame) -> DataFrame:
     """Type-2 balance history: one row per block where a holding's balance changed.
 
     ``legs`` carries ``block_number``. Zero-net blocks are skipped; the running
-    balance is a two-level prefix sum and the end of each validity interval a
-    bucketed lead, so a hot holding is spread over block buckets.
+    balance is a two-level prefix sum of exact base-10^12 limbs and the end of
+    each validity interval a bucketed lead, so a hot holding is spread over
+    block buckets and only a total past 38 digits becomes NULL.
     """
+    v = F.col("amount_raw")
+    h, m, lo = signed_limbs(exact_abs(v), v < 0)
     blocks = (legs.groupBy(*HOLDING, "block_number")
-              .agg(F.try_sum("amount_raw").alias("_net"), F.min("block_time").alias("valid_from"))
-              .filter(F.col("_net").isNull() | (F.col("_net") != 0)))
-    blocks = running_sum(blocks, HOLDING, ["block_number"], "_net", "balance_raw",
-                         F.floor(F.col("block_number") / BLOCK_BUCKET), exact=True)
+              .agg(F.sum(h).alias("_h"), F.sum(m).alias("_m"), F.sum(lo).alias("_l"),
+                   F.min("block_time").alias("valid_from")))
+    net = limbs_to_amount(F.col("_h"), F.col("_m"), F.col("_l"))
+    blocks = blocks.filter(net.isNull() | (net != 0))
+    blocks = running_sum(blocks, HOLDING, ["block_number"], ["_h", "_m", "_l"], ["_rh", "_rm", "_rl"],
+                         F.floor(F.col("block_number") / BLOCK_BUCKET))
+    blocks = blocks.withColumn("balance_raw", limbs_to_amount(
+        *[F.col(c).cast("decimal(38,0)") for c in ("_rh", "_rm", "_rl")]))
     blocks = distributed_next(blocks, HOLDING, "block_number", "valid_from", "_next_from",
                               F.floor(F.col("block_number") / BLOCK_BUCKET))
     return blocks.select(*HOLDING, "block_number", "valid_from",

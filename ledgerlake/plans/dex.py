@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.amounts import exact_abs, exact_diff, negate, scaled
+from ledgerlake.functions.amounts import exact_abs, exact_diff, exact_sum, negate, scaled
 from ledgerlake.operators.dedup import distinct_events
 from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.plans.prices import price_at_minute
@@ -345,8 +345,8 @@ def dex_atomic_arbitrages(base: DataFrame, txs: DataFrame) -> DataFrame:
                  F.col("token_bought_amount_raw").alias("signed")),
         F.struct(F.col("token_sold_address").alias("token"),
                  negate(F.col("token_sold_amount_raw")).alias("signed")))).alias("leg"))
-    legs = legs.withColumn("_net", F.try_sum("leg.signed").over(
-        Window.partitionBy("blockchain", "tx_hash", "leg.token")))
+    legs = legs.withColumn("_net", exact_sum(F.col("leg.signed"),
+                                             over=Window.partitionBy("blockchain", "tx_hash", "leg.token")))
     keep = (legs.groupBy(*TRADE_KEY)
             .agg(F.min(F.coalesce(F.col("_net") >= 0, F.lit(False))).alias("_keep"))
             .filter("_keep").drop("_keep"))
@@ -493,7 +493,7 @@ def dex_pool_daily_reserve_changes(pair_swaps: DataFrame, pool_swaps: DataFrame,
     """Daily exact net reserve change per pool and token (NULL past 38 digits)."""
     d = pool_token_deltas(pair_swaps, pool_swaps, pools)
     return (d.groupBy("blockchain", "pool", "token_address", F.to_date("evt_block_time").alias("day"))
-            .agg(F.try_sum("delta").alias("net_change"), F.count("*").alias("swaps")))
+            .agg(exact_sum(F.col("delta")).alias("net_change"), F.count("*").alias("swaps")))
 
 
 def dex_pool_daily_metrics(trades: DataFrame) -> DataFrame:

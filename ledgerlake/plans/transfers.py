@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.amounts import AMOUNT_TYPE, negate, scaled
+from ledgerlake.functions.amounts import AMOUNT_TYPE, exact_sum, negate, scaled
 from ledgerlake.functions.binary import word, word_address, word_to_amount, zero_address
 from ledgerlake.functions.order import trace_order
 from ledgerlake.operators.dedup import distinct_events
@@ -304,7 +304,7 @@ def self_destruct_sweeps(traces: DataFrame, native: DataFrame) -> DataFrame:
     key = ["blockchain", "contract", "tx_hash", "trace_address"]
     return (j.groupBy(*key).agg(F.any_value("block_time").alias("block_time"),
                                 F.any_value("refund_address").alias("refund_address"),
-                                F.try_sum("signed").alias("_s"), F.count("signed").alias("_n"))
+                                exact_sum(F.col("signed")).alias("_s"), F.count("signed").alias("_n"))
             .select("blockchain", F.col("contract").alias("contract_address"), "tx_hash", "trace_address",
                     "block_time", "refund_address",
                     F.when(F.col("_n") == 0, F.lit(0).cast(AMOUNT_TYPE)).otherwise(F.col("_s"))
