@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.amounts import AMOUNT_TYPE, exact_sum, negate, scaled
+from ledgerlake.functions.amounts import AMOUNT_TYPE, exact_sum, negate, scaled, signed_limbs
 from ledgerlake.functions.binary import word, word_address, word_to_amount, zero_address
 from ledgerlake.functions.order import trace_order
 from ledgerlake.operators.dedup import distinct_events
@@ -152,13 +152,7 @@ _LIMB_DIGITS = 12
 
 def _limbs(value: Column) -> list[Column]:
     """A decimal(38,0) amount as three base-10^12 limbs, most significant first."""
-    v = value.cast(AMOUNT_TYPE)
-    lim = F.lit(_LIMB).cast("decimal(13,0)")
-    low = F.pmod(v, lim).cast("decimal(38,0)")
-    rest = ((v - low) / lim).cast("decimal(38,0)")
-    mid = F.pmod(rest, lim).cast("decimal(38,0)")
-    high = ((rest - mid) / lim).cast("decimal(38,0)")
-    return [high, mid, low]
+    return signed_limbs(value)
 
 
 def _normalise(a: Column, b: Column, c: Column) -> tuple[Column, Column, Column]:
