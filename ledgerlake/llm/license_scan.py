@@ -9,14 +9,16 @@ phrase must stand there word for word.
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+from ledgerlake.llm.words import split_words
+
+SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 RARE_WORDS = 4  # of each template that are looked up; one of them may be missing in long templates
 
 
@@ -59,7 +61,7 @@ TEMPLATES = [Template(label, name, name, True) for name, label in MENTIONS.items
 
 def words_of(text: Column) -> Column:
     """Lower-cased words. Full lower-casing yields the same licence words and word boundaries as A-Z alone."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0))
+    return split_words(F.lower(text), SEPARATORS)
 
 
 def rarity(words: DataFrame, vocabulary: list[str]) -> dict[str, float]:
@@ -70,31 +72,37 @@ def rarity(words: DataFrame, vocabulary: list[str]) -> dict[str, float]:
     return {w: math.log((1 + counts.get("", 0)) / (1 + counts.get(w, 0))) for w in vocabulary}
 
 
-def _places(template: Template, idf: dict[str, float], words: Column, rare_at: Column) -> Column:
-    """Start positions of a template, from the places ``rare_at`` of rare licence words."""
-    tokens, key = template.text.split(), template.key.split()
-    rare = sorted(range(len(tokens)), key=lambda p: (-idf[tokens[p]], p))[:RARE_WORDS]
-    needed = len(rare) if len(tokens) <= RARE_WORDS else len(rare) - 1
-    starts = lambda p: F.transform(F.filter(rare_at, lambda i: (i >= p) & (F.get(words, i) == tokens[p])),
-                                   lambda i: i - p)
-    proposed = [starts(p) for p in rare[:len(rare) - needed + 1]]
-    key_at = next(i for i in range(len(tokens)) if tokens[i:i + len(key)] == key)
-
-    def holds(start: Column) -> Column:
-        votes = reduce(Column.__add__, [F.coalesce(F.get(words, start + p) == tokens[p], F.lit(False)).cast("int")
-                                        for p in rare])
-        same = F.slice(words, start + key_at + 1, len(key)) == F.array(*[F.lit(w) for w in key])
-        return (votes >= needed) & same
-
-    return F.filter(F.array_distinct(F.concat(*proposed)), holds)
-
-
-def _likeness(template: Template, words: Column, starts: Column) -> Column:
+def _index(templates: list[Template], idf: dict[str, float]) -> Column:
+    """The templates as a constant array: their words, and where the rare ones and the key phrase stand."""
+    rows = []
+    for t in templates:
+        tokens, key = t.text.split(), t.key.split()
+        rare = sorted(range(len(tokens)), key=lambda p: (-idf[tokens[p]], p))[:RARE_WORDS]
+        rows.append({"label": t.label, "phrase": t.phrase, "tokens": tokens, "rare": rare, "key": key,
+                     "needed": len(rare) - (len(tokens) > RARE_WORDS),
+                     "key_at": next(i for i in range(len(tokens)) if tokens[i:i + len(key)] == key)})
+    return F.from_json(F.lit(json.dumps(rows)), "array<struct<label string, phrase boolean, tokens array<string>, "
+                                                "rare array<int>, key array<string>, needed int, key_at int>>")
+
+
+def _starts(template: Column, words: Column, rare_at: Column) -> Column:
+    """Where a template stands, from the places ``rare_at`` of rare licence words."""
+    rare, tokens = template["rare"], template["tokens"]
+    at_word = lambda p: F.transform(F.filter(rare_at, lambda i: (i >= p) & (F.get(words, i) == F.get(tokens, p))),
+                                    lambda i: i - p)
+    proposed = F.flatten(F.transform(F.slice(rare, F.lit(1), F.size(rare) - template["needed"] + 1), at_word))
+    votes = lambda s: F.size(F.filter(rare, lambda p: F.get(words, s + p) == F.get(tokens, p)))
+    key = template["key"]
+    return F.filter(F.array_distinct(proposed), lambda s: (votes(s) >= template["needed"]) & (
+        F.slice(words, s + template["key_at"] + 1, F.size(key)) == key))
+
+
+def _likeness(template: Column, words: Column, starts: Column) -> Column:
     """Largest share of the template's words that stand in their places."""
-    tokens = template.text.split()
-    share = lambda s: F.size(F.filter(F.arrays_zip(F.slice(words, s + 1, len(tokens)).alias("a"), F.array(
-        *[F.lit(w) for w in tokens]).alias("b")), lambda x: x["a"] == x["b"])) / len(tokens)
-    return F.when(F.size(starts) > 0, F.lit(1.0) if template.phrase else F.array_max(F.transform(starts, share)))
+    tokens = template["tokens"]
+    same = lambda s: F.size(F.filter(F.sequence(F.lit(0), F.size(tokens) - 1),
+                                     lambda p: F.get(words, s + p) == F.get(tokens, p)))
+    return F.array_max(F.transform(starts, same)) / F.size(tokens)
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -111,18 +119,19 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     templates = templates or TEMPLATES
     words = docs.select(F.col(id_col).alias("doc_id"), words_of(F.col(text_col)).alias("words"))
     idf = rarity(words, sorted({w for t in templates for w in t.text.split()}))
-    looked_up = sorted({w for t in templates
-                        for w in sorted(t.text.split(), key=lambda w: -idf[w])[:RARE_WORDS]})
-    w = F.col("words")
-    rare_at = F.filter(F.sequence(F.lit(0), F.size(w)), lambda i: F.get(w, i).isin(looked_up))
-    rows = words.withColumn("rare_at", rare_at)
-    names = [f"t{i}" for i in range(len(templates))]
-    rows = rows.select("*", *[_places(t, idf, w, F.col("rare_at")).alias(n) for t, n in zip(templates, names)])
-    base = F.concat(*[F.col(n) for t, n in zip(templates, names) if t.phrase])
-    label = lambda exact: F.concat_ws(",", F.array_sort(F.array_distinct(F.array_compact(F.array(*[
-        F.when(F.size(n) > 0, t.label) for t, n in zip(templates, names) if t.phrase or not exact])))))
+    looked_up = sorted({w for t in templates for w in sorted(t.text.split(), key=lambda w: -idf[w])[:RARE_WORDS]})
+    w, rare_at = F.col("words"), F.col("rare_at")
+    rows = words.withColumn("rare_at", F.filter(F.sequence(F.lit(0), F.size(w)), lambda i: F.get(w, i).isin(looked_up)))
+    matches = F.transform(_index(templates, idf), lambda t: F.struct(
+        t.alias("t"), _starts(t, w, rare_at).alias("starts")))
+    found = F.when(F.size(rare_at) > 0, F.filter(matches, lambda m: F.size(m["starts"]) > 0))
+    rows = rows.withColumn("found", F.coalesce(found, F.slice(matches, 1, 0)))
+    exact = F.filter("found", lambda m: m["t"]["phrase"])
+    places = F.flatten(F.transform(exact, lambda m: m["starts"]))
+    labels = lambda some: F.array_join(F.array_sort(F.array_distinct(F.transform(some, lambda m: m["t"]["label"]))), ",")
+    best = F.array_max(F.transform("found", lambda m: _likeness(m["t"], w, m["starts"])))
     return rows.select(
-        "doc_id", F.size(w).cast("long").alias("n_words"), F.size(base).cast("long").alias("n_base"),
-        F.array_min(base).cast("long").alias("first_word"), F.array_max(base).cast("long").alias("last_word"),
-        label(True).alias("base_labels"), label(False).alias("labels"),
-        F.coalesce(F.greatest(*[_likeness(t, w, F.col(n)) for t, n in zip(templates, names)]), F.lit(0.0)).alias("score"))
+        "doc_id", F.size(w).cast("long").alias("n_words"), F.size(places).cast("long").alias("n_base"),
+        F.array_min(places).cast("long").alias("first_word"), F.array_max(places).cast("long").alias("last_word"),
+        labels(exact).alias("base_labels"), labels(F.col("found")).alias("labels"),
+        F.coalesce(best, F.lit(0.0)).alias("score"))

@@ -114,7 +114,7 @@ def _link(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.Recor
         out = [np.zeros((2, 0), np.int64)]
         for x, y in zip(batch.column(0), batch.column(1)):
             a, b = x.values.to_numpy(), y.values.to_numpy()
-            i, j = _near(a, b, max_bits)
+            i, j = _near(a.view(np.uint64), b.view(np.uint64), max_bits)  # signed numbers would count bits of |x|
             both = np.concatenate([a, b])
             labels = block_labels(len(both), i, j + len(a))
             out.append(np.stack([both, both[labels]])[:, labels != np.arange(len(both))])

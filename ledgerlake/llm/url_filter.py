@@ -3,24 +3,26 @@
 URLs that a rule decides are the examples: one model learns the allowed, one
 the blocked. Both are variable-order Markov models over host and path, in which
 the estimate after a longer context leans on that after the next shorter one.
-Counts sit in a hashed table of fixed size, so scoring needs no shuffle. A URL
-is blocked if its mean log-likelihood difference per character lies below a
-threshold calibrated on examples that the models did not see.
+The difference of a URL's two log-likelihoods is a sum of one weight for each
+of its substrings, so the models become a single table of weights. A URL is
+blocked if its mean difference per character lies below a threshold calibrated
+on examples that the models did not see.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.storage import stored
+from ledgerlake.operators.joins import broadcast_if_small
+
 # (verdict, host and its subdomains, start of the path)
 RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"),
          ("allow", "org", "/fr/")]
-ORDER = 4  # characters of context at most
-SLOTS = 1 << 16  # size of the hashed table of counts
+ORDER = 3  # characters of context at most
 LEAN = 2.0  # weight of the shorter context's estimate, in observations
+SYMBOLS = 40  # characters that a URL is reduced to, about
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -37,38 +39,60 @@ def _rule(host: Column, path: Column, rules: list[tuple[str, str, str]]) -> Colu
     tests = [F.when(((host == h) | F.endswith(host, F.lit("." + h))) & F.startswith(path, F.lit(p)),
                     F.struct(F.lit(h + p).alias("rule"), F.lit(verdict).alias("verdict")))
              for verdict, h, p in sorted(rules, key=lambda r: -len(r[1] + r[2]))]
-    return F.coalesce(*tests, F.lit(None))
+    return F.coalesce(*tests, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def _slot(gram: Column) -> Column:
-    return F.pmod(F.xxhash64(gram), F.lit(SLOTS)).cast("int")
+def _symbols(host: Column, path: Column) -> Column:
+    """Host and path in a small alphabet between a start and an end mark; digits are mostly page numbers."""
+    text = F.regexp_replace(F.regexp_replace(F.lower(F.concat(host, path)), "[0-9]+", "0"), "[^a-z0./_%-]", "~")
+    return F.concat(F.lit("^"), text, F.lit("$"))
 
 
-def _counts(examples: DataFrame) -> Column:
-    """The table as a constant: pairs (allowed, blocked) for each slot, totals in the last element."""
-    at = F.explode(F.sequence(F.lit(ORDER + 1), F.length("chars")))
-    grams = examples.select("chars", "allowed", at.alias("i")).select(
-        "allowed", F.explode(F.array(*[_slot(F.expr(f"substring(chars, i - {n}, {n + 1})"))
-                                       for n in range(ORDER + 1)], F.lit(SLOTS))).alias("slot"))
-    counts = [[0, 0] for _ in range(SLOTS + 1)]
-    for slot, a, b in grams.groupBy("slot").agg(F.count_if("allowed"), F.count_if(~F.col("allowed"))).collect():
-        counts[slot] = [a, b]
-    return F.from_json(F.lit(json.dumps(counts)), "array<array<double>>")
+def _grams(chars: str) -> Column:
+    """All substrings of 1 to ORDER + 1 characters."""
+    return F.explode(F.flatten(F.transform(F.sequence(F.lit(1), F.length(chars)), lambda i: F.array(*[
+        F.when(i > n, F.substring(chars, i - n, F.lit(n + 1))) for n in range(ORDER + 1)]))))
 
 
-def _score(counts: Column, chars: Column) -> Column:
-    """Mean log-likelihood difference per character, allowed minus blocked."""
-    def step(i: Column) -> Column:
-        grams = [F.get(counts, _slot(F.substring(chars, i - n, F.lit(n + 1)))) for n in range(ORDER + 1)]
-        before = [F.get(counts, F.lit(SLOTS))] + [
-            F.get(counts, _slot(F.substring(chars, i - n, F.lit(n)))) for n in range(1, ORDER + 1)]
-        seen = F.array(*[F.struct(g.alias("g"), b.alias("b")) for g, b in zip(grams, before)])
-        chance = lambda side: F.aggregate(seen, F.lit(1 / 64), lambda p, x: F.least(
-            F.lit(1.0), (F.get(x["g"], side) + LEAN * p) / (F.get(x["b"], side) + LEAN)))
-        return F.log(chance(F.lit(0)) / chance(F.lit(1)))
+def gram_weights(examples: DataFrame) -> DataFrame:
+    """(gram, weight) from examples (chars, allowed): what each substring adds to the log-likelihood difference.
 
-    places = F.sequence(F.lit(ORDER + 1), F.length(chars))
-    return F.aggregate(places, F.lit(0.0), lambda total, i: total + step(i)) / F.size(places)
+    Where a context was seen without the character that follows, both estimates
+    fall by a factor that depends on the context alone. That factor is booked on
+    the context, and a seen character adds its difference to it.
+    """
+    counts = stored(examples.select("allowed", _grams("chars").alias("gram")).where("gram is not null").groupBy("gram").agg(
+        F.count_if("allowed").alias("a"), F.count_if(~F.col("allowed")).alias("b")), "url_grams")
+    a_all, b_all = counts.where("length(gram) = 1").agg(F.sum("a"), F.sum("b")).first()
+    # Each gram's suffixes, shortest first, with the context that each follows.
+    lookups = F.explode(F.flatten(F.transform(F.sequence(F.lit(1), F.length("gram")), lambda n: F.array(
+        F.struct(n.alias("n"), F.lit(1).alias("whole"), F.expr("gram").substr(F.length("gram") - n + 1, n).alias("key")),
+        F.struct(n.alias("n"), F.lit(0).alias("whole"),
+                 F.expr("gram").substr(F.length("gram") - n + 1, n - 1).alias("key"))))))
+    found = (counts.select("gram", lookups.alias("l")).select("gram", "l.*")
+             .join(counts.withColumnRenamed("gram", "key"), "key", "left")
+             .select("gram", "n", "whole", *[F.coalesce(F.when(F.col("key") == "", float(every or 0)), c, F.lit(0)).alias(c)
+                                             for c, every in (("a", a_all), ("b", b_all))]))
+    chains = found.groupBy("gram").agg(F.array_sort(F.collect_list(F.struct("n", "whole", "a", "b"))).alias("s"))
+
+    def chance(side: str, longest: Column) -> Column:
+        """Estimate of the last character after the context that the ``longest`` suffix gives it."""
+        return F.aggregate(F.sequence(F.lit(1), longest), F.lit(1 / SYMBOLS), lambda p, n: (
+            F.get("s", 2 * n - 1)[side] + LEAN * p) / (F.greatest(F.get("s", 2 * n - 1)[side], F.get("s", 2 * n - 2)[side]) + LEAN))
+
+    size = F.length("gram")
+    shorter = lambda side: F.when(size > 1, chance(side, F.greatest(size - 1, F.lit(1)))).otherwise(F.lit(1 / SYMBOLS))
+    unseen = lambda n: F.log((F.get("s", n)["b"] + LEAN) / (F.get("s", n)["a"] + LEAN))
+    gain = F.log(chance("a", size) / shorter("a")) - F.log(chance("b", size) / shorter("b")) - unseen(2 * size - 2)
+    as_context = F.when((size <= ORDER) & ~F.endswith("gram", F.lit("$")), unseen(2 * size - 1)).otherwise(0.0)
+    return chains.select("gram", (gain + as_context).alias("weight"))
+
+
+def _scores(texts: DataFrame, weights: DataFrame) -> DataFrame:
+    """(chars, score): mean log-likelihood difference per character, allowed minus blocked, of distinct texts."""
+    return (texts.select("chars").distinct().select("chars", _grams("chars").alias("gram"))
+            .join(broadcast_if_small(weights), "gram", "left")
+            .groupBy("chars").agg((F.coalesce(F.sum("weight"), F.lit(0.0)) / F.length("chars")).alias("score")))
 
 
 def filter_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
@@ -76,28 +100,26 @@ def filter_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     """(page_id, host, path, rule, verdict, score) for every page.
 
     The longest fitting rule decides; else ``verdict`` is ``block`` if the
-    models score the URL below the calibrated threshold. ``score`` is null where
-    a rule decides. Without examples of both verdicts every other URL is
-    allowed. Null URLs, and those without ``://``, have an empty host and path
-    and are allowed or blocked like others. Repeated rows give repeated results.
+    models score the URL below the calibrated threshold. Without held-out
+    examples of both verdicts every other URL is allowed. Null URLs, and those
+    without ``://``, have an empty host and path and are judged like others.
+    Repeated rows give repeated results; other columns are ignored.
     """
     host, path = host_and_path(F.col(url_col))
     rows = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path")).withColumn(
-        "r", _rule(F.col("host"), F.col("path"), RULES if rules is None else rules))
-    # Digits are mostly page numbers: one symbol stands for all. The start mark gives the first character a context.
-    chars = F.concat(F.lit("^" * ORDER), F.regexp_replace(F.concat("host", "path"), "[0-9]+", "0"), F.lit("$"))
-    known = rows.where("r is not null").select(chars.alias("chars"), (F.col("r.verdict") == "allow").alias("allowed"))
-    unseen = F.pmod(F.xxhash64("chars"), F.lit(5)) == 0
-    counts = _counts(known.where(~unseen))
+        "r", _rule(F.col("host"), F.col("path"), RULES if rules is None else rules)).withColumn(
+        "chars", _symbols(F.col("host"), F.col("path")))
+    known = rows.where("r is not null").select("chars", (F.col("r.verdict") == "allow").alias("allowed"))
+    held_out = F.pmod(F.xxhash64("chars"), F.lit(5)) == 0
+    weights = stored(gram_weights(known.where(~held_out)), "url_weights")
+    scores = stored(_scores(rows, weights), "url_scores")
     shares = [i / 100 for i in range(1, 100)]
-    held = known.where(unseen).withColumn("score", _score(counts, F.col("chars")))
-    allowed, blocked = held.agg(
+    allowed, blocked = known.where(held_out).join(scores, "chars").agg(
         F.percentile_approx(F.when(F.col("allowed"), F.col("score")), shares, 1000),
         F.percentile_approx(F.when(~F.col("allowed"), F.col("score")), shares[::-1], 1000)).first()
     # Where as many allowed examples lie below as blocked ones above; halfway between them if they don't overlap.
     threshold = next(((a + b) / 2 for a, b in zip(allowed, blocked) if a >= b), 0.0) if allowed and blocked else None
-    score = F.when(F.col("r").isNull(), _score(counts, chars))
     judged = F.lit("allow") if threshold is None else F.when(F.col("score") < threshold, "block").otherwise("allow")
-    return rows.withColumn("score", score).select(
+    return rows.join(scores, "chars").select(
         "page_id", "host", "path", F.col("r.rule").alias("rule"),
         F.coalesce("r.verdict", judged).alias("verdict"), "score")
