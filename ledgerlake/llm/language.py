@@ -3,8 +3,9 @@
 A text becomes a normalised TF-IDF vector of hashed letter pairs and triples.
 Document frequencies come from all labelled documents; the centroids are
 clustered from a bounded sample of each language. The nearest centroid by
-cosine names the language, and a text that lies farther from it than nearly
-all known texts of that language do is marked as rejected.
+cosine names the language, and a text that lies much farther from it than known
+texts of that language do is marked as rejected. Short texts hold few of the
+grams that make up a centroid, so more distance is allowed to them.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 FEATURES = 4096
 CENTROIDS = 4  # per language
 SAMPLE = 400  # labelled documents per language that centroids are clustered from
-FLOOR_SHARE = 0.5  # of the cosine that 99 of 100 sampled documents of the language reach
+FLOOR_SHARE = 0.35  # of the cosine that 99 of 100 sampled documents of the language reach
 BLOCK = 1 << 20  # letters handled at once
 
 
@@ -64,7 +65,7 @@ def _cluster(rows: pd.DataFrame, idf: np.ndarray) -> pd.DataFrame:
     lang = rows["lang"].iloc[0]
     counts = [c for t in rows.sort_values("h")["text"] if (c := gram_counts(t)) is not None]
     if not counts:
-        return pd.DataFrame({"lang": [], "centroid": [], "low": []})
+        return pd.DataFrame({"lang": [], "centroid": [], "low": [], "grams": []})
     x = _unit(np.stack(counts), idf)
     centres = x[:1]
     while len(centres) < min(CENTROIDS, len(x)):
@@ -74,7 +75,8 @@ def _cluster(rows: pd.DataFrame, idf: np.ndarray) -> pd.DataFrame:
         sums = np.stack([x[own == i].sum(axis=0) if (own == i).any() else c for i, c in enumerate(centres)])
         centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
     low = float(np.quantile((x @ centres.T).max(axis=1), 0.01))
-    return pd.DataFrame({"lang": lang, "centroid": [c.tolist() for c in centres], "low": low})
+    grams = float(np.median((x > 0).sum(axis=1)))
+    return pd.DataFrame({"lang": lang, "centroid": [c.tolist() for c in centres], "low": low, "grams": grams})
 
 
 @dataclass
@@ -83,6 +85,7 @@ class LanguageModel:
     langs: list[str]  # of each centroid
     centroids: np.ndarray
     floors: np.ndarray  # cosine below which a text is rejected
+    grams: np.ndarray  # different grams in the median text; the floor falls with the root of fewer
 
 
 def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE) -> LanguageModel:
@@ -106,9 +109,9 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
         return _cluster(rows, idf)
 
     found = sorted(ranked.select("lang", "text", "h").groupBy("lang").applyInPandas(
-        cluster, "lang string, centroid array<double>, low double").collect())
+        cluster, "lang string, centroid array<double>, low double, grams double").collect())
     return LanguageModel(idf, [r.lang for r in found], np.array([r.centroid for r in found]).reshape(-1, FEATURES),
-                         np.array([r.low * FLOOR_SHARE for r in found]))
+                         np.array([r.low * FLOOR_SHARE for r in found]), np.array([r.grams for r in found]))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -130,10 +133,11 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
                 at = [i for i, c in enumerate(counts) if c is not None]
                 if not at:
                     continue
-                cosines = _unit(np.stack([counts[i] for i in at]), m.idf) @ m.centroids.T
-                for i, best, score in zip(at, cosines.argmax(axis=1), cosines.max(axis=1)):
+                x = _unit(np.stack([counts[i] for i in at]), m.idf)
+                cosines = x @ m.centroids.T
+                for i, best, score, grams in zip(at, cosines.argmax(axis=1), cosines.max(axis=1), (x > 0).sum(axis=1)):
                     langs[start + i], scores[start + i] = m.langs[best], min(1.0, max(0.0, score))
-                    rejected[start + i] = score < m.floors[best]
+                    rejected[start + i] = score < m.floors[best] * min(1.0, grams / m.grams[best]) ** 0.5
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(langs), pa.array(scores), pa.array(rejected)],
                                              ["doc_id", "lang_pred", "score", "rejected"])
 

@@ -174,7 +174,7 @@ def test_language_of_unseen_texts(spark):
             for lang, t in said.items() for i in range(30)]
     model = fit_languages(spark.createDataFrame(rows + [(0, None, "en"), (0, "x", None)], "doc_id long, text string, lang string"))
     asked = [(1, "dog the house went with friends", "en"), (2, "jarn RUK! blit qar", "xx"), (3, said["ru"] * 3, "ru"),
-             (4, None, "und"), (5, "12 + 34 !", "und"), (6, "", "und"), (7, "\u4f60\u597d", None)]
+             (4, None, "und"), (5, "12 + 34 !", "und"), (6, "", "und"), (7, "".join(map(chr, range(0x4e00, 0x4e20))), None)]
     found = {r.doc_id: r for r in identify_language(spark.createDataFrame(asked, "doc_id long, text string, score string"), model).collect()}
     for i, _, lang in asked:
         assert 0 <= found[i].score <= 1
