@@ -8,30 +8,22 @@ kept. The result of a stage is written below the folder in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerlake.llm.language import fit_languages, identify_language
+from ledgerlake.llm.language import drop_unknown_languages, fit_languages
 from ledgerlake.llm.mixing import mixed_documents
 from ledgerlake.llm.packing import pack_documents
-from ledgerlake.llm.simhash import near_duplicates
+from ledgerlake.llm.simhash import drop_near_duplicates
 from ledgerlake.llm.storage import stored
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is in ``ids``."""
-    return docs.join(ids.select(F.col("doc_id").alias("_kept")), F.col("doc_id") == F.col("_kept"), "left_semi")
-
-
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without a letter or far from every language."""
-    found = identify_language(docs, fit_languages(docs))
-    return _keep(docs, stored(found.where("not rejected"), "known_languages"))
+    return drop_unknown_languages(docs, fit_languages(docs))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of every near-duplicate group."""
-    groups = near_duplicates(docs)
-    return _keep(docs, stored(groups.where("doc_id = component_id"), "kept_documents"))
+    return drop_near_duplicates(docs)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

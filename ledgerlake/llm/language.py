@@ -114,6 +114,22 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
                          np.array([r.low * FLOOR_SHARE for r in found]), np.array([r.grams for r in found]))
 
 
+def _judge(texts: list[str | None], m: LanguageModel) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Language, cosine and whether it is rejected, for each text."""
+    langs, scores, rejected = ["und"] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool)
+    for start in range(0, len(texts) if m.langs else 0, 256):
+        counts = [gram_counts(t) for t in texts[start:start + 256]]
+        at = [i for i, c in enumerate(counts) if c is not None]
+        if not at:
+            continue
+        x = _unit(np.stack([counts[i] for i in at]), m.idf)
+        cosines = x @ m.centroids.T
+        for i, best, score, grams in zip(at, cosines.argmax(axis=1), cosines.max(axis=1), (x > 0).sum(axis=1)):
+            langs[start + i], scores[start + i] = m.langs[best], min(1.0, max(0.0, score))
+            rejected[start + i] = score < m.floors[best] * min(1.0, grams / m.grams[best]) ** 0.5
+    return langs, scores, rejected
+
+
 def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, lang_pred, score, rejected) for every document, from its text alone.
 
@@ -125,21 +141,21 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
         for batch in batches:
-            langs, scores, rejected = ["und"] * batch.num_rows, np.zeros(batch.num_rows), np.ones(batch.num_rows, bool)
-            for start in range(0, batch.num_rows if m.langs else 0, 256):
-                counts = [gram_counts(t.as_py()) for t in batch.column(1).slice(start, 256)]
-                at = [i for i, c in enumerate(counts) if c is not None]
-                if not at:
-                    continue
-                x = _unit(np.stack([counts[i] for i in at]), m.idf)
-                cosines = x @ m.centroids.T
-                for i, best, score, grams in zip(at, cosines.argmax(axis=1), cosines.max(axis=1), (x > 0).sum(axis=1)):
-                    langs[start + i], scores[start + i] = m.langs[best], min(1.0, max(0.0, score))
-                    rejected[start + i] = score < m.floors[best] * min(1.0, grams / m.grams[best]) ** 0.5
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(langs), pa.array(scores), pa.array(rejected)],
+            found = _judge(batch.column(1).to_pylist(), shared.value)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, found)],
                                              ["doc_id", "lang_pred", "score", "rejected"])
 
     return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(
         run, "doc_id long, lang_pred string, score double, rejected boolean")
+
+
+def drop_unknown_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text is not rejected; texts are judged in place, so none is shuffled."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("boolean")
+    def known(text: pd.Series) -> pd.Series:
+        return pd.Series(~_judge(text.where(text.notna(), None).tolist(), shared.value)[2])
+
+    return docs.where(known(F.col(text_col)))

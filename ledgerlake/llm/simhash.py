@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import block_labels, connected_components
 from ledgerlake.llm.storage import stored
+from ledgerlake.operators.joins import broadcast_if_small
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -162,3 +163,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     by_code = linked.join(smallest, "component").select("code", "component_id")
     return prints.join(by_code, "code").select(
         F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without the documents that share a group with a smaller id.
+
+    Only the ids to drop are joined, and broadcast while they are few, so texts
+    stay where they are. Rows without an id stay, as do rows that repeat a kept id.
+    """
+    groups = near_duplicates(docs, id_col, text_col)
+    dropped = stored(groups.where("doc_id != component_id").select(F.col("doc_id").alias("_dropped")).distinct(), "dropped")
+    return docs.join(broadcast_if_small(dropped, 32 << 20), F.col(id_col) == F.col("_dropped"), "left_anti")
