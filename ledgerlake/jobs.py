@@ -13,7 +13,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.plans import (balances, contracts, dex, incremental, inscriptions, labels, lending, network,
+from ledgerlake.operators.joins import broadcast_if_small
+from ledgerlake.plans import (balances, contracts, dex, entities, incremental, inscriptions, labels, lending, network,
                               nft, prices, quality, tokens, transfers)
 from ledgerlake.session import SESSION_DEFAULTS, checkpoint_root, run_folder
 from ledgerlake.sources.layered import LayeredTable
@@ -25,6 +26,8 @@ from ledgerlake.streaming import jobs as streams
 AS_OF = dt.datetime(2024, 3, 11, 0, 0, tzinfo=dt.timezone.utc)
 # Last full day that daily series run to.
 END_DAY = dt.date(2024, 3, 10)
+# First day of the window in which watched wallets are reported.
+WATCH_FROM = dt.date(2024, 3, 7)
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -265,6 +268,34 @@ def daily_balances(spark: SparkSession, root: str) -> DataFrame:
     return _daily_balances(_t(spark, root))
 
 
+def _transfers_touching(t: Tables, addresses: DataFrame, raw: DataFrame) -> DataFrame:
+    """Enriched transfers from or to ``addresses``; ``raw`` are the token transfers to look in."""
+    return transfers.token_transfers_enriched(
+        entities.touching(t.traces, addresses, ("from_address", "to_address", "address")),
+        entities.touching(raw, addresses, ("from_address", "to_address")), t.txs, _registry(t),
+        prices.token_minute_prices(t.minute_prices), _native_prices(t))
+
+
+def watchlist_daily_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Daily balances of listed entities' wallets in trusted tokens and the native coin."""
+    t = _t(spark, root)
+    watched = t.entity_addresses.select("blockchain", "address").distinct()
+    trusted = tokens.trusted_tokens(_registry(t)).select("blockchain", "contract_address")
+    found = _transfers_touching(t, watched, t.token_transfers.join(
+        broadcast_if_small(trusted), ["blockchain", "contract_address"], "left_semi"))
+    running = balances.wallet_daily_running_balances(
+        entities.legs_of(transfers.transfer_signed_legs(found), watched))
+    return balances.daily_balances(running, _registry(t), prices.token_minute_prices(t.minute_prices),
+                                   _native_prices(t), END_DAY, since=WATCH_FROM)
+
+
+def entity_flows(spark: SparkSession, root: str) -> DataFrame:
+    """What exchanges, DAOs and multisig wallets received and sent per day and token."""
+    t = _t(spark, root)
+    known = entities.entity_of_address(t.entity_addresses)
+    return entities.entity_flows(_transfers_touching(t, known, t.token_transfers), known)
+
+
 def latest_balances(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return balances.latest_balances(_running(t), _registry(t), prices.token_minute_prices(t.minute_prices), AS_OF)
@@ -490,15 +521,17 @@ def transfer_ingest_validated(spark: SparkSession, root: str) -> DataFrame:
     return incremental.ingest_transfers(spark, root, TOKEN_TRANSFERS, run_folder(spark, "transfer_ingest"))
 
 
-def transfer_incremental_upsert(spark: SparkSession, root: str) -> DataFrame:
-    table = LayeredTable(spark, run_folder(spark, "transfer_upsert"), EVENT_KEY,
+def transfer_incremental_upsert(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Continues the table at ``target`` after its newest committed batch; a fresh folder without one."""
+    table = LayeredTable(spark, target or run_folder(spark, "transfer_upsert"), EVENT_KEY,
                          keep_first=("first_ingested_at",))
     return incremental.transfer_incremental_upsert(_t(spark, root).token_transfers, table)
 
 
-def dex_trades_backfill_by_day(spark: SparkSession, root: str) -> DataFrame:
+def dex_trades_backfill_by_day(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Continues the table at ``target`` after its newest committed batch; a fresh folder without one."""
     t = _t(spark, root)
-    table = LayeredTable(spark, run_folder(spark, "base_trades_backfill"), TRADE_KEY)
+    table = LayeredTable(spark, target or run_folder(spark, "base_trades_backfill"), TRADE_KEY)
     loaded = incremental.base_trades_by_day(t.pair_swaps, t.pool_swaps, t.pools, t.txs, table)
     return loaded.select("blockchain", "tx_hash", "evt_index", "block_time", "token_bought_address",
                          "token_sold_address", "token_bought_amount_raw", "token_sold_amount_raw")
@@ -506,8 +539,9 @@ def dex_trades_backfill_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming
 
-def stream_transfer_dedup(spark: SparkSession, root: str) -> DataFrame:
-    run = run_folder(spark, "stream_transfer_dedup")
+def stream_transfer_dedup(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Continues the stream whose table and checkpoint lie at ``target``; a fresh folder without one."""
+    run = target or run_folder(spark, "stream_transfer_dedup")
     return streams.stream_transfer_dedup(spark, root, f"{run}/out", f"{run}/checkpoint")
 
 
@@ -524,15 +558,17 @@ def stream_priced_transfers(spark: SparkSession, root: str) -> DataFrame:
                                            f"{run}/out", f"{run}/checkpoint")
 
 
-def stream_running_balances(spark: SparkSession, root: str) -> DataFrame:
-    run = run_folder(spark, "stream_running_balances")
+def stream_running_balances(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Continues the stream whose table and checkpoint lie at ``target``; a fresh folder without one."""
+    run = target or run_folder(spark, "stream_running_balances")
     table = LayeredTable(spark, f"{run}/table", streams.BALANCE_KEY)
     return streams.stream_running_balances(spark, root, table, f"{run}/checkpoint")
 
 
-def stream_dex_base_trades(spark: SparkSession, root: str) -> DataFrame:
+def stream_dex_base_trades(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Continues the stream whose table and checkpoint lie at ``target``; a fresh folder without one."""
     t = _t(spark, root)
-    run = run_folder(spark, "stream_dex_base_trades")
+    run = target or run_folder(spark, "stream_dex_base_trades")
     table = LayeredTable(spark, f"{run}/table", TRADE_KEY)
     out = streams.stream_dex_base_trades(spark, root, t.pools, t.txs, table, f"{run}/checkpoint")
     return out.select("blockchain", "tx_hash", "evt_index", "block_time", "token_bought_address",

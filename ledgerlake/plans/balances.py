@@ -46,14 +46,20 @@ def wallet_daily_running_balances(legs: DataFrame) -> DataFrame:
 
 
 def daily_balances(running: DataFrame, registry: DataFrame, token_prices: DataFrame,
-                   native_prices: DataFrame, end_day: dt.date) -> DataFrame:
-    """Every positive balance carried over each day through ``end_day``, priced at midnight."""
+                   native_prices: DataFrame, end_day: dt.date, since: dt.date | None = None) -> DataFrame:
+    """Every positive balance carried over each day through ``end_day``, priced at midnight.
+
+    With ``since`` only days from then on are expanded, each with
+    ``last_updated``, the day (maybe before ``since``) its balance dates from.
+    """
     w = Window.partitionBy(*HOLDING).orderBy("day")
     r = running.withColumn("_next", F.lead("day").over(w))
     r = r.filter((F.col("balance_raw") > 0) & (F.col("day") <= F.lit(end_day)))
     last = F.least(F.coalesce(F.date_sub(F.col("_next"), 1), F.lit(end_day)), F.lit(end_day))
-    days = r.select(*HOLDING, "balance_raw",
-                    F.explode(F.sequence(F.col("day"), last, F.expr("INTERVAL 1 DAY"))).alias("day"))
+    first = F.greatest("day", F.lit(since)) if since else F.col("day")
+    days = r.filter(last >= first).select(
+        *HOLDING, "balance_raw", F.col("day").alias("last_updated"),
+        F.explode(F.sequence(first, last, F.expr("INTERVAL 1 DAY"))).alias("day"))
     days = days.withColumn("_midnight", F.col("day").cast("timestamp"))
     reg = broadcast_if_small(registry.select(F.col("blockchain").alias("_rc"),
                                              F.col("contract_address").alias("_ra"),
@@ -71,7 +77,8 @@ def daily_balances(running: DataFrame, registry: DataFrame, token_prices: DataFr
                        & (F.col("_midnight") == F.col("_pm")), "left").withColumns({
         "symbol": F.col("_sym"), "balance": scaled(F.col("balance_raw"), F.col("_dec"))})
     cols = ["blockchain", "day", "wallet_address", "token_standard", "contract_address", "symbol",
-            "balance_raw", "balance", (F.col("balance") * F.col("_price")).alias("balance_usd")]
+            "balance_raw", "balance", (F.col("balance") * F.col("_price")).alias("balance_usd"),
+            *(["last_updated"] if since else [])]
     return native.select(*cols).unionByName(token.select(*cols))
 
 

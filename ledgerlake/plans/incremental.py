@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.plans import dex
 from ledgerlake.sources.layered import LayeredTable, NullKeyError
 from ledgerlake.sources.schemas import EVENT_KEY
@@ -55,7 +57,10 @@ def transfer_incremental_upsert(token_transfers: DataFrame, table: LayeredTable)
             continue
         if row["_bad"]:
             raise NullKeyError(f"arrival batch {hour} has NULL key values; stopping before it")
-        batch = (src.filter(F.col("_hour") == hour)
+        start = dt.datetime.fromtimestamp(hour * 3600, dt.timezone.utc)
+        # A range of the stored column reaches the scan, so a batch costs what it holds.
+        batch = (src.filter((F.col("ingested_at") >= F.lit(start))
+                            & (F.col("ingested_at") < F.lit(start + dt.timedelta(hours=1))))
                  .select(*TRANSFER_COLUMNS, F.col("ingested_at").alias("first_ingested_at")))
         table.merge(batch, hour, order="first_ingested_at", keys_checked=True)
     return table.read()
@@ -70,10 +75,10 @@ def base_trades_by_day(pair_swaps: DataFrame, pool_swaps: DataFrame, pools: Data
     uncommitted day.
     """
     bounds = (pair_swaps.select("evt_block_time").unionByName(pool_swaps.select("evt_block_time"))
-              .agg(F.min("evt_block_time").alias("lo"), F.max("evt_block_time").alias("hi")).first())
+              .agg(F.to_date(F.min("evt_block_time")).alias("lo"), F.to_date(F.max("evt_block_time")).alias("hi")).first())
     if bounds.lo is None:
         raise ValueError("no swap events to backfill")
-    first, last = bounds.lo.date(), bounds.hi.date()
+    first, last = bounds.lo, bounds.hi  # days of the session's time zone, UTC, wherever the driver runs
     done = table.last_batch()
     day = first
     while day <= last:
@@ -179,18 +184,26 @@ def compact_files(spark: SparkSession, src: str, dst: str, target_bytes: int = T
     """Rewrite the Parquet table at ``src`` into ``dst`` with files near ``target_bytes``.
 
     Rows are unchanged (repeats kept). The file count is the stored size over
-    the target, rounded up, spread evenly: every file then holds at least half
-    a target unless it is alone. ``dst`` is a new folder committed as a whole,
-    so readers switching to it never see a mix of old and new files.
+    the target, rounded up, spread evenly; with ``partition_by`` every partition
+    value gets its own count by its share of the rows. ``dst`` is a new folder
+    committed as a whole, so readers switching to it never see a mix of old and
+    new files.
     """
     df = spark.read.parquet(src)
-    files = max(1, math.ceil(stored_bytes(spark, src) / target_bytes))
+    size = stored_bytes(spark, src) / target_bytes
     if partition_by:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files))
-        out = df.repartition(files, *[F.col(c) for c in partition_by], salt)
+        rows = df.groupBy(*partition_by).agg(F.count("*").alias("_rows"))
+        total = max(1, df.count())
+        files = rows.select(*[F.col(c).alias(f"_p_{c}") for c in partition_by],
+                            F.ceil(F.col("_rows") * F.lit(size / total)).alias("_files"))
+        same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in partition_by])
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_files"))
+        tasks = max(1, math.ceil(size)) + rows.count()
+        out = df.join(broadcast_if_small(files), same).withColumn("_salt", salt).repartition(
+            tasks, *[F.col(c) for c in partition_by], "_salt").select(*df.columns)
         out.write.mode("errorifexists").partitionBy(*partition_by).parquet(dst)
     else:
-        df.repartition(files).write.mode("errorifexists").parquet(dst)
+        df.repartition(max(1, math.ceil(size))).write.mode("errorifexists").parquet(dst)
     return spark.read.parquet(dst)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.running import distributed_rank
+from ledgerlake.session import checkpoint_root
 
 
 LABEL_COLUMNS = ["blockchain", "address", "name", "category", "model_name", "label_type"]
@@ -87,6 +88,12 @@ def trader_dex_diversity_labels(trades: DataFrame) -> DataFrame:
                   "dex", "trader_dex_diversity", "usage")
 
 
+def _fixed(df: DataFrame) -> DataFrame:
+    """``df`` computed once. Sums of doubles depend on the order of rows, so a rank must not meet two versions of one."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def top_volume_trader_labels(trades: DataFrame) -> DataFrame:
     """Top 1, 2 and 3 percent of takers per chain by USD volume (ties share a rank).
 
@@ -96,6 +103,7 @@ def top_volume_trader_labels(trades: DataFrame) -> DataFrame:
     t = (trades.groupBy("blockchain", F.col("taker").alias("address"))
          .agg(F.sum("amount_usd").alias("volume"))
          .filter(F.col("volume") > 0))
+    t = _fixed(t)
     # Volume buckets (powers of 2^(1/16)) spread the ranking of a chain's takers over many tasks.
     t = distributed_rank(t, ["blockchain"], ["volume"], F.floor(F.log2("volume") * 16), out="_rank",
                          descending=True)
@@ -240,7 +248,7 @@ def trade_intent_labels(trades: DataFrame) -> DataFrame:
 
     Off-ramp: other or major into a stablecoin; on-ramp: stablecoin into
     anything else; stable swap: stablecoin to stablecoin; de-risk: other into a
-    major; speculate: major or other into other.
+    major; major swap: major to major; speculate: major or other into other.
     """
     def cls(sym: Column) -> Column:
         return (F.when(sym.isin(*STABLE_SYMBOLS), "stable").when(sym.isin(*MAJOR_SYMBOLS), "major")
@@ -254,6 +262,7 @@ def trade_intent_labels(trades: DataFrame) -> DataFrame:
               .when((s == "stable") & (b == "stable"), "stable swap")
               .when(b == "stable", "off-ramp")
               .when(s == "stable", "on-ramp")
+              .when((s == "major") & (b == "major"), "major swap")
               .when((s == "other") & (b == "major"), "de-risk")
               .otherwise("speculate"))
     return t.withColumn("intent", intent)
@@ -287,7 +296,7 @@ def smart_dex_trader_labels(trades: DataFrame, created: DataFrame, latest_prices
                 F.when(F.count("*") > 1, span / (F.count("*") - 1)).alias("mean_gap")))
     per = per.filter((F.col("profit") > 0) & (F.col("volume") > 0) & (F.col("mean_gap") > 3600)
                      & F.col("weekday_skew").isNotNull() & ~F.isnan("weekday_skew") & (F.col("weekday_skew") != 0))
-    per = per.withColumn("_ratio", F.col("profit") / F.col("volume"))
+    per = _fixed(per.withColumn("_ratio", F.col("profit") / F.col("volume")))
     per = distributed_rank(per, ["blockchain"], ["_ratio"], F.floor(F.col("_ratio") * 1000), out="_rank",
                            descending=True)
     n = per.groupBy("blockchain").agg(F.count("*").alias("_n"))

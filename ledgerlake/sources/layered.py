@@ -2,18 +2,21 @@
 
 Parquet has no MERGE, and a job must never overwrite files it is reading.
 A ``LayeredTable`` therefore writes every merged batch as a new layer in its
-own folder (``batch=<n>/run=<id>``) and never rewrites or deletes a layer.
+own folder (``batch=<n>/run=<commit>-<id>``) and never rewrites or deletes a layer.
 A layer counts once Spark's job commit has written its ``_SUCCESS`` marker, so
 readers see a batch either completely or not at all. Reading resolves each
 key to its row from the newest committed batch; columns listed in
 ``keep_first`` keep their minimum across all batches (for example the first
 arrival time). Writes cost O(batch), reads merge the layers with one
 aggregation on the key; ``compact`` folds all layers into one new layer that
-later reads start from.
-
-Restart safety: the newest committed batch number is the resume point, and
-re-running a committed batch adds an identical layer, which changes no
-resolved row.
+later reads start from. A folded layer carries the number of the newest batch
+in it, and each of its rows the number of the batch that wrote it, so resuming,
+late older batches and reruns work as if nothing had been folded.
+
+Restart safety: the newest committed batch number is the resume point. Layers
+are numbered in the order of their commits, so re-running a batch replaces its
+rows: an identical rerun changes nothing, a corrected one takes effect. One
+writer at a time may merge into a table.
 """
 
 from __future__ import annotations
@@ -65,6 +68,14 @@ class LayeredTable:
             return None
         return max(int(p.split("batch=")[1].split("/")[0]) for p in layers)
 
+    @staticmethod
+    def _commit(layer: str) -> int:
+        return int(layer.split("/run=")[1].split("-")[0])
+
+    def _next_layer(self, batch_id: int, kind: str) -> str:
+        commit = max(map(self._commit, self.layers()), default=0) + 1
+        return f"{self.path}/batch={batch_id:08d}/run={commit:08d}-{kind}-{uuid.uuid4().hex}"
+
     def null_key(self):
         """True for rows with a NULL in any key column."""
         cond = F.lit(False)
@@ -92,29 +103,36 @@ class LayeredTable:
                 *self.keys, "_r.*", *first.keys()).select(*batch.columns)
         else:
             batch = batch.dropDuplicates(self.keys)
-        batch.write.parquet(f"{self.path}/batch={batch_id:08d}/run=r{uuid.uuid4().hex}")
-
-    def read(self) -> DataFrame:
-        """The current table: per key, the newest batch's row; ``keep_first`` columns at their minimum.
+        batch.write.parquet(self._next_layer(batch_id, "merge"))
 
-        Layers older than the newest compacted layer are skipped.
-        """
+    def _resolved(self) -> DataFrame:
+        """One row per key, with the batch that wrote it as ``_batch``."""
         layers = self.layers()
-        full = [int(p.split("batch=")[1].split("/")[0]) for p in layers if "/run=full-" in p]
-        if full:
-            layers = [p for p in layers if int(p.split("batch=")[1].split("/")[0]) >= max(full)]
         if not layers:
             raise FileNotFoundError(f"no committed batch under {self.path}")
-        all_rows = self.spark.read.option("basePath", self.path).parquet(*layers)
-        cols = [c for c in all_rows.columns if c not in ("batch", "run")]
+        folded = max((p for p in layers if "-full-" in p), key=self._commit, default=None)
+        merged = [p for p in layers if "-merge-" in p and (not folded or self._commit(p) > self._commit(folded))]
+        read = self.spark.read.option("basePath", self.path)
+        parts = []
+        if folded:
+            parts.append(read.parquet(folded).drop("batch"))
+        if merged:
+            parts.append(read.parquet(*merged).withColumn("_batch", F.col("batch").cast("long")).drop("batch"))
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        cols = [c for c in rows.columns if c not in ("_batch", "run")]
         others = [c for c in cols if c not in self.keys and c not in self.keep_first]
-        newest = F.max_by(F.struct(*others), F.struct("batch", "run")).alias("_r")
+        newest = F.max_by(F.struct(*others, "_batch"), F.struct("_batch", "run")).alias("_r")
         firsts = [F.min(c).alias(c) for c in self.keep_first]
-        return (all_rows.groupBy(*self.keys).agg(newest, *firsts)
-                .select(*self.keys, "_r.*", *self.keep_first).select(*cols))
+        return (rows.groupBy(*self.keys).agg(newest, *firsts)
+                .select(*self.keys, "_r.*", *self.keep_first).select(*cols, "_batch"))
+
+    def read(self) -> DataFrame:
+        """The current table: per key, the newest batch's row; ``keep_first`` columns at their minimum.
+
+        Layers committed before the newest folded layer are skipped, as it holds them.
+        """
+        return self._resolved().drop("_batch")
 
-    def compact(self, batch_id: int | None = None) -> None:
+    def compact(self) -> None:
         """Fold all layers into one new layer (older layers stay, and are superseded)."""
-        current = self.read()
-        target = batch_id if batch_id is not None else (self.last_batch() or 0) + 1
-        current.write.parquet(f"{self.path}/batch={target:08d}/run=full-{uuid.uuid4().hex}")
+        self._resolved().write.parquet(self._next_layer(self.last_batch(), "full"))

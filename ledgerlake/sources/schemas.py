@@ -98,6 +98,9 @@ LENDING_EVENTS = _schema(
     ("interest_rate_mode", INT), ("collateral_asset", BIN), ("liquidator", BIN),
     ("liquidated_collateral_amount", AMOUNT), ("ingested_at", TS))
 
+ENTITY_ADDRESSES = _schema(
+    ("address", BIN), ("blockchain", STR), ("entity", STR), ("category", STR), ("added_at", TS))
+
 SCHEMAS: dict[str, T.StructType] = {
     "blocks": BLOCKS,
     "txs": TXS,
@@ -111,6 +114,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "nft_trades": NFT_TRADES,
     "nft_transfer_events": NFT_TRANSFER_EVENTS,
     "lending_events": LENDING_EVENTS,
+    "entity_addresses": ENTITY_ADDRESSES,
 }
 
 # Event key of every decoded event table.

@@ -7,6 +7,8 @@ pushdown reach the Parquet scan and a drifted file fails loudly.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -26,19 +28,22 @@ def _comparable(schema: T.StructType) -> dict[str, str]:
 
 
 def check_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Fail when the files at ``path`` lack a declared column or type it differently.
+    """Fail when any file at ``path`` lacks a declared column or types it differently.
 
-    Only Parquet footers are read. Extra stored columns are allowed; they are
-    pruned by the declared read schema.
+    Spark reads every file's footer, some files at a time, and no data. Extra
+    stored columns are allowed; they are pruned by the declared read schema.
     """
-    stored = _comparable(spark.read.parquet(path).schema)
     declared = _comparable(schema)
-    problems = [
-        f"{name}: declared {dtype}, stored {stored.get(name, 'missing')}"
-        for name, dtype in declared.items() if stored.get(name) != dtype
-    ]
-    if problems:
-        raise SchemaMismatch(f"{path} does not match its declared schema: " + "; ".join(problems))
+
+    def problems(file: str) -> list[str]:
+        stored = _comparable(spark.read.parquet(file).schema)
+        return [f"{name}: declared {dtype}, stored {stored.get(name, 'missing')} in {file}"
+                for name, dtype in declared.items() if stored.get(name) != dtype]
+
+    with ThreadPoolExecutor(16) as pool:
+        found = [p for of_file in pool.map(problems, spark.read.parquet(path).inputFiles()) for p in of_file]
+    if found:
+        raise SchemaMismatch(f"{path} does not match its declared schema: " + "; ".join(found[:20]))
 
 
 def read_table(spark: SparkSession, root: str, name: str, *, validate: bool = False,

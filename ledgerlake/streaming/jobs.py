@@ -18,6 +18,7 @@ from ledgerlake.functions.amounts import limbs_to_amount, signed_limbs
 from ledgerlake.plans import dex
 from ledgerlake.plans.incremental import TRANSFER_COLUMNS
 from ledgerlake.plans.prices import price_at_minute
+from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.sources.layered import LayeredTable
 from ledgerlake.sources.schemas import EVENT_KEY, SCHEMAS
 from ledgerlake.sources.tables import table_path
@@ -106,8 +107,8 @@ def stream_priced_transfers(spark: SparkSession, root: str, registry: DataFrame,
                             out: str, checkpoint: str) -> DataFrame:
     """Deduplicated transfers priced against static token metadata and minute prices."""
     d = dedup_transfers(stream_table(spark, root, "token_transfers"))
-    reg = F.broadcast(registry.select(F.col("blockchain").alias("_rc"), F.col("contract_address").alias("_ra"),
-                                      "symbol", "decimals"))
+    reg = broadcast_if_small(registry.select(F.col("blockchain").alias("_rc"), F.col("contract_address").alias("_ra"),
+                                             "symbol", "decimals"))
     d = d.join(reg, (F.col("blockchain") == F.col("_rc")) & (F.col("contract_address") == F.col("_ra")), "left")
     d = d.withColumn("amount", F.col("value").cast("double") / F.pow(F.lit(10.0), F.col("decimals")))
     d = price_at_minute(d, token_prices, chain="blockchain", token="contract_address",

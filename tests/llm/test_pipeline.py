@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 
 
 def test_stages_take_effect(spark, tmp_path):
     words = [f"{a}{b}" for a in "bcdfglmnprst" for b in ("ana", "elo", "iru", "oma", "ust")]
-    rows = [(i, " ".join(words[(i * 31 + j * j + j * (i % 7 + 1)) % 60] for j in range(40 + i % 50)), "en", f"s{i % 4}", 0)
-            for i in range(120)]
+    pick = random.Random(1)
+    rows = [(i, " ".join(pick.choices(words, k=40 + i % 50)), "en", f"s{i % 4}", 0) for i in range(120)]
     rows += [(500 + i, rows[5][1], "en", "s1", 0) for i in range(20)] + [(600, None, "en", "s1", 0), (601, "12 34", None, None, 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
@@ -19,7 +21,7 @@ def test_stages_take_effect(spark, tmp_path):
         if name == "language":
             assert kept.count() == 140
         if name == "near_duplicates":
-            assert kept.where("doc_id >= 500").count() == 0 and kept.count() >= 115
+            assert kept.where("doc_id >= 500").count() == 0 and kept.count() == 120
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {p.doc_id for p in packed} == {r.doc_id for r in kept.collect()}
     bins = [(p.bin_id, p.doc_id) for p in packed]
