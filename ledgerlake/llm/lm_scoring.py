@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.storage import stored
+from ledgerlake.operators.joins import broadcast_if_small
 
 WORDS = 1 << 16  # shared vocabulary: words are hashed to so many ids
 PAIRS = 1 << 19  # hashed word pairs
@@ -76,7 +77,8 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, id_col: str
     wanted = target_ids.select(F.col(target_ids.columns[0]).cast("long").alias("wanted")).distinct()
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     marks = stored(rows.select("id").distinct().join(wanted, F.col("id") == F.col("wanted"), "left_semi"), "target_ids")
-    marked = rows.join(marks.withColumn("target", F.lit(True)), "id", "left").select(
+    # Broadcast while the ids are few, so that texts need no shuffle.
+    marked = rows.join(broadcast_if_small(marks.withColumn("target", F.lit(True))), "id", "left").select(
         "text", F.coalesce("target", F.lit(False)).alias("target"))
     counts = (marked.mapInArrow(_count, "gram int, target long, other long").groupBy("gram")
               .agg(F.sum("target").alias("target"), F.sum("other").alias("other")).toArrow())
