@@ -3,7 +3,7 @@
 Every function here has the signature ``(spark, root) -> DataFrame``; the
 work itself lives in ``ledgerlake.plans`` as DataFrame-to-DataFrame
 functions, so the same plans run over any source (files, tables, streams).
-Parameters that the reference refresh uses as its clock (``AS_OF``) are fixed
+Parameters that the refresh uses as its clock (``AS_OF``) are fixed
 module constants here and plain arguments in the plans.
 """
 
