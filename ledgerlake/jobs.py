@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.plans import (balances, contracts, dex, entities, incremental, inscriptions, labels, lending, network,
-                              nft, prices, quality, tokens, transfers)
+                              nft, prices, protocols, quality, tokens, transfers)
 from ledgerlake.session import SESSION_DEFAULTS, checkpoint_root, run_folder
 from ledgerlake.sources.layered import LayeredTable
 from ledgerlake.sources.schemas import EVENT_KEY, TOKEN_TRANSFERS
@@ -138,10 +138,21 @@ def dex_pool_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def pool_tvl_daily(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return dex.pool_tvl_daily(t.pair_swaps, t.pool_swaps, t.pools, tokens.token_registry(t.erc20_tokens),
+    return dex.pool_tvl_daily(t.pair_swaps, t.pool_swaps, t.pools, t.protocol_events, tokens.token_registry(t.erc20_tokens),
                               prices.token_minute_prices(t.minute_prices), END_DAY)
 
 
+def pool_prices_usd(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return dex.pool_prices_usd(t.pool_swaps, t.pools, tokens.token_registry(t.erc20_tokens),
+                               prices.token_minute_prices(t.minute_prices))
+
+
+def burned_value_daily(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return dex.burned_value_daily(t.token_transfers, _trades(t), tokens.token_registry(t.erc20_tokens))
+
+
 def mev_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     base = _base(t)
@@ -151,7 +162,35 @@ def mev_daily_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def swap_fee_rates(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return dex.swap_fee_rates(t.pair_swaps, t.pool_swaps, t.pools)
+    return dex.swap_fee_rates(t.pair_swaps, t.pool_swaps, t.pools, t.protocol_events)
+
+
+# ---------------------------------------------------------------- other protocols
+
+def interest_rate_hourly(spark: SparkSession, root: str) -> DataFrame:
+    return protocols.interest_rate_hourly(_t(spark, root).protocol_events)
+
+
+def wrap_transfers(spark: SparkSession, root: str) -> DataFrame:
+    return protocols.wrap_transfers(_t(spark, root).protocol_events)
+
+
+def bridge_flows(spark: SparkSession, root: str) -> DataFrame:
+    return protocols.bridge_flows(_t(spark, root).protocol_events)
+
+
+def governance_proposals(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return protocols.governance_proposals(t.protocol_events, t.blocks)
+
+
+def rollup_economics_daily(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return protocols.rollup_economics_daily(t.protocol_events, t.txs)
+
+
+def nft_open_orders_and_floor(spark: SparkSession, root: str) -> DataFrame:
+    return protocols.open_orders_with_floor(_t(spark, root).protocol_events, END_DAY)
 
 
 # ---------------------------------------------------------------- network
@@ -183,6 +222,10 @@ def first_activity(spark: SparkSession, root: str) -> DataFrame:
     return network.first_activity(_t(spark, root).txs)
 
 
+def first_activity_path(spark: SparkSession, root: str) -> DataFrame:
+    return network.first_activity_path(_t(spark, root).txs)
+
+
 def _native_transfers(t: Tables, keep_type: bool = False) -> DataFrame:
     return transfers.native_transfers(t.traces, t.txs, _native_prices(t), keep_type=keep_type)
 
@@ -246,6 +289,15 @@ def exact_net_token_totals(spark: SparkSession, root: str) -> DataFrame:
     return transfers.exact_net_token_totals(_t(spark, root).token_transfers)
 
 
+def token_supply_daily(spark: SparkSession, root: str) -> DataFrame:
+    return transfers.token_supply_daily(_t(spark, root).token_transfers, END_DAY)
+
+
+def router_call_values(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return transfers.router_call_values(t.traces, _registry(t), prices.token_minute_prices(t.minute_prices), _native_prices(t))
+
+
 def self_destruct_sweeps(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return transfers.self_destruct_sweeps(t.traces, _native_transfers(t, keep_type=True))

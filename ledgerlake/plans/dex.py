@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.amounts import exact_abs, exact_diff, exact_sum, negate, scaled
+from ledgerlake.functions.binary import is_zero_address
 from ledgerlake.operators.dedup import distinct_events
 from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.plans.prices import price_at_minute
@@ -507,32 +508,26 @@ def dex_pool_daily_metrics(trades: DataFrame) -> DataFrame:
     return daily.withColumn("volume_share", F.when(total != 0, F.col("volume_usd") / total))
 
 
-def swap_fee_rates(pair_swaps: DataFrame, pool_swaps: DataFrame, pools: DataFrame) -> DataFrame:
+def swap_fee_rates(pair_swaps: DataFrame, pool_swaps: DataFrame, pools: DataFrame, events: DataFrame) -> DataFrame:
     """Each swap with the last fee setting of its pool made strictly before it.
 
-    Fee settings are the pool creation rows that carry a fee: a handful per
-    pool against possibly millions of swaps in a busy pool. Each swap meets
-    its pool's settings through an equi-join (settings are a broadcast-sized
-    dimension when small), keeps those strictly earlier by (block, event
-    index), and takes the latest with ``max_by``: a per-swap aggregate, so no
-    window spans a whole pool.
+    Pools set a fee when created and may change it later. Settings become
+    intervals in (block, event index) order, so each swap meets one of them.
     """
     swaps = distinct_events(
         pair_swaps.select(*EVENT_KEY, "contract_address", "evt_block_time", "evt_block_number")
         .unionByName(pool_swaps.select(*EVENT_KEY, "contract_address", "evt_block_time", "evt_block_number")))
-    settings = broadcast_if_small(pools.filter(F.col("fee").isNotNull()).select(
-        F.col("blockchain").alias("_sc"), F.col("pool").alias("_sp"), F.col("evt_block_number").alias("_sb"),
-        F.col("evt_index").alias("_si"), F.col("fee").alias("_fee")).distinct())
-    earlier = ((F.col("_sb") < F.col("evt_block_number"))
-               | ((F.col("_sb") == F.col("evt_block_number")) & (F.col("_si") < F.col("evt_index"))))
-    j = swaps.join(settings, (F.col("blockchain") == F.col("_sc")) & (F.col("contract_address") == F.col("_sp"))
-                   & earlier, "left")
-    latest = F.max_by("_fee", F.when(F.col("_sb").isNotNull(), F.struct("_sb", "_si", "_fee")))
-    return (j.groupBy(*EVENT_KEY, "contract_address", "evt_block_time", "evt_block_number")
-            .agg(latest.alias("fee_rate"))
-            .select("blockchain", F.col("evt_tx_hash").alias("tx_hash"), "evt_index",
-                    F.col("contract_address").alias("pool"), F.col("evt_block_time").alias("block_time"),
-                    F.col("evt_block_number").alias("block_number"), "fee_rate"))
+    setting = lambda pool: ["blockchain", F.col(pool).alias("_sp"), F.struct("evt_block_number", "evt_index").alias("_from"),
+                            F.col("fee").alias("fee_rate")]
+    settings = (pools.select(*setting("pool"))
+                .union(events.filter(F.col("event_name") == "FeeChanged").select(*setting("contract_address")))
+                .filter("fee_rate is not null").groupBy(F.col("blockchain").alias("_sc"), "_sp", "_from").agg(F.max("fee_rate").alias("fee_rate")))
+    settings = settings.withColumn("_to", F.lead("_from").over(Window.partitionBy("_sc", "_sp").orderBy("_from")))
+    at = F.struct("evt_block_number", "evt_index")
+    return swaps.join(broadcast_if_small(settings), (F.col("blockchain") == F.col("_sc")) & (F.col("contract_address") == F.col("_sp"))
+                      & (F.col("_from") < at) & (F.col("_to").isNull() | (F.col("_to") >= at)), "left").select(
+        "blockchain", F.col("evt_tx_hash").alias("tx_hash"), "evt_index", F.col("contract_address").alias("pool"),
+        F.col("evt_block_time").alias("block_time"), F.col("evt_block_number").alias("block_number"), "fee_rate")
 
 
 # ------------------------------------------------------------------ pool TVL
@@ -542,45 +537,36 @@ POOL_TOKEN_WEIGHT = 0.5
 _Q96 = float(2 ** 96)
 
 
-def pool_tvl_daily(pair_swaps: DataFrame, pool_swaps: DataFrame, pools: DataFrame, registry: DataFrame,
+def pool_tvl_daily(pair_swaps: DataFrame, pool_swaps: DataFrame, pools: DataFrame, events: DataFrame, registry: DataFrame,
                    token_prices: DataFrame, end_day) -> DataFrame:
     """Daily pool reserves times token prices, extrapolating from one priced side by weight.
 
-    Concentrated-liquidity pools: reserves are the virtual reserves at the
-    day's last swap, ``L / sqrtP`` of token0 and ``L * sqrtP`` of token1.
-    Constant-product pairs carry no reserve snapshots in the swap events, so
-    their reserves are the net swap flow since the pair's first swap in the
-    data (``reserve_basis`` says which). Each side is priced at the day's last
-    minute price; when only one side is priced, TVL is that value divided by
-    its weight.
+    Reserves are all liquidity put in and taken out plus the net flow of all
+    swaps so far. A pool that was funded before the data begins has no known
+    reserves: they are null, as are any that would be negative. Each side is
+    priced at the day's last minute price; when only one side is priced, TVL is
+    that value divided by its weight.
     """
     good = consistent_pools(pools)
-    key = ["blockchain", "pool", "day"]
-    v3 = (distinct_events(pool_swaps)
-          .select("blockchain", F.col("contract_address").alias("pool"), F.to_date("evt_block_time").alias("day"),
-                  "evt_block_number", "evt_index", "liquidity", "sqrt_price_x96")
-          .groupBy(*key).agg(F.max_by(F.struct("liquidity", "sqrt_price_x96"),
-                                      F.struct("evt_block_number", "evt_index")).alias("_s")))
-    sqrt_p = F.col("_s.sqrt_price_x96").cast("double") / _Q96
-    v3 = v3.select(*key, (F.col("_s.liquidity").cast("double") / sqrt_p).alias("reserve0_raw"),
-                   (F.col("_s.liquidity").cast("double") * sqrt_p).alias("reserve1_raw"),
-                   F.lit("virtual_reserves").alias("reserve_basis"))
-    deltas = pool_token_deltas(pair_swaps, None, pools)
-    daily = (deltas.join(good.select(F.col("blockchain").alias("_gc"), F.col("pool").alias("_gp"), "token0"),
-                         (F.col("blockchain") == F.col("_gc")) & (F.col("pool") == F.col("_gp")))
-             .groupBy("blockchain", "pool", F.to_date("evt_block_time").alias("day"))
-             .agg(F.sum(F.when(F.col("token_address") == F.col("token0"), F.col("delta").cast("double"))).alias("_d0"),
-                  F.sum(F.when(F.col("token_address") != F.col("token0"), F.col("delta").cast("double"))).alias("_d1")))
-    w = Window.partitionBy("blockchain", "pool").orderBy("day")
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    v2 = daily.select(*key, F.sum(F.coalesce("_d0", F.lit(0.0))).over(run).alias("reserve0_raw"),
-                      F.sum(F.coalesce("_d1", F.lit(0.0))).over(run).alias("reserve1_raw"),
-                      F.lit("net_flow_since_first_swap").alias("reserve_basis"))
-    snaps = v3.unionByName(v2)
+    flow = lambda d0, d1, funding: [*EVENT_KEY, "contract_address", "evt_block_time", d0.alias("d0"), d1.alias("d1"),
+                                    F.lit(funding).alias("funding")]
+    moves = distinct_events(
+        pair_swaps.select(*flow(exact_diff(F.col("amount0_in"), F.col("amount0_out")),
+                                exact_diff(F.col("amount1_in"), F.col("amount1_out")), False))
+        .unionByName(pool_swaps.select(*flow(F.col("amount0"), F.col("amount1"), False)))
+        .unionByName(events.filter(F.col("event_name") == "LiquidityChanged").select(*flow(F.col("amount0"), F.col("amount1"), True))))
+    daily = moves.groupBy("blockchain", F.col("contract_address").alias("pool"), F.to_date("evt_block_time").alias("day")).agg(
+        exact_sum(F.col("d0")).alias("d0"), exact_sum(F.col("d1")).alias("d1"), F.max("funding").alias("funding"))
+    so_far = Window.partitionBy("blockchain", "pool").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = [exact_sum(F.col(f"d{i}"), so_far) for i in (0, 1)]
+    known = F.max("funding").over(so_far)
+    snaps = daily.select("blockchain", "pool", "day", *[h.alias(f"h{i}") for i, h in enumerate(held)], known.alias("funded"))
+    sound = F.col("funded") & (F.col("h0") >= 0) & (F.col("h1") >= 0)
+    snaps = snaps.select("blockchain", "pool", "day", *[F.when(sound, F.col(f"h{i}").cast("double")).alias(f"reserve{i}_raw") for i in (0, 1)])
     nxt = F.lead("day").over(Window.partitionBy("blockchain", "pool").orderBy("day"))
     snaps = snaps.withColumn("_next", nxt).filter(F.col("day") <= F.lit(end_day))
     last = F.least(F.coalesce(F.date_sub(F.col("_next"), 1), F.lit(end_day)), F.lit(end_day))
-    days = snaps.select("blockchain", "pool", "reserve0_raw", "reserve1_raw", "reserve_basis",
+    days = snaps.select("blockchain", "pool", "reserve0_raw", "reserve1_raw",
                         F.explode(F.sequence("day", last, F.expr("INTERVAL 1 DAY"))).alias("day"))
     days = days.join(good.select("blockchain", "pool", "version", "token0", "token1"), ["blockchain", "pool"])
     close = (token_prices.groupBy("blockchain", "contract_address", F.to_date("minute").alias("day"))
@@ -607,7 +593,68 @@ def pool_tvl_daily(pair_swaps: DataFrame, pool_swaps: DataFrame, pools: DataFram
            .when(v0.isNotNull(), v0 / POOL_TOKEN_WEIGHT).when(v1.isNotNull(), v1 / POOL_TOKEN_WEIGHT))
     return days.select("blockchain", "pool", "version", "day", "token0", "token1", "reserve0", "reserve1",
                        "price0", "price1", tvl.alias("tvl_usd"),
-                       (v0.isNull() != v1.isNull()).alias("extrapolated"), "reserve_basis")
+                       (v0.isNull() != v1.isNull()).alias("extrapolated"))
+
+
+def pool_prices_usd(pool_swaps: DataFrame, pools: DataFrame, registry: DataFrame, token_prices: DataFrame) -> DataFrame:
+    """USD price that each concentrated-liquidity swap implies for one token of its pool.
+
+    The other token is the quote: the first priced one of token0 and token1,
+    trusted tokens before others.
+    """
+    known = broadcast_if_small(consistent_pools(pools).select(
+        F.col("blockchain").alias("_c"), F.col("pool").alias("_p"), "token0", "token1"))
+    swaps = distinct_events(pool_swaps).select(
+        "blockchain", F.col("evt_tx_hash").alias("tx_hash"), "evt_index", F.col("evt_block_time").alias("block_time"),
+        F.col("contract_address").alias("pool"), "sqrt_price_x96")
+    swaps = swaps.join(known, (F.col("blockchain") == F.col("_c")) & (F.col("pool") == F.col("_p"))).drop("_c", "_p")
+    for i in (0, 1):
+        meta = broadcast_if_small(registry.select(
+            F.col("blockchain").alias("_c"), F.col("contract_address").alias("_a"), F.col("decimals").alias(f"decimals{i}"),
+            F.coalesce(F.col("symbol").isin(*TRUSTED_SYMBOLS), F.lit(False)).alias(f"trusted{i}")))
+        swaps = swaps.join(meta, (F.col("blockchain") == F.col("_c")) & (F.col(f"token{i}") == F.col("_a")), "left").drop("_c", "_a")
+        swaps = price_at_minute(swaps, token_prices, chain="blockchain", token=f"token{i}", time="block_time", out=f"usd{i}")
+    price = (F.pow(F.col("sqrt_price_x96").cast("double") / _Q96, F.lit(2.0))
+             * F.pow(F.lit(10.0), (F.col("decimals0") - F.col("decimals1")).cast("double")))
+    has_price = [F.col("usd0").isNotNull(), F.col("usd1").isNotNull()]
+    quote = (F.when(has_price[0] & F.col("trusted0"), 0).when(has_price[1] & F.col("trusted1"), 1)
+             .when(has_price[0], 0).when(has_price[1], 1))
+    priced = swaps.withColumn("price", price).withColumn("quote", quote)
+    return priced.select(
+        "blockchain", "tx_hash", "evt_index", "block_time", "pool", "price",
+        F.when(F.col("quote") == 0, F.col("token1")).when(F.col("quote") == 1, F.col("token0")).alias("token_address"),
+        F.when(F.col("price") != 0, F.when(F.col("quote") == 0, F.col("usd0") / F.col("price"))
+               .when(F.col("quote") == 1, F.col("usd1") * F.col("price"))).alias("price_usd"))
+
+
+def burned_value_daily(token_transfers: DataFrame, trades: DataFrame, registry: DataFrame, min_samples: int = 5) -> DataFrame:
+    """Burned tokens and their USD value per token and day.
+
+    A burn is worth its hour's median trade price; where that hour has too few
+    trades, the hour before counts, else the hour after. Both sides are reduced
+    to one row per token and hour before they meet.
+    """
+    hour = lambda time: F.date_trunc("hour", time)
+    medians = (_trade_price_samples(trades).groupBy("blockchain", "token", hour("block_time").alias("hour"))
+               .agg(F.percentile("price", 0.5).alias("price"), F.count("*").alias("n"))
+               .filter(F.col("n") >= min_samples))
+    # Each price serves its own hour first, then the next one, then the one before.
+    serves = F.explode(F.array(*[F.struct(F.lit(rank).alias("rank"), (F.col("hour") + F.expr(f"INTERVAL {shift} HOUR")).alias("at"))
+                                 for rank, shift in enumerate((0, 1, -1))]))
+    prices = (medians.select("blockchain", "token", "price", serves.alias("s"))
+              .groupBy(F.col("blockchain").alias("_c"), F.col("token").alias("_a"), F.col("s.at").alias("_hour"))
+              .agg(F.min_by("price", "s.rank").alias("price")))
+    burns = (distinct_events(token_transfers.filter(is_zero_address(F.col("to_address"))))
+             .groupBy("blockchain", "contract_address", hour("evt_block_time").alias("hour"))
+             .agg(F.count("*").alias("burns"), F.sum(F.col("value").cast("double")).alias("raw")))
+    known = broadcast_if_small(registry.select(F.col("blockchain").alias("_rc"), F.col("contract_address").alias("_ra"), "decimals"))
+    burns = burns.join(known, (F.col("blockchain") == F.col("_rc")) & (F.col("contract_address") == F.col("_ra")), "left").withColumn(
+        "tokens", scaled(F.col("raw"), F.col("decimals")))
+    return (burns.join(prices, (F.col("blockchain") == F.col("_c")) & (F.col("contract_address") == F.col("_a"))
+                       & (F.col("hour") == F.col("_hour")), "left")
+            .groupBy("blockchain", "contract_address", F.to_date("hour").alias("day"))
+            .agg(F.sum("burns").alias("burns"), F.sum("tokens").alias("tokens_burned"),
+                 F.coalesce(F.sum(F.col("tokens") * F.col("price")), F.lit(0.0)).alias("usd_burned")))
 
 
 def mev_daily_summary(trades: DataFrame, sandwiches: DataFrame, victims: DataFrame,

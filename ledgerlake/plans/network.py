@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.amounts import AMOUNT_TYPE, exact_product
@@ -146,20 +146,44 @@ def address_pair_hourly(txs: DataFrame, traces: DataFrame) -> DataFrame:
         F.coalesce(F.col("_is_contract"), F.lit(False)).alias("is_contract_to"))
 
 
+def _function_name() -> Column:
+    """``NAT_transfer`` for a plain value transfer, else the called function's selector in hex."""
+    nat = (F.length("data") == 0) & (F.col("gas_used") == 21000) & (F.col("value") > 0)
+    return F.when(nat, F.lit("NAT_transfer")).otherwise(F.concat(F.lit("0x"), hex_lower(selector(F.col("data")))))
+
+
 def first_activity(txs: DataFrame) -> DataFrame:
     """Each sender's first transaction by (block_number, tx_index), failed ones included."""
-    nat = (F.length("data") == 0) & (F.col("gas_used") == 21000) & (F.col("value") > 0)
-    fn = F.when(nat, F.lit("NAT_transfer")).otherwise(F.concat(F.lit("0x"), hex_lower(selector(F.col("data")))))
     first = F.struct(F.col("to_address").alias("first_activity_to"),
                      F.col("block_time").alias("first_block_time"),
                      F.col("block_number").alias("first_block_number"),
-                     F.col("hash").alias("first_tx_hash"), fn.alias("first_function"),
+                     F.col("hash").alias("first_tx_hash"), _function_name().alias("first_function"),
                      (F.col("value").cast("double") / WEI).alias("first_native_transferred"))
     return (txs.groupBy("blockchain", F.col("from_address").alias("address"))
             .agg(F.min_by(first, tx_order(F.col("block_number"), F.col("tx_index"))).alias("_f"))
             .select("blockchain", "address", "_f.*"))
 
 
+def first_activity_path(txs: DataFrame, steps: int = 3) -> DataFrame:
+    """The first ``steps`` transactions of each sender: whom it called, how and when.
+
+    Senders with fewer transactions have no row. The rank filter cuts every
+    sender to its first transactions before the shuffle, so a sender with very
+    many costs no more than others.
+    """
+    order = Window.partitionBy("blockchain", "from_address").orderBy("block_number", "tx_index")
+    first = txs.select("blockchain", "from_address", "block_number", "tx_index", "to_address", "block_time",
+                       selector(F.col("data")).alias("function"), _function_name().alias("name")).withColumn(
+        "step", F.dense_rank().over(order)).filter(F.col("step") <= steps)
+    path = F.array_sort(F.collect_set(F.struct("step", "to_address", "function", "name", "block_time")))
+    return (first.groupBy("blockchain", F.col("from_address").alias("address")).agg(path.alias("p"))
+            .filter(F.size("p") == steps)
+            .select("blockchain", "address", F.col("p.to_address").alias("first_to_addresses_path"),
+                    F.col("p.function").alias("first_functions_path"),
+                    F.col("p.name").alias("first_functions_name_path"),
+                    F.col("p.block_time").alias("first_block_time_path")))
+
+
 def first_funded_by(native_transfers: DataFrame) -> DataFrame:
     """Per address, the sender of its earliest native transfer in event order."""
     first = F.struct(F.col("from_address").alias("first_funded_by"),

@@ -8,15 +8,18 @@ hot keys before the shuffle; no step collects a key's rows into one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.amounts import AMOUNT_TYPE, exact_sum, negate, scaled, signed_limbs
-from ledgerlake.functions.binary import word, word_address, word_to_amount, zero_address
-from ledgerlake.functions.order import trace_order
+from ledgerlake.functions.binary import from_hex, is_zero_address, word, word_address, word_to_amount, zero_address
+from ledgerlake.functions.order import trace_order, trace_path
 from ledgerlake.operators.dedup import distinct_events
 from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.plans.prices import native_price_at_minute, price_at_minute
+from ledgerlake.plans.tokens import TRUSTED_SYMBOLS
 
 EVENT_KEY = ["blockchain", "evt_tx_hash", "evt_index"]
 # USD values at or above this are treated as bad prices and dropped.
@@ -225,6 +228,34 @@ def exact_net_token_totals(token_transfers: DataFrame) -> DataFrame:
                        net.alias("net"), "events")
 
 
+def token_supply_daily(token_transfers: DataFrame, end_day: dt.date) -> DataFrame:
+    """Minted, burned and outstanding amount per token and day, as exact base-10 text.
+
+    A transfer from the zero address mints, one to it burns. Days run from a
+    token's first mint or burn to ``end_day``, idle ones included; days on which
+    more was burned than the data saw minted are left out.
+    """
+    minted, burned = is_zero_address(F.col("from_address")), is_zero_address(F.col("to_address"))
+    day = F.to_date("evt_block_time")
+    events = distinct_events(token_transfers.filter((minted | burned) & (day <= F.lit(end_day))))
+    zero = F.lit(0).cast(AMOUNT_TYPE)
+    sums = [F.sum(F.coalesce(F.when(side, limb), zero)).cast(AMOUNT_TYPE).alias(f"{name}{i}")
+            for name, side in (("m", minted), ("b", burned)) for i, limb in enumerate(_limbs(F.col("value")))]
+    daily = events.groupBy("blockchain", "contract_address", day.alias("day")).agg(*sums)
+    by_day = Window.partitionBy("blockchain", "contract_address").orderBy("day")
+    supply = [F.sum(F.col(f"m{i}") - F.col(f"b{i}")).over(by_day).cast(AMOUNT_TYPE) for i in range(3)]
+    daily = daily.select("*", *[s.alias(f"s{i}") for i, s in enumerate(supply)], F.lead("day").over(by_day).alias("next"))
+    parts = {name: _normalise(*[F.col(f"{name}{i}") for i in range(3)]) for name in "mbs"}
+    until = F.coalesce(F.date_sub("next", 1), F.lit(end_day))
+    changed = F.col("d") == F.col("day")
+    return (daily.filter(parts["s"][0] >= 0)
+            .select("blockchain", "contract_address", "day", *[_limb_text(*p).alias(n) for n, p in parts.items()],
+                    F.explode(F.sequence("day", until)).alias("d"))
+            .select("blockchain", "contract_address", F.col("d").alias("day"),
+                    F.when(changed, F.col("m")).otherwise("0").alias("minted_raw"),
+                    F.when(changed, F.col("b")).otherwise("0").alias("burned_raw"), F.col("s").alias("supply_raw")))
+
+
 # ----------------------------------------------------------- calls to transfers
 
 # 4-byte selectors of the token methods read from call traces.
@@ -259,6 +290,58 @@ def transfers_from_calls(traces: DataFrame) -> DataFrame:
     return token_rows.unionByName(native_rows)
 
 
+# Selector of the router method whose calls are valued.
+ROUTER_SELECTOR = "5ae401dc"
+
+
+def router_call_values(traces: DataFrame, registry: DataFrame, token_prices: DataFrame,
+                       native_prices: DataFrame) -> DataFrame:
+    """USD value of each router call, from the transfers made below it in the call tree.
+
+    A transfer belongs to the deepest router call above it. The largest
+    transfer that touches the caller or an outside account (one that no trace
+    created) tells the value; transfers of trusted tokens and the native coin
+    are believed first. The list of router calls is one transaction's.
+    """
+    chain, tx = F.col("blockchain") == F.col("_c"), F.col("tx_hash") == F.col("_h")
+    calls = traces.filter(F.col("success") & (F.col("call_type") == "call")
+                          & (F.substring("input", 1, 4) == from_hex(ROUTER_SELECTOR))).select(
+        "blockchain", "tx_hash", "trace_address", "block_time", F.col("from_address").alias("call_from"),
+        F.col("to_address").alias("call_to"))
+    of_tx = calls.groupBy(F.col("blockchain").alias("_c"), F.col("tx_hash").alias("_h")).agg(
+        F.collect_list(F.struct(trace_path(F.col("trace_address")).alias("path"), "trace_address", "call_from")).alias("calls"))
+    own = trace_path(F.col("trace_address"))
+    above = F.filter("calls", lambda c: F.slice(own, F.lit(1), F.size(c["path"])) == c["path"])
+    deepest = F.array_max(F.transform(above, lambda c: F.struct(F.size(c["path"]).alias("depth"), c.alias("call"))))
+    moved = (transfers_from_calls(traces).join(of_tx, chain & tx).withColumn("call", deepest["call"])
+             .filter("call is not null").drop("_c", "_h", "calls"))
+    known = broadcast_if_small(registry.select(F.col("blockchain").alias("_c"), F.col("contract_address").alias("_a"),
+                                               "symbol", "decimals"))
+    moved = moved.join(known, chain & (F.col("token_address") == F.col("_a")), "left").drop("_c", "_a")
+    moved = price_at_minute(moved, token_prices, chain="blockchain", token="token_address", time="block_time", out="_price")
+    moved = native_price_at_minute(moved, native_prices, time="block_time", out="_native")
+    native = F.col("call_kind") == "native"
+    moved = moved.withColumn("usd", F.when(native, scaled(F.col("amount_raw"), 18) * F.col("_native"))
+                             .otherwise(scaled(F.col("amount_raw"), F.col("decimals")) * F.col("_price")))
+    created = traces.filter(F.col("success") & (F.col("type") == "create")).select(
+        F.col("blockchain").alias("_c"), F.col("address").alias("_a")).distinct()
+    for end in ("from", "to"):
+        moved = moved.join(created, chain & (F.col(f"transfer_{end}") == F.col("_a")), "left").withColumn(
+            f"{end}_outside", F.col("_a").isNull()).drop("_c", "_a")
+    outside = F.col("from_outside") | F.col("to_outside")
+    caller = (F.col("transfer_from") == F.col("call.call_from")) | (F.col("transfer_to") == F.col("call.call_from"))
+    trusted = native | F.col("symbol").isin(*TRUSTED_SYMBOLS)
+    largest = {"u": outside, "c": caller, "a": F.lit(True)}
+    best = [F.max(F.when(test & sure, F.col("usd"))).alias(name + mark)
+            for mark, sure in (("t", trusted), ("", F.lit(True))) for name, test in largest.items()]
+    values = moved.groupBy(F.col("blockchain").alias("_c"), F.col("tx_hash").alias("_h"),
+                           F.col("call.trace_address").alias("_t")).agg(F.count("*").alias("transfers"), *best)
+    both = lambda x, y: F.when(F.col(x).isNotNull() & F.col(y).isNotNull(), F.greatest(x, y))
+    return calls.join(values, chain & tx & (F.col("trace_address") == F.col("_t")), "left").select(
+        *calls.columns, F.coalesce("transfers", F.lit(0)).alias("transfers"),
+        F.coalesce(both("ut", "ct"), both("u", "c"), "ut", "ct", "u", "c", "at", "a").alias("amount_usd"))
+
+
 # ------------------------------------------------------------ self-destructs
 
 def self_destruct_sweeps(traces: DataFrame, native: DataFrame) -> DataFrame:

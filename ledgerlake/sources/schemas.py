@@ -101,6 +101,15 @@ LENDING_EVENTS = _schema(
 ENTITY_ADDRESSES = _schema(
     ("address", BIN), ("blockchain", STR), ("entity", STR), ("category", STR), ("added_at", TS))
 
+PROTOCOL_EVENTS = _schema(
+    *_ENVELOPE, ("event_name", STR), ("project", STR), ("account", BIN), ("amount", AMOUNT), ("amount0", AMOUNT),
+    ("amount1", AMOUNT), ("fee", INT), ("reserve", BIN), ("liquidity_rate", AMOUNT), ("stable_borrow_rate", AMOUNT),
+    ("variable_borrow_rate", AMOUNT), ("nft_contract_address", BIN), ("nft_token_id", AMOUNT), ("from_address", BIN),
+    ("to_address", BIN), ("price_raw", AMOUNT), ("transfer_id", LONG), ("source_chain_id", LONG),
+    ("destination_chain_id", LONG), ("sender", BIN), ("receiver", BIN), ("token_address", BIN), ("proposal_id", LONG),
+    ("support", INT), ("votes", AMOUNT), ("start_block", LONG), ("end_block", LONG), ("description", STR),
+    ("rollup", STR), ("blob_gas_used", LONG), ("blob_gas_price", AMOUNT), ("ingested_at", TS))
+
 SCHEMAS: dict[str, T.StructType] = {
     "blocks": BLOCKS,
     "txs": TXS,
@@ -115,6 +124,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "nft_transfer_events": NFT_TRANSFER_EVENTS,
     "lending_events": LENDING_EVENTS,
     "entity_addresses": ENTITY_ADDRESSES,
+    "protocol_events": PROTOCOL_EVENTS,
 }
 
 # Event key of every decoded event table.
