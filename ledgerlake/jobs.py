@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.plans import (balances, contracts, dex, entities, incremental, inscriptions, labels, lending, network,
-                              nft, prices, protocols, quality, tokens, transfers)
+                              nft, prices, protocols, publish, quality, tokens, transfers)
 from ledgerlake.session import SESSION_DEFAULTS, checkpoint_root, run_folder
 from ledgerlake.sources.layered import LayeredTable
 from ledgerlake.sources.schemas import EVENT_KEY, TOKEN_TRANSFERS
@@ -625,3 +625,20 @@ def stream_dex_base_trades(spark: SparkSession, root: str, target: str | None =
     out = streams.stream_dex_base_trades(spark, root, t.pools, t.txs, table, f"{run}/checkpoint")
     return out.select("blockchain", "tx_hash", "evt_index", "block_time", "token_bought_address",
                       "token_sold_address", "token_bought_amount_raw", "token_sold_amount_raw")
+
+
+def publish_sector_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The scheduled refresh of the trade, transfer, NFT-trade and fee tables, with a daily report on them.
+
+    Releases go below ``target`` and are named after ``AS_OF``; a run that was
+    stopped resumes there. Without a target each run has a folder of its own.
+    """
+    t = _t(spark, root)
+    usd = {"dex_trades": "amount_usd", "token_transfers_enriched": "amount_usd", "nft_trades_enriched": "price_usd",
+           "gas_fees": "tx_fee_usd"}
+    rows = {"dex_trades": (_trades(t), TRADE_KEY), "token_transfers_enriched": (_enriched(t), incremental.ENRICHED_KEY),
+            "nft_trades_enriched": (_nft_enriched(t), ["blockchain", "tx_hash", "sub_tx_trade_id"]),
+            "gas_fees": (network.gas_fees(t.txs, t.blocks, _native_prices(t)), ["blockchain", "tx_hash"])}
+    tables = {name: publish.Publication(df, key) for name, (df, key) in rows.items()}
+    done = publish.publish(spark, target or run_folder(spark, "sector_tables"), AS_OF.date().isoformat(), tables)
+    return publish.daily_report(done, usd)
