@@ -11,7 +11,8 @@ from ledgerlake import jobs
 # Jobs that write tables or run streams while they are built; their plans are covered elsewhere.
 WRITING_JOBS = {"transfer_ingest_validated", "transfer_incremental_upsert", "dex_trades_backfill_by_day",
                 "stream_transfer_dedup", "stream_gas_minute_buckets", "stream_priced_transfers",
-                "stream_running_balances", "stream_dex_base_trades", "label_catalog"}
+                "stream_running_balances", "stream_dex_base_trades", "label_catalog",
+                "publish_sector_tables"}
 BATCH_JOBS = sorted(n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
                     and n not in WRITING_JOBS and getattr(jobs, n).__module__ == "ledgerlake.jobs")
 
