@@ -151,10 +151,12 @@ def bot_sender_labels(txs: DataFrame) -> DataFrame:
            .join(span, ["blockchain", "from_address"]))
     bots = bot_contract_labels(txs).select(F.col("blockchain").alias("_bc"), F.col("address").alias("_ba"),
                                            F.lit(1).alias("_to_bot"))
-    to_bot = (txs.filter(F.col("to_address").isNotNull())
+    # Counted per sender and receiver first, so that a busy contract is a few rows in the join.
+    to_bot = (txs.filter(F.col("to_address").isNotNull()).groupBy("blockchain", "from_address", "to_address")
+              .agg(F.count("*").alias("_n"))
               .join(bots, (F.col("blockchain") == F.col("_bc")) & (F.col("to_address") == F.col("_ba")), "left")
               .groupBy("blockchain", "from_address")
-              .agg(F.count(F.col("_to_bot")).alias("_bot_txs")))
+              .agg(F.sum(F.coalesce(F.col("_n") * F.col("_to_bot"), F.lit(0))).alias("_bot_txs")))
     per = per.join(to_bot, ["blockchain", "from_address"], "left")
     weeks_per_hour = F.when(F.col("span_h") == 0, F.lit(True)).otherwise(F.col("weeks") / F.col("span_h") >= 25)
     bot = (((F.col("max_wk") >= 2000) & (F.col("max_hr") >= 100))

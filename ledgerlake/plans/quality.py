@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +13,18 @@ from ledgerlake.plans.dex import EVENT_KEY, consistent_pools
 
 
 def duplicate_key_check(tables: dict[str, DataFrame], keys: list[str] | None = None) -> DataFrame:
-    """Event keys occurring more than once per table, with their distinct full-row count."""
+    """Event keys occurring more than once per table, with their distinct full-row count.
+
+    Keys are counted alone; full rows are read only for the few that repeat.
+    """
     keys = keys or EVENT_KEY
     out = None
     for name, df in tables.items():
+        repeated = (df.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.count("*").alias("occurrences"))
+                    .filter(F.col("occurrences") > 1))
+        same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
         row = F.struct(*[F.col(c) for c in df.columns])
-        d = (df.groupBy(*keys).agg(F.count("*").alias("occurrences"),
-                                   F.count_distinct(row).alias("distinct_rows"))
-             .filter(F.col("occurrences") > 1)
+        d = (df.join(repeated, same).groupBy(*keys, "occurrences").agg(F.count_distinct(row).alias("distinct_rows"))
              .select(F.lit(name).alias("table_name"), *keys, "occurrences", "distinct_rows"))
         out = d if out is None else out.unionByName(d)
     return out
