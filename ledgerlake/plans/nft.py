@@ -179,11 +179,11 @@ def nft_wallet_pnl(trades: DataFrame) -> DataFrame:
 
 
 def nft_wallet_roi(trades: DataFrame) -> DataFrame:
-    """Each purchase paired with the same wallet's next sale of that item.
+    """Each purchase paired with the same wallet's sale of that item, first bought first sold.
 
-    Per (chain, collection, token id, wallet), events are the wallet's buys
-    and sells in time order; a buy's exit is the first later sell. Unsold
-    items are marked at the collection floor: the lowest USD sale on the
+    A sale ends one purchase at most, which matters for tokens of several
+    editions; sales of items that the wallet did not buy in the data end none.
+    Unsold items are marked at the collection floor: the lowest USD sale on the
     collection's last trading day in the data. ``roi`` is exit over cost
     minus one.
     """
@@ -193,11 +193,18 @@ def nft_wallet_roi(trades: DataFrame) -> DataFrame:
         F.struct(F.col("buyer").alias("wallet"), F.lit("buy").alias("side")),
         F.struct(F.col("seller").alias("wallet"), F.lit("sell").alias("side")))).alias("_e")).select(
         *item, "block_time", "tx_hash", "sub_tx_trade_id", "price_usd", "_e.*")
-    w = (Window.partitionBy(*item, "wallet").orderBy("block_time", "tx_hash", "sub_tx_trade_id")
-         .rowsBetween(1, Window.unboundedFollowing))
-    sell = F.when(F.col("side") == "sell", F.struct("block_time", "tx_hash", "price_usd"))
-    ev = ev.withColumn("_exit", F.first(sell, ignorenulls=True).over(w))
-    buys = ev.filter(F.col("side") == "buy")
+    bought = F.col("side") == "buy"
+    order = ["block_time", "tx_hash", "sub_tx_trade_id"]
+    so_far = Window.partitionBy(*item, "wallet").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ev = ev.withColumn("_held", F.sum(F.when(bought, 1).otherwise(-1)).over(so_far))
+    # A sale that brings the count to a new low below zero sells something bought before the data.
+    lowest = F.least(F.lit(0), F.min("_held").over(so_far.rowsBetween(Window.unboundedPreceding, -1)))
+    ev = ev.withColumn("_low", lowest).filter(bought | (F.col("_held") >= F.col("_low")))
+    number = F.when(bought, F.count_if(bought).over(so_far)).otherwise(F.count_if(~bought).over(so_far))
+    row = F.struct(*order, "price_usd")
+    buys = ev.withColumn("_n", number).groupBy(*item, "wallet", "_n").agg(
+        F.max(F.when(bought, row)).alias("_buy"), F.max(F.when(~bought, row)).alias("_exit")).select(
+        *item, "wallet", "_buy.*", "_exit")
     last_day = t.groupBy("blockchain", "nft_contract_address").agg(F.max("block_date").alias("_ld"))
     floor = (t.join(last_day, ["blockchain", "nft_contract_address"])
              .filter(F.col("block_date") == F.col("_ld"))
