@@ -94,3 +94,10 @@ def test_reserves_need_the_funding_of_the_pool(spark, pool, put_in, reserves):
     [r] = dex.pool_tvl_daily(*pool, rows(spark, PROTOCOL_EVENTS, *funded), registry, prices, START.date()).collect()
     assert (r.reserve0, r.reserve1) == reserves
     assert r.tvl_usd == (440 if reserves[0] else None)
+
+
+def test_wraps_are_mints_and_unwraps_are_burns(spark):
+    found = protocols.wrap_transfers(rows(spark, PROTOCOL_EVENTS, event("Deposit", 1, account=A, amount=Decimal(5)),
+                                          event("Withdrawal", 2, account=B, amount=Decimal(3)))).collect()
+    assert sorted((r.evt_index, bytes(r.from_address), bytes(r.to_address), r.amount_raw) for r in found) == [
+        (1, bytes(20), A, 5), (2, B, bytes(20), 3)]
