@@ -1,14 +1,20 @@
 """Scores documents by how much better a target language model predicts them than a background one.
 
-Both models interpolate bigrams with single words over one shared, hashed
-vocabulary. Their counts come from every document; those of the larger corpus
-are scaled to the token total of the smaller, so both are smoothed alike.
+Both models interpolate bigrams with single words. Their counts come from every
+document; those of the larger corpus are scaled to the token total of the
+smaller, so both are smoothed alike.
+
+Words and pairs are counted under 64-bit keys, so the models grow with the
+corpus and no machine holds one whole. Documents are put into blocks of numbered
+words. A block asks for each of its different grams once, in slices by key
+range; every range adds up its grams and answers each block in the order asked.
 """
 
 from __future__ import annotations
 
-import zlib
+import uuid
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -18,47 +24,96 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.storage import stored
 from ledgerlake.operators.joins import broadcast_if_small
 
-WORDS = 1 << 16  # shared vocabulary: words are hashed to so many ids
-PAIRS = 1 << 19  # hashed word pairs
 BIGRAM_WEIGHT = 0.6
-BLOCK = 1 << 18  # tokens handled at once
+BLOCK = 1 << 20  # tokens after which a block is closed; a document is never split
+RANGE = 1 << 21  # tokens of the corpus for each key range
+START = 1  # key of the place before a text's first word; keys of words are even, all others odd
 
 
-class _Ids(dict):
-    """Ids of words seen so far in this task, emptied when it grows large."""
+class _Numbers(dict):
+    """Numbers of a block's words in order of appearance, from 1; 0 is the start of a text."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        self[word] = found = zlib.crc32(word) % WORDS
+        self[word] = found = len(self) + 1
         return found
 
 
-def _grams(text: bytes | None, ids: _Ids) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Word ids and pair ids (the first word pairs with id 0), in blocks that cover the whole text."""
-    words, last = (text or b"").lower().split(), 0
-    for start in range(0, len(words), BLOCK):
-        part = words[start:start + BLOCK]
-        w = np.fromiter(map(ids.__getitem__, part), np.int64, len(part))
-        before = np.r_[last, w[:-1]]
-        last = w[-1]
-        yield w, (before * 0x9E3779B1 + w * 0x85EBCA77 & 0xFFFFFFFF) * PAIRS >> 32
+def _pack(numbers: np.ndarray) -> bytes:
+    """The lowest bytes of all numbers, then the next ones: high bytes are mostly 0 and compress to nothing."""
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T).tobytes()
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of this task's word and pair ids in target and other documents."""
-    ids, counts = _Ids(), np.zeros((2, WORDS + PAIRS), np.int64)
+def _unpack(packed: pa.Scalar, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(packed.as_buffer(), np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, len(planes) // size).T).view(kind).ravel()
+
+
+def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of documents, with their words as numbers and a key for each number."""
+
+    def block() -> pa.RecordBatch:
+        keys = np.fromiter((int.from_bytes(blake2b(w, digest_size=8).digest()) & ~1 for w in numbers), np.uint64, len(numbers))
+        ids, targets, sizes = zip(*docs)
+        n_target = sum(n for n, target in zip(sizes, targets) if target)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([uuid.uuid4().hex]), pa.array([sum(sizes)]), pa.array([n_target]), pa.array([ids], pa.list_(pa.int64())),
+             pa.array([targets]), pa.array([sizes], pa.list_(pa.int64())), pa.array([_pack(keys)]),
+             pa.array([_pack(np.concatenate(tokens))])],
+            ["block", "n", "n_target", "ids", "targets", "sizes", "keys", "tokens"])
+
+    numbers, docs, tokens, n = _Numbers(), [], [], 0
     for batch in batches:
-        for text, target in zip(batch.column(0), batch.column(1).to_pylist()):
-            for w, pair in _grams(text.as_py(), ids):
-                np.add.at(counts[int(target)], w, 1)
-                np.add.at(counts[int(target)], pair + WORDS, 1)
-    seen = np.flatnonzero(counts.any(axis=0))
-    for start in range(0, len(seen), 100_000):
-        at = seen[start:start + 100_000]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(at.astype(np.int32)), pa.array(counts[1, at]), pa.array(counts[0, at])],
-            ["gram", "target", "other"])
+        for i, text, target in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+            words = (text.as_py() or b"").lower().split()
+            tokens.append(np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words)))
+            docs.append((i, target, len(words)))
+            n += len(words)
+            if n >= BLOCK or len(docs) >= BLOCK:
+                yield block()
+                numbers, docs, tokens, n = _Numbers(), [], [], 0
+    if docs:
+        yield block()
+
+
+class _Grams:
+    """The different words and pairs of one block; their order depends on nothing but the block."""
+
+    def __init__(self, keys: pa.Scalar, tokens: pa.Scalar, sizes: pa.Scalar):
+        self.sizes = sizes.values.to_numpy()
+        self.tokens = _unpack(tokens, np.uint32).astype(np.int64)
+        before = np.r_[0, self.tokens][:-1]
+        before[(np.cumsum(self.sizes) - self.sizes)[self.sizes > 0]] = 0
+        pairs, self.pair_of_token = np.unique(before << 32 | self.tokens, return_inverse=True)
+        self.first, self.second = pairs >> 32, pairs & 0xFFFFFFFF
+        words = np.r_[np.uint64(START), _unpack(keys, np.uint64)]
+        self.n_words = len(words)  # with the start
+        follow = words[self.first] * np.uint64(0x9E3779B97F4A7C15) + words[self.second] | np.uint64(1)
+        keys = np.r_[words, follow]
+        self.order = np.argsort(keys)
+        self.keys = keys[self.order]
+
+    def counts(self, of: np.ndarray) -> np.ndarray:
+        """How often each gram occurs in the documents that ``of`` marks, in the order of the keys."""
+        kept = np.repeat(of, self.sizes)
+        words = np.bincount(self.tokens[kept], minlength=self.n_words)
+        words[0] = (self.sizes[of] > 0).sum()
+        return np.r_[words, np.bincount(self.pair_of_token[kept], minlength=len(self.first))][self.order]
+
+
+def _add_up(asked: pa.Table) -> pa.Table:
+    """The whole corpus's counts of one key range, for each block in the order of its keys."""
+    keys = [_unpack(k, np.uint64) for k in asked["keys"]]
+    grams, which = np.unique(np.concatenate(keys), return_inverse=True)
+    ends = np.cumsum([len(k) for k in keys])[:-1]
+    columns = []
+    for name in ("target", "whole"):
+        total = np.bincount(which, np.concatenate([_unpack(c, np.uint32) for c in asked[name]])).astype(np.int64)
+        columns.append(pa.array(map(_pack, np.split(total[which], ends)), pa.binary()))
+    n_words = np.zeros(len(keys), np.int64)
+    n_words[0] = (grams & np.uint64(1) == 0).sum()
+    return pa.table([asked["block"], asked["range"], pa.array(n_words), *columns],
+                    ["block", "range", "n_words", "target", "whole"])
 
 
 def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id",
@@ -73,45 +128,56 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, id_col: str
     scores are 0. Repeated rows are scored and counted each time; rows without
     an id count for the models but get no score.
     """
-    spark = docs.sparkSession
     wanted = target_ids.select(F.col(target_ids.columns[0]).cast("long").alias("wanted")).distinct()
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     marks = stored(rows.select("id").distinct().join(wanted, F.col("id") == F.col("wanted"), "left_semi"), "target_ids")
     # Broadcast while the ids are few, so that texts need no shuffle.
     marked = rows.join(broadcast_if_small(marks.withColumn("target", F.lit(True))), "id", "left").select(
-        "text", F.coalesce("target", F.lit(False)).alias("target"))
-    counts = (marked.mapInArrow(_count, "gram int, target long, other long").groupBy("gram")
-              .agg(F.sum("target").alias("target"), F.sum("other").alias("other")).toArrow())
-    model = np.zeros((2, WORDS + PAIRS))
-    model[0, counts["gram"].to_numpy()] = counts["target"].to_numpy()
-    model[1, counts["gram"].to_numpy()] = counts["target"].to_numpy() + counts["other"].to_numpy()
-    totals = model[:, :WORDS].sum(axis=1)
-    if not totals[0]:
-        model[0], totals[0] = model[1], totals[1]
-    model *= (totals.min() / np.maximum(totals, 1))[:, None]
-    shared = spark.sparkContext.broadcast(model.astype(np.float32))  # 4.7 MB whatever the corpus
-    total = float(totals.min())
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, table = _Ids(), shared.value
+        "id", "text", F.coalesce("target", F.lit(False)).alias("target"))
+    blocks = stored(marked.mapInArrow(
+        _number_words, "block string, n long, n_target long, ids array<long>, targets array<boolean>, sizes array<long>, "
+                       "keys binary, tokens binary"), "numbered_words")
+    n, n_target = (int(x or 0) for x in blocks.agg(F.sum("n"), F.sum("n_target")).first())
+    ranges = n // RANGE + 1
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = np.zeros((batch.num_rows, 3))
-            for i, text in enumerate(batch.column(1)):
-                last = 0
-                for w, pair in _grams(text.as_py(), ids):
-                    before = np.r_[last, w[:-1]]
-                    last = w[-1]
-                    single = (table[:, w] + 1) / (total + WORDS)
-                    follows = (table[:, pair + WORDS] + single) / (table[:, before] + 1)
-                    p = BIGRAM_WEIGHT * np.minimum(follows, 1) + (1 - BIGRAM_WEIGHT) * single
-                    sums[i] += [len(w), *-np.log(p).sum(axis=1)]
-            n = sums[:, 0]
-            none = n == 0
-            loss = sums[:, 1:] / np.maximum(n, 1)[:, None]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n.astype(np.int64)), pa.array(loss[:, 0], mask=none),
-                 pa.array(loss[:, 1], mask=none), pa.array(loss[:, 0] - loss[:, 1], mask=none)],
-                ["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
-
-    return rows.where("id is not null").mapInArrow(
-        score, "doc_id long, n_tokens long, target_loss double, background_loss double, score double")
+            for block, targets, sizes, keys, tokens in zip(*batch.columns):
+                grams = _Grams(keys, tokens, sizes)
+                target = grams.counts(targets.values.to_numpy(zero_copy_only=False)).astype(np.uint32)
+                whole = grams.counts(np.ones(len(grams.sizes), bool)).astype(np.uint32)
+                at = (grams.keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+                edges = np.r_[0, np.flatnonzero(np.diff(at)) + 1, len(at)]
+                for a, b in zip(edges[:-1], edges[1:]):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([block.as_py()]), pa.array([int(at[a])]),
+                         *(pa.array([_pack(x[a:b])]) for x in (grams.keys, target, whole))],
+                        ["block", "range", "keys", "target", "whole"])
+
+    asked = blocks.select("block", "targets", "sizes", "keys", "tokens").mapInArrow(
+        ask, "block string, range long, keys binary, target binary, whole binary")
+    answers = stored(asked.groupBy("range").applyInArrow(
+        _add_up, "block string, range long, n_words long, target binary, whole binary"), "gram_counts")
+    n_words = int(answers.agg(F.sum("n_words")).first()[0] or 0)
+    totals = np.array([n_target or n, n], float)
+    total = totals.min()
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        grams, answers = _Grams(*(block[c][0] for c in ("keys", "tokens", "sizes"))), answers.sort_by("range")
+        counts = np.empty((2, len(grams.keys)))
+        for i, name in enumerate(("target" if n_target else "whole", "whole")):
+            counts[i, grams.order] = np.concatenate([_unpack(c, np.int64) for c in answers[name]]) * (total / max(totals[i], 1))
+        words, pairs = counts[:, :grams.n_words], counts[:, grams.n_words:]
+        single = (words[:, grams.second] + 1) / (total + n_words)
+        follows = (pairs + single) / (words[:, grams.first] + 1)
+        nats = -np.log(BIGRAM_WEIGHT * follows + (1 - BIGRAM_WEIGHT) * single)
+        doc = np.repeat(np.arange(len(grams.sizes)), grams.sizes)
+        loss = [np.bincount(doc, x[grams.pair_of_token], len(grams.sizes)) / np.maximum(grams.sizes, 1) for x in nats]
+        none = grams.sizes == 0
+        found = pa.table([block["ids"][0].values, pa.array(grams.sizes), *(pa.array(x, mask=none) for x in (*loss, loss[0] - loss[1]))],
+                         ["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
+        return found.filter(found["doc_id"].is_valid())
+
+    return (blocks.select("block", "ids", "sizes", "keys", "tokens").groupBy("block")
+            .cogroup(answers.select("block", "range", "target", "whole").groupBy("block"))
+            .applyInArrow(score, "doc_id long, n_tokens long, target_loss double, background_loss double, score double"))

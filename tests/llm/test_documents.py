@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 
@@ -196,6 +197,26 @@ def test_scores_prefer_the_target(spark):
     assert {r.score for r in cross_entropy_difference(docs, good.limit(0)).collect()} == {0.0, None}
 
 
+def test_scores_count_every_word_and_pair_for_itself(spark):
+    """A vocabulary of 90,000 words gives the losses that plain counting gives."""
+    texts = {i: " ".join(f"w{(i * 45 + j * (1 + i % 3)) % 90_000}" for j in range(60)) for i in range(2000)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r for r in cross_entropy_difference(docs, docs.where("doc_id % 4 = 0").select("doc_id")).collect()}
+    assert found.keys() == texts.keys()
+    models = []
+    for part in ([t for i, t in texts.items() if i % 4 == 0], texts.values()):
+        split = [["", *t.split()] for t in part]
+        models.append((Counter(w for t in split for w in t), Counter(p for t in split for p in zip(t, t[1:])), 60 * len(split)))
+    total, known = models[0][2], len(models[1][0]) - 1
+    for i in range(0, 2000, 37):
+        words, losses = ["", *texts[i].split()], []
+        for single, pair, size in models:
+            p = [(single[w] * total / size + 1) / (total + known) for w in words[1:]]
+            q = [(pair[a, b] * total / size + s) / (single[a] * total / size + 1) for a, b, s in zip(words, words[1:], p)]
+            losses.append(-sum(math.log(0.6 * y + 0.4 * x) for x, y in zip(p, q)) / 60)
+        assert [found[i].target_loss, found[i].background_loss] == pytest.approx(losses, rel=1e-9)
+
+
 @pytest.mark.parametrize("run", [near_duplicates, scan_licenses, pack_documents, mix_sources, mixed_documents,
                                  lambda d: cross_entropy_difference(d, d.select("doc_id"))])
 def test_empty_tables(spark, run):
