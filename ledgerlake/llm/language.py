@@ -97,8 +97,9 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
         seen[f] = n
     idf = np.log((1 + seen[-1]) / (1 + seen[:-1])) + 0.1
     # A hash threshold keeps about three times the sample, so that no window sees a whole language.
-    sizes = rows.groupBy("lang").count()
+    # Copies of a text count once, as they do in the sample.
     hashed = F.xxhash64("text")
+    sizes = rows.select("lang", hashed.alias("h")).distinct().groupBy("lang").count()
     share = hashed.cast("double") / 2.0 ** 64 + 0.5
     few = (rows.join(F.broadcast(sizes), "lang")  # one row a language, as many as the model itself holds
            .where(share * F.col("count") <= 3 * sample + 20)

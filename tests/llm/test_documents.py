@@ -185,6 +185,13 @@ def test_language_of_unseen_texts(spark):
     assert [r.lang_pred for r in identify_language(spark.createDataFrame([(1, "dog")], "doc_id long, text string"), nothing).collect()] == ["und"]
 
 
+def test_a_text_copied_many_times_leaves_its_language_known(spark):
+    copied = spark.range(100_000).select(F.lit("zu qar mok blit vosk").alias("text"), F.lit("xx").alias("lang"))
+    others = [(f"zu qar {w} jarn ipp", "xx") for w in WORDS[:12]] + [(f"the cat and {w} went home", "en") for w in WORDS]
+    model = fit_languages(copied.union(spark.createDataFrame(others, "text string, lang string")))
+    assert set(model.langs) == {"en", "xx"}
+
+
 def test_scores_prefer_the_target(spark):
     rows = [(i, text_of(i % 9, 60) if i % 2 else " ".join(reversed(text_of(i % 9, 60).upper().split())) + " other words", 1)
             for i in range(200)] + [(900, None, 1), (901, " ", 1)]
