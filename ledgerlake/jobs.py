@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators.joins import broadcast_if_small
-from ledgerlake.plans import (balances, contracts, dex, entities, incremental, inscriptions, labels, lending, network,
+from ledgerlake.plans import (balances, contracts, decoding, dex, entities, incremental, inscriptions, labels, lending, network,
                               nft, prices, protocols, publish, quality, tokens, transfers)
 from ledgerlake.session import SESSION_DEFAULTS, checkpoint_root, run_folder
 from ledgerlake.sources.layered import LayeredTable
@@ -37,6 +37,17 @@ def _t(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
+# ---------------------------------------------------------------- raw logs
+
+def decode_event_logs(spark: SparkSession, root: str) -> DataFrame:
+    return decoding.decode_transfer_logs(_t(spark, root).logs)
+
+
+def discover_pools(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return decoding.discover_pools(t.logs, t.init_calls)
+
+
 # ---------------------------------------------------------------- tokens, prices
 
 def token_registry(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,7 @@ A layout names an event signature (its ``topic0``) and where each field sits:
 an indexed topic or a 32-byte word of ``data``. Decoding is a filter on
 ``topic0`` (pushed into the scan) followed by fixed-offset slices, so it runs
 in the JVM with no per-row code. Raw logs carry the envelope columns
-``blockchain, contract_address, tx_hash, log_index, block_time, block_number``
+``blockchain, contract_address, evt_tx_hash, evt_index, evt_block_time, evt_block_number``
 plus ``topic0``..``topic3`` and ``data``.
 """
 
@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.binary import from_hex, word_address, word_to_amount
+from ledgerlake.functions.binary import from_hex, selector, word_address, word_to_amount
+from ledgerlake.operators.dedup import distinct_events
 
 
 @dataclass(frozen=True)
@@ -23,7 +24,7 @@ class Field:
     name: str
     topic: int | None = None   # 1..3 for indexed fields
     word: int | None = None    # 1-based 32-byte word of data otherwise
-    kind: str = "uint"         # "address", "uint" (decimal(38,0)), "uint24" or "int24"
+    kind: str = "uint"         # "address", "uint" (decimal(38,0)), "uint24", "int24" or "word" (as it is)
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,8 @@ class EventLayout:
 TRANSFER = EventLayout(
     "Transfer", "ddf252ad1be2c89b69c2b068fc378daa952ba7f163c4a11628f55a4df523b3ef",
     (Field("from_address", topic=1, kind="address"), Field("to_address", topic=2, kind="address"),
-     Field("value", word=1)))
+     Field("value", word=1), Field("value_word", word=1, kind="word"), Field("item_word", topic=3, kind="word")))
+INITIALIZE = "485cc955"  # selector of the call that sets the tokens of a pair
 PAIR_CREATED = EventLayout(
     "PairCreated", "0d3648bd0f6ba80134a33ba9275ac585d9d315f0ad8355cddefde31afa28d0e9",
     (Field("token0", topic=1, kind="address"), Field("token1", topic=2, kind="address"),
@@ -48,7 +50,7 @@ POOL_CREATED = EventLayout(
      Field("fee", topic=3, kind="uint24"), Field("tick_spacing", word=1, kind="int24"),
      Field("pool", word=2, kind="address")))
 
-ENVELOPE = ["blockchain", "contract_address", "tx_hash", "log_index", "block_time", "block_number"]
+ENVELOPE = ["contract_address", "blockchain", "evt_tx_hash", "evt_index", "evt_block_time", "evt_block_number"]
 
 
 def _raw(logs: DataFrame, f: Field) -> Column:
@@ -60,6 +62,8 @@ def _raw(logs: DataFrame, f: Field) -> Column:
 def _typed(w: Column, kind: str) -> Column:
     if kind == "address":
         return word_address(w)
+    if kind == "word":
+        return w
     if kind == "uint":
         return word_to_amount(w)
     small = F.conv(F.hex(F.substring(w, 30, 3)), 16, 10).cast("int")
@@ -84,28 +88,41 @@ def decode_logs(logs: DataFrame, layout: EventLayout) -> DataFrame:
 
 
 def decode_transfer_logs(logs: DataFrame) -> DataFrame:
-    """Fungible-token Transfer events from raw logs, in the decoded-event schema."""
-    d = decode_logs(logs, TRANSFER)
-    return d.select("contract_address", "blockchain", F.col("tx_hash").alias("evt_tx_hash"),
-                    F.col("log_index").alias("evt_index"), F.col("block_time").alias("evt_block_time"),
-                    F.col("block_number").alias("evt_block_number"), "from_address", "to_address", "value")
+    """Every Transfer event in raw logs once, in the decoded-event schema plus two exact 32-byte words.
+
+    ``value`` is NULL for amounts past 38 digits; ``value_word`` holds them all.
+    Transfers of single items carry ``item_word`` and no amount. Tokens that
+    index no field have sender, receiver and amount in the data instead.
+    """
+    plain = F.col("topic1").isNull()
+    data = F.col("data")
+    placed = distinct_events(logs).withColumns({
+        "topic1": F.when(plain, F.substring(data, 1, 32)).otherwise(F.col("topic1")),
+        "topic2": F.when(plain, F.substring(data, 33, 32)).otherwise(F.col("topic2")),
+        "data": F.when(plain, F.substring(data, 65, 32)).when(F.col("topic3").isNull(), data)})
+    return decode_logs(placed, TRANSFER)
 
 
 # Creation events and the pool version each one creates.
 POOL_LAYOUTS = ((PAIR_CREATED, "v2"), (POOL_CREATED, "v3"))
 
 
-def discover_pools(logs: DataFrame, layouts=POOL_LAYOUTS) -> DataFrame:
-    """Pools found in creation logs of the configured layouts; pools initialised twice are dropped."""
-    found = None
+def discover_pools(logs: DataFrame, init_calls: DataFrame, layouts=POOL_LAYOUTS) -> DataFrame:
+    """Pools found in creation logs of the configured layouts.
+
+    Pools created twice, or whose tokens were set again by a later successful
+    call, are dropped: their logs no longer tell which tokens they trade.
+    """
+    logs, found = distinct_events(logs), None
     for layout, version in layouts:
         d = decode_logs(logs, layout)
         fee = F.col("fee") if "fee" in [f.name for f in layout.fields] else F.lit(None).cast("int")
         d = d.select("blockchain", "pool", F.lit(version).alias("version"), "token0", "token1", fee.alias("fee"),
-                     F.col("contract_address").alias("factory"), F.col("tx_hash").alias("evt_tx_hash"),
-                     F.col("log_index").alias("evt_index"), F.col("block_time").alias("evt_block_time"),
-                     F.col("block_number").alias("evt_block_number"))
+                     F.col("contract_address").alias("factory"), "evt_tx_hash", "evt_index", "evt_block_time", "evt_block_number")
         found = d if found is None else found.unionByName(d)
     repeated = (found.groupBy("blockchain", "pool").agg(F.count("*").alias("_n"))
                 .filter(F.col("_n") > 1).select("blockchain", "pool"))
-    return found.join(repeated, ["blockchain", "pool"], "left_anti")
+    set_again = (init_calls.filter(F.col("success") & (selector(F.col("input")) == from_hex(INITIALIZE))).distinct()
+                 .groupBy("blockchain", F.col("to_address").alias("pool")).agg(F.count("*").alias("_n"))
+                 .filter(F.col("_n") > 1).select("blockchain", "pool"))
+    return found.join(repeated.union(set_again), ["blockchain", "pool"], "left_anti")

@@ -110,6 +110,13 @@ PROTOCOL_EVENTS = _schema(
     ("support", INT), ("votes", AMOUNT), ("start_block", LONG), ("end_block", LONG), ("description", STR),
     ("rollup", STR), ("blob_gas_used", LONG), ("blob_gas_price", AMOUNT), ("ingested_at", TS))
 
+LOGS = _schema(
+    *_ENVELOPE, ("topic0", BIN), ("topic1", BIN), ("topic2", BIN), ("topic3", BIN), ("data", BIN), ("ingested_at", TS))
+
+INIT_CALLS = _schema(
+    ("tx_hash", BIN), ("blockchain", STR), ("block_time", TS), ("block_number", LONG), ("trace_address", STR),
+    ("from_address", BIN), ("to_address", BIN), ("input", BIN), ("success", BOOL))
+
 SCHEMAS: dict[str, T.StructType] = {
     "blocks": BLOCKS,
     "txs": TXS,
@@ -125,6 +132,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "lending_events": LENDING_EVENTS,
     "entity_addresses": ENTITY_ADDRESSES,
     "protocol_events": PROTOCOL_EVENTS,
+    "logs": LOGS,
+    "init_calls": INIT_CALLS,
 }
 
 # Event key of every decoded event table.
