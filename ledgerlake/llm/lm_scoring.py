@@ -26,7 +26,7 @@ from ledgerlake.operators.joins import broadcast_if_small
 
 BIGRAM_WEIGHT = 0.6
 BLOCK = 1 << 20  # tokens after which a block is closed; a document is never split
-RANGE = 1 << 21  # tokens of the corpus for each key range
+RANGE = 1 << 19  # tokens of the corpus for each key range
 START = 1  # key of the place before a text's first word; keys of words are even, all others odd
 
 

@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from ledgerlake.llm import lm_scoring
 from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.language import fit_languages, identify_language
 from ledgerlake.llm.license_scan import scan_licenses
@@ -204,8 +205,9 @@ def test_scores_prefer_the_target(spark):
     assert {r.score for r in cross_entropy_difference(docs, good.limit(0)).collect()} == {0.0, None}
 
 
-def test_scores_count_every_word_and_pair_for_itself(spark):
+def test_scores_count_every_word_and_pair_for_itself(spark, monkeypatch):
     """A vocabulary of 90,000 words gives the losses that plain counting gives."""
+    monkeypatch.setattr(lm_scoring, "RANGE", 10_000)  # so that even these few texts span several key ranges
     texts = {i: " ".join(f"w{(i * 45 + j * (1 + i % 3)) % 90_000}" for j in range(60)) for i in range(2000)}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
     found = {r.doc_id: r for r in cross_entropy_difference(docs, docs.where("doc_id % 4 = 0").select("doc_id")).collect()}
