@@ -10,6 +10,7 @@ from ledgerlake.llm.license_scan import scan_licenses
 from ledgerlake.llm.lm_scoring import cross_entropy_difference
 from ledgerlake.llm.mixing import mix_sources
 from ledgerlake.llm.packing import pack_documents
+from ledgerlake.llm.repeats import remove_repeats
 from ledgerlake.llm.simhash import near_duplicates
 from ledgerlake.llm.top_products import top_products
 from ledgerlake.llm.url_filter import filter_urls
@@ -68,3 +69,11 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words the training mix takes from every document."""
     return mix_sources(_table(spark, root, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur more than once."""
+    found = remove_repeats(_table(spark, root, "documents"))
+    cut = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["begin"])
+    return found.select("doc_id", "n_bytes", cut.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
