@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.divergence import source_divergence as divergence
 from ledgerlake.llm.language import fit_languages, identify_language
 from ledgerlake.llm.license_scan import scan_licenses
 from ledgerlake.llm.lm_scoring import cross_entropy_difference
@@ -14,6 +15,7 @@ from ledgerlake.llm.repeats import remove_repeats
 from ledgerlake.llm.simhash import near_duplicates
 from ledgerlake.llm.top_products import top_products
 from ledgerlake.llm.url_filter import filter_urls
+from ledgerlake.llm.vector_codes import compress_vectors
 from ledgerlake.llm.vector_dedup import near_duplicate_vectors
 
 
@@ -77,3 +79,13 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     cut = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["begin"])
     return found.select("doc_id", "n_bytes", cut.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the word use of every source lies from the others of its language, and its own terms."""
+    return divergence(_table(spark, root, "documents"))
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Four-byte codes of all vectors, with their errors."""
+    return compress_vectors(_table(spark, root, "embeddings")).withColumn("code", F.lower(F.hex("code")))
