@@ -48,6 +48,10 @@ def discover_pools(spark: SparkSession, root: str) -> DataFrame:
     return decoding.discover_pools(t.logs, t.init_calls)
 
 
+def event_layouts(spark: SparkSession, root: str) -> DataFrame:
+    return decoding.event_layouts(_t(spark, root).logs)
+
+
 # ---------------------------------------------------------------- tokens, prices
 
 def token_registry(spark: SparkSession, root: str) -> DataFrame:
@@ -176,6 +180,11 @@ def swap_fee_rates(spark: SparkSession, root: str) -> DataFrame:
     return dex.swap_fee_rates(t.pair_swaps, t.pool_swaps, t.pools, t.protocol_events)
 
 
+def protocol_fees_daily(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return dex.protocol_fees_daily(_trades(t), t.pools, t.protocol_events, _nft_enriched(t), _flashloans(t))
+
+
 # ---------------------------------------------------------------- other protocols
 
 def interest_rate_hourly(spark: SparkSession, root: str) -> DataFrame:
@@ -190,6 +199,10 @@ def bridge_flows(spark: SparkSession, root: str) -> DataFrame:
     return protocols.bridge_flows(_t(spark, root).protocol_events)
 
 
+def governance_vote_shares(spark: SparkSession, root: str) -> DataFrame:
+    return protocols.governance_vote_shares(_t(spark, root).protocol_events)
+
+
 def governance_proposals(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return protocols.governance_proposals(t.protocol_events, t.blocks)
@@ -256,6 +269,15 @@ def self_destructs(spark: SparkSession, root: str) -> DataFrame:
     return contracts.self_destructs(_t(spark, root).traces)
 
 
+def contract_code_classes(spark: SparkSession, root: str) -> DataFrame:
+    return contracts.contract_code_classes(_t(spark, root).traces)
+
+
+def smart_wallet_transactions(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return contracts.smart_wallet_transactions(t.traces, t.txs)
+
+
 def minimal_proxy_clones(spark: SparkSession, root: str) -> DataFrame:
     return contracts.minimal_proxy_clones(_t(spark, root).traces)
 
@@ -371,7 +393,7 @@ def balance_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def token_holders_daily(spark: SparkSession, root: str) -> DataFrame:
-    return balances.token_holders_daily(_daily_balances(_t(spark, root)))
+    return balances.token_holders_daily(_running(_t(spark, root)), END_DAY)
 
 
 # ---------------------------------------------------------------- lending
@@ -410,6 +432,11 @@ def lending_positions_asof(spark: SparkSession, root: str) -> DataFrame:
     return lending.lending_positions_asof(_borrow(t), _supply(t))
 
 
+def lending_balances_with_interest(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return lending.lending_balances_with_interest(_borrow(t), _supply(t), t.protocol_events, END_DAY)
+
+
 # ---------------------------------------------------------------- nft
 
 def _nft_enriched(t: Tables) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.amounts import exact_abs, limbs_to_amount, scaled, signed_limbs
 from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.operators.running import distributed_next, running_sum
+from ledgerlake.operators.spans import daily_totals
 
 HOLDING = ["blockchain", "wallet_address", "token_standard", "contract_address"]
 # Blocks per bucket of the two-level running sum over a holding's change points.
@@ -131,7 +132,12 @@ def balance_history(legs: DataFrame) -> DataFrame:
                          F.col("balance_raw").isNull().alias("overflow"))
 
 
-def token_holders_daily(balances: DataFrame) -> DataFrame:
-    """Daily count of wallets with a positive balance, per token."""
-    return (balances.groupBy("blockchain", "token_standard", "contract_address", "day")
-            .agg(F.count_distinct("wallet_address").alias("holders")))
+def token_holders_daily(running: DataFrame, end_day: dt.date) -> DataFrame:
+    """Daily count of wallets with a positive balance, per token, from each wallet's running balances.
+
+    A holding counts from the day its balance is positive until it changes
+    again, so only changes are summed, not the days of every wallet.
+    """
+    changed = running.withColumn("_next", F.lead("day").over(Window.partitionBy(*HOLDING).orderBy("day")))
+    return daily_totals(changed.filter("balance_raw > 0 and wallet_address is not null"), ["blockchain", "token_standard", "contract_address"], "day", "_next",
+                        {"holders": F.lit(1).cast("long")}, end_day)

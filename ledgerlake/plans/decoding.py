@@ -126,3 +126,37 @@ def discover_pools(logs: DataFrame, init_calls: DataFrame, layouts=POOL_LAYOUTS)
                  .groupBy("blockchain", F.col("to_address").alias("pool")).agg(F.count("*").alias("_n"))
                  .filter(F.col("_n") > 1).select("blockchain", "pool"))
     return found.join(repeated.union(set_again), ["blockchain", "pool"], "left_anti")
+
+
+# Types that a 32-byte word can have, from the narrowest to the widest.
+WORD_TYPES = ("bool", "int", "string", "address", "bytes32")
+_LARGEST_INT = 999_999_999_999_999_999
+
+
+def word_type(word: Column) -> Column:
+    """Number in ``WORD_TYPES`` of the narrowest type that a 32-byte word fits."""
+    h = F.hex(word)
+    small = F.conv(F.substring(h, 49, 16), 16, 10).cast("decimal(20,0)") <= _LARGEST_INT
+    return (F.when(h.rlike("^0{63}[01]$"), 0).when(h.startswith("0" * 48) & small, 1)
+            .when(h.rlike("^(?:[2-6][0-9A-F]|7[0-9A-E])*(?:00)*$"), 2).when(h.startswith("0" * 24), 3).otherwise(4))
+
+
+def event_layouts(logs: DataFrame) -> DataFrame:
+    """The likely field types of every kind of event, guessed from the words of its logs.
+
+    A kind is an event signature with a number of indexed fields and a length of
+    data. Each word of a log takes the narrowest type that fits it, and a field
+    the most frequent type among its kind's logs; ties go to the narrower one.
+    """
+    indexed = F.filter(F.array("topic1", "topic2", "topic3"), lambda t: t.isNotNull())
+    whole = F.filter(F.sequence(F.lit(0), F.floor(F.length("data") / 32)), lambda i: (i + 1) * 32 <= F.length("data"))
+    words = F.concat(indexed, F.transform(whole, lambda i: F.col("data").substr((i * 32 + 1).cast("int"), F.lit(32))))
+    kind = ["topic0", "topics", "data_length"]
+    each = distinct_events(logs.filter("topic0 is not null")).select(
+        "topic0", F.size(indexed).alias("topics"), F.length("data").alias("data_length"), F.posexplode(words).alias("at", "word"))
+    typed = each.groupBy(*kind, "at", word_type(F.col("word")).alias("type")).count()
+    names = F.array(*map(F.lit, WORD_TYPES))
+    return typed.groupBy(*kind, "at").agg(
+        F.max(F.struct("count", (-F.col("type")).alias("type"))).alias("top"), F.sum("count").alias("logs")).select(
+        *kind, (F.col("at") + 1).alias("position"), F.get(names, -F.col("top.type")).alias("data_type"),
+        (F.col("top.count") / F.col("logs")).alias("share"), "logs")

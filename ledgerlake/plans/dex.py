@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.amounts import exact_abs, exact_diff, exact_sum, negate, scaled
 from ledgerlake.functions.binary import is_zero_address
+from ledgerlake.operators.asof import asof_join
 from ledgerlake.operators.dedup import distinct_events
 from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.plans.prices import price_at_minute
@@ -508,26 +509,58 @@ def dex_pool_daily_metrics(trades: DataFrame) -> DataFrame:
     return daily.withColumn("volume_share", F.when(total != 0, F.col("volume_usd") / total))
 
 
+# Swap fee in hundredths of a basis point where a pool reports none.
+DEFAULT_FEE = 3000
+# Blocks of a pool that are sorted together when swaps look for their fee.
+FEE_BUCKET = 10_000
+
+
+def _with_fee(swaps: DataFrame, settings: DataFrame) -> DataFrame:
+    """Adds ``fee_rate``, the fee last set strictly before each swap, to rows with a pool, block and event index."""
+    return asof_join(swaps, settings.where("fee_rate is not null"), ["blockchain", "pool"], ["block_number", "evt_index"],
+                     ["fee_rate"], F.floor(F.col("block_number") / FEE_BUCKET))
+
+
+def _fee_settings(events: DataFrame, pool: str) -> DataFrame:
+    return events.select("blockchain", F.col(pool).alias("pool"), F.col("evt_block_number").alias("block_number"), "evt_index",
+                         F.col("fee").alias("fee_rate"))
+
+
 def swap_fee_rates(pair_swaps: DataFrame, pool_swaps: DataFrame, pools: DataFrame, events: DataFrame) -> DataFrame:
     """Each swap with the last fee setting of its pool made strictly before it.
 
-    Pools set a fee when created and may change it later. Settings become
-    intervals in (block, event index) order, so each swap meets one of them.
+    Pools set a fee when created and may change it later; of two settings in
+    one event the higher counts.
+    """
+    cols = ["blockchain", F.col("evt_tx_hash").alias("tx_hash"), "evt_index", F.col("contract_address").alias("pool"),
+            F.col("evt_block_time").alias("block_time"), F.col("evt_block_number").alias("block_number")]
+    swaps = pair_swaps.select(*cols).union(pool_swaps.select(*cols)).distinct()
+    changes = events.filter(F.col("event_name") == "FeeChanged")
+    return _with_fee(swaps, _fee_settings(pools, "pool").union(_fee_settings(changes, "contract_address")))
+
+
+def protocol_fees_daily(trades: DataFrame, pools: DataFrame, events: DataFrame, nft_trades: DataFrame, flashloans: DataFrame) -> DataFrame:
+    """What users paid each protocol per day: swap fees at the rate then in force, marketplace fees and flash-loan fees.
+
+    A swap pays the fee that its pool last changed to before it, else the one
+    the pool was created with, else ``DEFAULT_FEE``. ``unpriced`` counts the
+    payments whose fee has no USD value.
     """
-    swaps = distinct_events(
-        pair_swaps.select(*EVENT_KEY, "contract_address", "evt_block_time", "evt_block_number")
-        .unionByName(pool_swaps.select(*EVENT_KEY, "contract_address", "evt_block_time", "evt_block_number")))
-    setting = lambda pool: ["blockchain", F.col(pool).alias("_sp"), F.struct("evt_block_number", "evt_index").alias("_from"),
-                            F.col("fee").alias("fee_rate")]
-    settings = (pools.select(*setting("pool"))
-                .union(events.filter(F.col("event_name") == "FeeChanged").select(*setting("contract_address")))
-                .filter("fee_rate is not null").groupBy(F.col("blockchain").alias("_sc"), "_sp", "_from").agg(F.max("fee_rate").alias("fee_rate")))
-    settings = settings.withColumn("_to", F.lead("_from").over(Window.partitionBy("_sc", "_sp").orderBy("_from")))
-    at = F.struct("evt_block_number", "evt_index")
-    return swaps.join(broadcast_if_small(settings), (F.col("blockchain") == F.col("_sc")) & (F.col("contract_address") == F.col("_sp"))
-                      & (F.col("_from") < at) & (F.col("_to").isNull() | (F.col("_to") >= at)), "left").select(
-        "blockchain", F.col("evt_tx_hash").alias("tx_hash"), "evt_index", F.col("contract_address").alias("pool"),
-        F.col("evt_block_time").alias("block_time"), F.col("evt_block_number").alias("block_number"), "fee_rate")
+    created = pools.groupBy(F.col("blockchain").alias("_pc"), F.col("pool").alias("_pp")).agg(F.max("fee").alias("_created"))
+    swaps = trades.select("blockchain", "project", F.col("project_contract_address").alias("pool"), "block_number", "evt_index",
+                          "block_time", "amount_usd")
+    swaps = _with_fee(swaps, _fee_settings(events.filter(F.col("event_name") == "FeeChanged"), "contract_address")).join(
+        broadcast_if_small(created), (F.col("blockchain") == F.col("_pc")) & (F.col("pool") == F.col("_pp")), "left")
+    rate = F.coalesce("fee_rate", "_created", F.lit(DEFAULT_FEE))
+    paid = lambda df, kind, volume, fee: df.select(
+        "blockchain", "project", F.lit(kind).alias("fee_type"), F.to_date("block_time").alias("day"), volume.alias("volume"), fee.alias("fee"))
+    usd = F.col("amount_usd")
+    each = (paid(swaps, "swap", usd, usd * rate / 1e6)
+            .union(paid(nft_trades, "marketplace", F.col("price_usd"), F.col("platform_fee_amount_usd")))
+            .union(paid(flashloans, "flashloan", usd, F.col("fee") * (usd / F.col("amount")))))
+    return each.groupBy("blockchain", "project", "fee_type", "day").agg(
+        F.count("*").alias("payments"), F.count_if(F.col("fee").isNull()).alias("unpriced"),
+        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(f"{name}_usd") for c, name in (("volume", "volume"), ("fee", "fees"))])
 
 
 # ------------------------------------------------------------------ pool TVL

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.amounts import negate, scaled
+from ledgerlake.operators.asof import asof_join
 from ledgerlake.operators.dedup import distinct_events
 from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.operators.running import running_sum
 from ledgerlake.plans.prices import price_at_minute
+from ledgerlake.plans.protocols import RATE_UNIT, events_named
 
 EVENT_KEY = ["blockchain", "evt_tx_hash", "evt_index"]
 # Decimals assumed for a reserve token missing from the registry.
@@ -140,3 +144,76 @@ def lending_positions_asof(borrow: DataFrame, supply: DataFrame) -> DataFrame:
                     F.floor(F.col("block_number") / BLOCK_BUCKET))
     return u.select("blockchain", "project", "token_address", "account", "side", "tx_hash", "evt_index",
                     "transaction_type", "block_time", "amount", "position")
+
+
+YEAR = 31_536_000  # seconds that a yearly rate refers to
+MARKET = ["blockchain", "project_contract_address", "token_address", "side"]
+# Seconds of a market that are sorted together when amounts look for their interest index.
+TIME_BUCKET = 86_400
+
+
+def interest_indexes(events: DataFrame) -> DataFrame:
+    """What one unit, lent or borrowed before a market's first rate, has grown to at each change of the rate.
+
+    Interest accrues without compounding between two changes; each change adds
+    it to the index. The product of all growth so far is summed as logarithms,
+    which also work in parts. The last rate set in a block holds.
+    """
+    block = ["blockchain", F.col("contract_address").alias("project_contract_address"), F.col("reserve").alias("token_address"),
+             "evt_block_number"]
+    rate = lambda c: (F.coalesce(F.col(c).cast("double"), F.lit(0.0)) / RATE_UNIT).alias("rate")
+    last = events_named(events, "ReserveUpdated").groupBy(*block).agg(
+        F.max_by(F.struct(F.col("evt_block_time").alias("block_time"), "liquidity_rate", "variable_borrow_rate"), "evt_index").alias("u"))
+    sides = [last.select(*MARKET[:3], F.lit(side).alias("side"), "u.block_time", rate(f"u.{column}"))
+             for side, column in (("supply", "liquidity_rate"), ("borrow", "variable_borrow_rate"))]
+    updates = sides[0].union(sides[1])
+    before = asof_join(updates.withColumnRenamed("rate", "new_rate"), updates.withColumn("since", F.col("block_time")), MARKET,
+                       ["block_time"], ["since", "rate"], _time_bucket())
+    grown = before.withColumn("growth", F.coalesce(F.log1p(_interest()), F.lit(0.0)))
+    grown = running_sum(grown, MARKET, ["block_time"], "growth", "total", _time_bucket())
+    return grown.select(*MARKET, "block_time", F.col("block_time").alias("since"), F.exp("total").alias("index"), F.col("new_rate").alias("rate"))
+
+
+def _time_bucket() -> Column:
+    return F.floor(F.unix_seconds("block_time") / TIME_BUCKET)
+
+
+def _interest() -> Column:
+    """Interest of one unit from ``since`` to ``block_time`` at ``rate``."""
+    return F.col("rate") * ((F.unix_micros("block_time") - F.unix_micros("since")) / 1e6) / YEAR
+
+
+def _index_at(rows: DataFrame, indexes: DataFrame) -> DataFrame:
+    """Adds ``grown``, the interest index at each row's ``block_time``; 1 before a market's first rate."""
+    found = asof_join(rows, indexes, MARKET, ["block_time"], ["since", "index", "rate"], _time_bucket(), strict=False)
+    return found.withColumn("grown", F.coalesce(F.col("index") * (1 + _interest()), F.lit(1.0))).drop("since", "index", "rate")
+
+
+def lending_balances_with_interest(borrow: DataFrame, supply: DataFrame, events: DataFrame, end_day: dt.date) -> DataFrame:
+    """What each account holds and owes at the end of every day, interest included.
+
+    An amount is divided by the interest index of its moment. The sum of these
+    shares, times the index at the end of a day, is the balance then, so an
+    account needs no entry when interest accrues. ``principal`` is the plain sum
+    of amounts. Days run from an account's first event through ``end_day``.
+    """
+    cols = ["blockchain", "project_contract_address", "token_address"]
+    moves = lambda ledger, side, account: ledger.select(*cols, F.lit(side).alias("side"), F.col(account).alias("account"), "block_time",
+                                                       F.coalesce("amount", F.lit(0.0)).alias("amount"))
+    indexes = interest_indexes(events)
+    shares = _index_at(moves(supply, "supply", "depositor").union(moves(borrow, "borrow", "borrower")), indexes)
+    holding = [*MARKET, "account"]
+    daily = shares.groupBy(*holding, F.to_date("block_time").alias("day")).agg(
+        F.sum("amount").alias("amount"), F.sum(F.col("amount") / F.col("grown")).alias("share")).filter(F.col("day") <= F.lit(end_day))
+    by_day = Window.partitionBy(*holding).orderBy("day")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.lit(end_day))
+    days = daily.select(*holding, F.sum("amount").over(so_far).alias("principal"), F.sum("share").over(so_far).alias("share"),
+                        F.sequence("day", until, F.expr("INTERVAL 1 DAY")).alias("days")).withColumn("day", F.explode("days"))
+    # The index at midnight is found once for each market and day.
+    ends = _index_at(days.select(*MARKET, "day").distinct().withColumn("block_time", F.date_add("day", 1).cast("timestamp")), indexes)
+    ends = ends.select(*[F.col(c).alias(f"_{c}") for c in (*MARKET, "day")], "grown")
+    same = F.lit(True)
+    for c in (*MARKET, "day"):
+        same &= F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return days.join(ends, same).select(*holding, "day", "principal", (F.col("share") * F.col("grown")).alias("balance"))

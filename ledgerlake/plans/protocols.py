@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.binary import zero_address
 from ledgerlake.operators.dedup import distinct_events
+from ledgerlake.operators.joins import broadcast_if_small
 
 RATE_UNIT = 1e27
 WEI = 1e18
@@ -106,6 +107,25 @@ def governance_proposals(events: DataFrame, blocks: DataFrame) -> DataFrame:
                     status.alias("status")))
 
 
+def governance_vote_shares(events: DataFrame) -> DataFrame:
+    """Every vote cast with its weight and its share, in percent, of all votes on the proposal.
+
+    Repeated votes of one voter all count. Shares are null where a proposal has
+    no votes of any weight.
+    """
+    votes = events_named(events, "VoteCast").withColumn("weight", F.col("votes").cast("double"))
+    proposal = ["blockchain", "contract_address", "proposal_id"]
+    totals = votes.groupBy(*[F.col(c).alias(f"_{c}") for c in proposal]).agg(F.sum("weight").alias("total"))
+    same = F.lit(True)
+    for c in proposal:
+        same &= F.col(c).eqNullSafe(F.col(f"_{c}"))
+    side = F.get(F.array(F.lit("against"), F.lit("for"), F.lit("abstain")), F.col("support"))
+    return votes.join(broadcast_if_small(totals), same).select(
+        "blockchain", F.col("evt_tx_hash").alias("tx_hash"), "evt_index", F.col("evt_block_time").alias("block_time"),
+        F.col("contract_address").alias("dao_address"), "proposal_id", F.col("account").alias("voter_address"), side.alias("support"),
+        (F.col("weight") / WEI).alias("votes"), F.when(F.col("total") != 0, 100 * F.col("weight") / F.col("total")).alias("votes_share"))
+
+
 def calldata_gas(data: Column) -> Column:
     """Gas for call data: 4 per zero byte, 16 per other byte."""
     zeros = F.regexp_count(F.regexp_replace(F.hex(data), "(..)", "$1 "), F.lit("00 "))

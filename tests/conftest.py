@@ -14,7 +14,7 @@ import pytest
 from ledgerlake.session import build_session
 
 TABLES = ["blocks", "txs", "traces", "token_transfers", "pair_swaps", "pool_swaps", "pools", "erc20_tokens",
-          "minute_prices", "nft_trades", "nft_transfer_events", "lending_events"]
+          "minute_prices", "nft_trades", "nft_transfer_events", "lending_events", "logs", "protocol_events"]
 
 
 def data_dir(name: str) -> str:
