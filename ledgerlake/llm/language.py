@@ -118,7 +118,9 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
 def _judge(texts: list[str | None], m: LanguageModel) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Language, cosine and whether it is rejected, for each text."""
     langs, scores, rejected = ["und"] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool)
-    for start in range(0, len(texts) if m.langs else 0, 256):
+    if not m.langs:
+        return langs, scores, np.array([gram_counts(t) is None for t in texts], bool)
+    for start in range(0, len(texts), 256):
         counts = [gram_counts(t) for t in texts[start:start + 256]]
         at = [i for i, c in enumerate(counts) if c is not None]
         if not at:
@@ -135,8 +137,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
     """(doc_id, lang_pred, score, rejected) for every document, from its text alone.
 
     ``score`` is the cosine with the nearest centroid. Texts that are null or
-    have no letter get ``und``, score 0 and are rejected, as is every text if
-    the model knows no language. Ties go to the language that sorts first.
+    have no letter get ``und``, score 0 and are rejected. If the model knows no
+    language, all others get ``und`` and score 0 too, but are not rejected. Ties go to the language that sorts first.
     Repeated rows give repeated results; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -152,7 +154,11 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
 
 
 def drop_unknown_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text is not rejected; texts are judged in place, so none is shuffled."""
+    """The rows of ``docs`` whose text is not rejected; texts are judged in place, so none is shuffled.
+
+    Null texts and those without a letter go. Without any known language all
+    others stay. Repeated rows are judged alike; other columns are kept as they are.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("boolean")

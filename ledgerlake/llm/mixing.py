@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.storage import stored
+from ledgerlake.llm.storage import numbered, stored
 from ledgerlake.llm.words import word_count
+from ledgerlake.operators.joins import broadcast_if_small
 
 MAX_COPIES = 3
 WEIGHTS = (1, 2, 3)  # of the sources in order, repeating
@@ -51,7 +52,22 @@ def tilt(size: Column, target: Column) -> Column:
 
 
 def _hashed(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_h", F.xxhash64("_id", "_size")).withColumn("_bucket", F.pmod("_h", F.lit(BUCKETS)))
+    return rows.withColumn("_h", F.xxhash64("_id", "_size", "_number")).withColumn("_bucket", F.pmod("_h", F.lit(BUCKETS)))
+
+
+def _alike(sizes: DataFrame) -> DataFrame:
+    """Ids and sizes that several documents share, a missing id included."""
+    return stored(sizes.groupBy(F.col("_id").alias("_same_id"), F.col("_size").alias("_same_size")).count().where("count > 1").drop("count"),
+                  "documents_alike")
+
+
+def _told_apart(rows: DataFrame, alike: DataFrame) -> DataFrame:
+    """Keeps the number of rows that share id and size with others, so that each of them is chosen by itself.
+
+    All others are chosen by id and size alone, whatever their place in the files.
+    """
+    return (rows.join(broadcast_if_small(alike), F.col("_id").eqNullSafe(F.col("_same_id")) & (F.col("_size") == F.col("_same_size")), "left")
+            .withColumn("_number", F.when(F.col("_same_size").isNotNull(), F.col("_number"))).drop("_same_id", "_same_size"))
 
 
 def _with_source(rows: DataFrame, by_source: DataFrame) -> DataFrame:
@@ -67,7 +83,7 @@ def _extra(max_copies: int) -> Column:
 
 
 def fit_mix(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
-    """One row a source from rows (_id, _source, _size): its size, target and rate, and which documents get a copy more.
+    """One row a source from rows (_id, _source, _size, _number): its size, target and rate, and which documents get a copy more.
 
     Those are all documents in the first hash ranges (``end``), those up to a
     hash in the next (``cut``), and up to three picked to fill what is left of
@@ -118,9 +134,11 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ``size`` counts the document's words, ``target`` is the number of words
     wanted from its source and ``taken`` is copies times size. Null texts have
     size 0. Null is a source like any other. Repeated rows count, and are taken,
-    each. The choice depends on ids and sizes alone, so reruns agree.
+    each. The choice depends on ids and sizes alone, so reruns agree; rows that
+    share both are told apart by their place in the input.
     """
-    sizes = stored(document_sizes(docs, id_col, text_col, source_col), "document_sizes")
+    sizes = stored(document_sizes(docs, id_col, text_col, source_col).withColumn("_number", F.monotonically_increasing_id()), "document_sizes")
+    sizes = stored(_told_apart(sizes, _alike(sizes)), "document_sizes")
     return _copies(sizes, fit_mix(sizes, weights, max_copies), max_copies).select(
         F.col("_id").alias("doc_id"), F.col("_source").alias("source"), F.col("_size").alias("size"), "source_size",
         "target", "copies", (F.col("copies") * F.col("_size")).alias("taken"))
@@ -138,10 +156,16 @@ def _copies(rows: DataFrame, plan: DataFrame, max_copies: int) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                     weights: tuple[int, ...] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
-    """``docs`` with every row repeated as often as the mix takes it. Texts are read twice but never shuffled."""
-    plan = fit_mix(stored(document_sizes(docs, id_col, text_col, source_col), "document_sizes"), weights, max_copies)
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("_row"),
-                       F.col(id_col).cast("long").alias("_id"), F.col(source_col).cast("string").alias("_source"),
-                       word_count(F.col(text_col)).alias("_size"))
-    return _copies(rows, plan, max_copies).withColumn(
-        "_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select("_row.*")
+    """``docs`` with every row repeated as often as the mix takes it. Texts are stored once and never shuffled.
+
+    Documents are chosen as in :func:`mix_sources`. Those without words belong
+    to no share and are left out; other columns are kept as they are.
+    """
+    numbers = numbered(docs, "numbered_documents")
+    rows = numbers.select("row", F.col("number").alias("_number"), F.col("row")[id_col].cast("long").alias("_id"),
+                          F.col("row")[source_col].cast("string").alias("_source"), word_count(F.col("row")[text_col]).alias("_size"))
+    sizes = stored(rows.drop("row"), "document_sizes")
+    alike = _alike(sizes)
+    plan = fit_mix(stored(_told_apart(sizes, alike), "document_sizes"), weights, max_copies)
+    return _copies(_told_apart(rows, alike), plan, max_copies).withColumn(
+        "_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select("row.*")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import block_labels, connected_components
-from ledgerlake.llm.storage import stored
+from ledgerlake.llm.storage import numbered, stored
 from ledgerlake.operators.joins import broadcast_if_small
 
 SHINGLE_WORDS = 3
@@ -166,11 +166,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that share a group with a smaller id.
+    """One row of ``docs`` from every group of near-duplicates: the one with the smallest id.
 
-    Only the ids to drop are joined, and broadcast while they are few, so texts
-    stay where they are. Rows without an id stay, as do rows that repeat a kept id.
+    Rows are told apart by a number of their own, so repeated and missing ids
+    lose no other text. Rows without an id come last, and of rows with equal ids
+    one stays. Null texts and those without words are a group too. Only the
+    numbers to drop are joined, and broadcast while they are few, so texts stay
+    where they are.
     """
-    groups = near_duplicates(docs, id_col, text_col)
-    dropped = stored(groups.where("doc_id != component_id").select(F.col("doc_id").alias("_dropped")).distinct(), "dropped")
-    return docs.join(broadcast_if_small(dropped, 32 << 20), F.col(id_col) == F.col("_dropped"), "left_anti")
+    rows = numbered(docs, "numbered_documents")
+    parts = rows.select("number", F.col("row")[id_col].alias("id"), F.col("row")[text_col].alias("text"))
+    groups = stored(near_duplicates(parts, "number").select(F.col("doc_id").alias("number"), "component_id"), "groups")
+    first = (groups.join(parts.select("number", "id"), "number").groupBy("component_id")
+             .agg(F.count("*").alias("n"), F.min(F.struct(F.col("id").isNull(), "id", "number")).alias("first")).where("n > 1")
+             .select("component_id", F.col("first.number").alias("kept")))
+    dropped = stored(groups.join(first, "component_id").where("number != kept").select("number"), "dropped")
+    return rows.join(broadcast_if_small(dropped, 32 << 20), "number", "left_anti").select("row.*")

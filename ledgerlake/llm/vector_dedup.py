@@ -30,7 +30,7 @@ RECALL = 0.998  # of pairs right at the threshold
 SEED = 20240304
 LIST_SIZE = 64  # entries a list should have when vectors are spread evenly
 BLOCK_ROWS = 2048  # longer lists are compared in pairs of blocks of this size
-MAX_TABLES = 64
+FIRST_TABLES = 64  # tried before more are drawn
 
 
 def directions(dims: int, tables: int, picks: int) -> np.ndarray:
@@ -61,20 +61,22 @@ def list_keys(unit: np.ndarray, bases: np.ndarray, picks: int) -> tuple[np.ndarr
 
 def calibrate(dims: int, picks: int, min_cosine: float, recall: float) -> tuple[int, int]:
     """(tables, collisions): the fewest tables with which pairs at the threshold meet at least twice
-    (once, if that takes more than ``MAX_TABLES``) at the wanted recall, found by simulation."""
+    (once, if ``FIRST_TABLES`` are too few for that) at the wanted recall, found by simulation."""
     rng = np.random.default_rng(SEED)
     a, b = rng.standard_normal((2, 4000, dims))
     a /= np.linalg.norm(a, axis=1, keepdims=True)
     b -= (a * b).sum(axis=1, keepdims=True) * a
     b /= np.maximum(np.linalg.norm(b, axis=1, keepdims=True), 1e-300)
     b = min_cosine * a + math.sqrt(1 - min_cosine ** 2) * b
-    bases = directions(dims, MAX_TABLES, picks)
-    met = np.cumsum(list_keys(a, bases, picks)[0] == list_keys(b, bases, picks)[0], axis=1)
-    for wanted in (2, 1):
-        enough = np.flatnonzero((met >= wanted).mean(axis=0) >= recall)
-        if len(enough):
-            return int(enough[0]) + 1, wanted
-    return MAX_TABLES, 1
+    drawn = FIRST_TABLES
+    while True:
+        bases = directions(dims, drawn, picks)
+        met = np.cumsum(list_keys(a, bases, picks)[0] == list_keys(b, bases, picks)[0], axis=1)
+        for wanted in (2, 1):
+            enough = np.flatnonzero((met >= wanted).mean(axis=0) >= recall)
+            if len(enough):
+                return int(enough[0]) + 1, wanted
+        drawn *= 2
 
 
 def _entries(batches: Iterator[pa.RecordBatch], dims: int, bases: np.ndarray,
@@ -160,7 +162,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     picks = max(1, min(3, round(math.log(max(n, 1) / LIST_SIZE + 1, 2 * dims)))) if dims > 1 else 1
     tables, collisions = calibrate(dims, picks, min_cosine, recall)
     entries = classes.select("id", "copies", "v").mapInArrow(
-        partial(_entries, dims=dims, bases=directions(dims, MAX_TABLES, picks)[:tables * picks], picks=picks),
+        partial(_entries, dims=dims, bases=directions(dims, tables, picks), picks=picks),
         "t int, key long, place double, id long, copies long, keys binary, unit binary")
     long_lists = stored(entries.groupBy("t", "key").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK_ROWS)
                         .select("t", "key", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("parts")), "long_lists")
