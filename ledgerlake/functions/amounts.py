@@ -16,11 +16,6 @@ def scaled(raw: Column, decimals: Column | int) -> Column:
     return raw.cast("double") / F.pow(F.lit(10.0), dec.cast("double"))
 
 
-def exact_sum(col: Column) -> Column:
-    """Sum of a decimal(38,0) column; NULL instead of an error past 38 digits."""
-    return F.try_sum(col)
-
-
 def exact_diff(a: Column, b: Column) -> Column:
     return F.try_subtract(a, b).cast(AMOUNT_TYPE)
 

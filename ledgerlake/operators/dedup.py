@@ -1,9 +1,8 @@
-"""Deduplication and current-state selection."""
+"""Deduplication of raw events."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 def distinct_events(df: DataFrame, drop: tuple[str, ...] = ("ingested_at",)) -> DataFrame:
@@ -16,21 +15,3 @@ def distinct_events(df: DataFrame, drop: tuple[str, ...] = ("ingested_at",)) ->
     aggregation buffer, so it falls back to a sort-based aggregation.
     """
     return df.drop(*[c for c in drop if c in df.columns]).distinct()
-
-
-def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """The first row per key under ``order`` (``row_number() == 1``)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-
-
-def first_by_order(df: DataFrame, keys: list[str], order: Column, cols: list[str]) -> DataFrame:
-    """Per key, the columns of the row with the smallest ``order``.
-
-    An aggregate (``min_by`` of a struct) rather than a window: partial
-    aggregation runs before the shuffle, so a key holding a third of all rows
-    never lands whole in one task.
-    """
-    packed = F.struct(*[F.col(c) for c in cols])
-    out = df.groupBy(*keys).agg(F.min_by(packed, order).alias("_first"))
-    return out.select(*keys, *[F.col("_first")[c].alias(c) for c in cols])

@@ -1,8 +1,8 @@
-"""Join helpers: size-checked broadcast, and the minute-bucket price join."""
+"""Join helpers: size-checked broadcast."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Broadcast a dimension only while the optimizer's size estimate stays below this.
@@ -27,11 +27,3 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES)
     except Exception:
         return df
     return F.broadcast(df) if size <= max_bytes else df
-
-
-def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
