@@ -75,6 +75,25 @@ def limbs_to_amount(high: Column, mid: Column, low: Column) -> Column:
     return F.try_add(F.try_multiply(a, top_unit), rest).cast(AMOUNT_TYPE)
 
 
+def limbs_to_text(limbs: Column) -> Column:
+    """Decimal text, without leading zeros, of a total held in base-10^12 limbs, lowest first; null if it is negative.
+
+    Limbs may be sums of any sign and size below 10^26. The limbs are walked
+    through as an array, which keeps the generated code small.
+    """
+    def carry(state: Column, limb: Column) -> Column:
+        total = state["carry"] + limb
+        digits = F.pmod(total, F.lit(LIMB_BASE)).cast("bigint")
+        return F.struct(F.call_function("div", total - digits, F.lit(LIMB_BASE)).cast(AMOUNT_TYPE).alias("carry"),
+                        F.concat(F.lpad(digits.cast("string"), 12, "0"), state["text"]).alias("text"))
+
+    def finish(state: Column) -> Column:
+        return F.when(state["carry"] >= 0, F.regexp_replace(state["text"], "^0+(?=.)", ""))
+
+    start = F.struct(F.lit(0).cast(AMOUNT_TYPE).alias("carry"), F.lit("").alias("text"))
+    return F.aggregate(limbs, start, carry, finish)
+
+
 def exact_sum(col: Column, over=None) -> Column:
     """Exact sum of a signed decimal(38,0) column; NULL only when the total needs more than 38 digits.
 

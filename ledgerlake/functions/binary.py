@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.amounts import LIMB_BASE, limbs_to_text
+
 # The zero address: twenty zero bytes. It marks mints, burns and native currency.
 ZERO_ADDRESS = bytes(20)
 
@@ -57,3 +61,18 @@ def word_to_amount(w: Column) -> Column:
     low = F.conv(F.hex(F.substring(w, 25, 8)), 16, 10).cast("decimal(20,0)")
     combined = F.try_add(F.try_multiply(mid, F.lit(_TWO_64).cast("decimal(20,0)")), low)
     return F.when((F.length(w) == 32) & hi_zero, combined.cast("decimal(38,0)"))
+
+
+def word_to_text(w: Column) -> Column:
+    """Unsigned 32-byte big-endian word as decimal text without leading zeros, exact up to 2^256 - 1.
+
+    Each 4-byte part of the word times its power of two is written in limbs of
+    twelve decimal digits; the limbs are summed and then carried once.
+    """
+    base = LIMB_BASE
+    parts = F.transform(F.sequence(F.lit(0), F.lit(7)), lambda i: F.conv(F.hex(w.substr(4 * i + 1, F.lit(4))), 16, 10).cast("decimal(10,0)"))
+    worth = lambda i, k: F.lit(2 ** (32 * (7 - i)) // base ** k % base).cast("decimal(12,0)")
+    # The outer array of one gives the parts a name, so that they are cut only once.
+    limbs = F.transform(F.array(parts), lambda p: F.array(
+        *[reduce(Column.__add__, [p[i] * worth(i, k) for i in range(8)]).cast("decimal(38,0)") for k in range(7)]))[0]
+    return limbs_to_text(limbs)

@@ -14,8 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators.joins import broadcast_if_small
-from ledgerlake.plans import (balances, contracts, decoding, dex, entities, incremental, inscriptions, labels, lending, network,
-                              nft, prices, protocols, publish, quality, tokens, transfers)
+from ledgerlake.plans import (aggregators, allowances, balances, contracts, decoding, dex, entities, incremental, inscriptions, labels,
+                              lending, network, nft, prices, protocols, publish, quality, staking, tokens, transfers)
 from ledgerlake.session import SESSION_DEFAULTS, checkpoint_root, run_folder
 from ledgerlake.sources.layered import LayeredTable
 from ledgerlake.sources.schemas import EVENT_KEY, TOKEN_TRANSFERS
@@ -48,6 +48,11 @@ def discover_pools(spark: SparkSession, root: str) -> DataFrame:
     return decoding.discover_pools(t.logs, t.init_calls)
 
 
+def token_allowance_exposure(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return allowances.token_allowance_exposure(t.logs, t.token_transfers)
+
+
 def event_layouts(spark: SparkSession, root: str) -> DataFrame:
     return decoding.event_layouts(_t(spark, root).logs)
 
@@ -108,6 +113,12 @@ def dex_trades(spark: SparkSession, root: str) -> DataFrame:
     return _trades(_t(spark, root))
 
 
+def dex_aggregator_trades(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    routed = aggregators.aggregator_base_trades(_base(t), t.pair_swaps, t.pool_swaps, t.traces)
+    return dex.dex_trades(routed, _registry(t), prices.token_minute_prices(t.minute_prices), extra=("trace_address", "swaps"))
+
+
 def dex_daily_pair_volume(spark: SparkSession, root: str) -> DataFrame:
     return dex.dex_daily_pair_volume(_trades(_t(spark, root)))
 
@@ -195,6 +206,10 @@ def wrap_transfers(spark: SparkSession, root: str) -> DataFrame:
     return protocols.wrap_transfers(_t(spark, root).protocol_events)
 
 
+def staking_flows(spark: SparkSession, root: str) -> DataFrame:
+    return staking.staking_flows(_t(spark, root).protocol_events)
+
+
 def bridge_flows(spark: SparkSession, root: str) -> DataFrame:
     return protocols.bridge_flows(_t(spark, root).protocol_events)
 

@@ -39,6 +39,9 @@ TRANSFER = EventLayout(
     "Transfer", "ddf252ad1be2c89b69c2b068fc378daa952ba7f163c4a11628f55a4df523b3ef",
     (Field("from_address", topic=1, kind="address"), Field("to_address", topic=2, kind="address"),
      Field("value", word=1), Field("value_word", word=1, kind="word"), Field("item_word", topic=3, kind="word")))
+APPROVAL = EventLayout(
+    "Approval", "8c5be1e5ebec7d5bd14f71427d1e84f3dd0314c0f7b2291e5b200ac8c7c3b925",
+    (Field("owner", topic=1, kind="address"), Field("spender", topic=2, kind="address"), Field("allowance_word", word=1, kind="word")))
 INITIALIZE = "485cc955"  # selector of the call that sets the tokens of a pair
 PAIR_CREATED = EventLayout(
     "PairCreated", "0d3648bd0f6ba80134a33ba9275ac585d9d315f0ad8355cddefde31afa28d0e9",

@@ -148,8 +148,8 @@ def token_pair(bought: Column, sold: Column) -> Column:
                   .otherwise(F.concat_ws("-", sold, bought)))
 
 
-def dex_trades(base: DataFrame, registry: DataFrame, token_prices: DataFrame) -> DataFrame:
-    """Base trades with symbols, decimal amounts, pair name and a USD value.
+def dex_trades(base: DataFrame, registry: DataFrame, token_prices: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Base trades with symbols, decimal amounts, pair name and a USD value; ``extra`` columns of theirs are kept.
 
     USD is the first available of: trusted bought leg, trusted sold leg,
     bought leg, sold leg. The registry is a broadcast dimension (size-checked);
@@ -188,7 +188,7 @@ def dex_trades(base: DataFrame, registry: DataFrame, token_prices: DataFrame) ->
         F.when(F.col("_bought_trusted"), bought_usd),
         F.when(F.col("_sold_trusted"), sold_usd),
         bought_usd, sold_usd))
-    return df.select(*TRADE_COLUMNS)
+    return df.select(*TRADE_COLUMNS, *extra)
 
 
 def dex_daily_pair_volume(trades: DataFrame) -> DataFrame:
@@ -447,26 +447,34 @@ def dex_block_prices(trades: DataFrame, registry: DataFrame,
 
 # ------------------------------------------------------------- routed hops
 
-def dex_trade_hops_collapsed(base: DataFrame) -> DataFrame:
-    """Merge consecutive hops of a transaction where one's output feeds the next."""
-    w = Window.partitionBy("blockchain", "tx_hash").orderBy("evt_index")
+def merged_hops(base: DataFrame, within: list[str], carried: list[str]) -> DataFrame:
+    """One row for each run of trades where one's output feeds the next, looked for ``within`` a transaction or call.
+
+    ``carried`` columns are those of the run's first trade.
+    """
+    w = Window.partitionBy(*within).orderBy("evt_index")
     cont = ((F.col("token_sold_address") == F.lag("token_bought_address").over(w))
             & (F.col("token_sold_amount_raw") == F.lag("token_bought_amount_raw").over(w)))
     t = base.withColumn("_start", F.when(F.coalesce(cont, F.lit(False)), 0).otherwise(1))
     t = t.withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    first = F.struct("token_sold_address", "token_sold_amount_raw", "block_time", "tx_from")
+    first = F.struct("token_sold_address", "token_sold_amount_raw", *carried)
     last = F.struct("token_bought_address", "token_bought_amount_raw")
-    return (t.groupBy("blockchain", "tx_hash", "_run")
+    return (t.groupBy(*within, "_run")
             .agg(F.min("evt_index").alias("first_evt_index"),
                  F.max("evt_index").alias("last_evt_index"),
                  F.min_by(first, "evt_index").alias("_f"), F.max_by(last, "evt_index").alias("_l"),
                  F.count("*").alias("hops"))
-            .select("blockchain", "tx_hash", "first_evt_index", "last_evt_index",
-                    "_f.block_time", "_f.tx_from", "_f.token_sold_address",
+            .select(*within, "first_evt_index", "last_evt_index",
+                    *[f"_f.{c}" for c in carried], "_f.token_sold_address",
                     "_f.token_sold_amount_raw", "_l.token_bought_address",
                     "_l.token_bought_amount_raw", "hops"))
 
 
+def dex_trade_hops_collapsed(base: DataFrame) -> DataFrame:
+    """Merge consecutive hops of a transaction where one's output feeds the next."""
+    return merged_hops(base, ["blockchain", "tx_hash"], ["block_time", "tx_from"])
+
+
 # -------------------------------------------------------------- pool metrics
 
 def pool_token_deltas(pair_swaps: DataFrame, pool_swaps: DataFrame | None, pools: DataFrame) -> DataFrame:
