@@ -17,7 +17,7 @@ from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.plans import (aggregators, allowances, balances, contracts, decoding, dex, entities, incremental, inscriptions, labels,
                               lending, network, nft, prices, protocols, publish, quality, staking, tokens, transfers)
 from ledgerlake.session import SESSION_DEFAULTS, checkpoint_root, run_folder
-from ledgerlake.sources.layered import LayeredTable
+from ledgerlake.sources.batches import BatchTable
 from ledgerlake.sources.schemas import EVENT_KEY, TOKEN_TRANSFERS
 from ledgerlake.sources.tables import Tables
 from ledgerlake.streaming import jobs as streams
@@ -83,10 +83,10 @@ def price_spike_filter(spark: SparkSession, root: str) -> DataFrame:
     return prices.price_spike_filter(_t(spark, root).minute_prices)
 
 
-def price_feed_latency(spark: SparkSession, root: str) -> DataFrame:
-    """The latency row of ``AS_OF``, appended to a monitoring table in this run's folder."""
-    row = prices.price_feed_latency(_t(spark, root).minute_prices, AS_OF)
-    return prices.append_monitoring_row(row, f"{run_folder(spark, 'price_feed_latency')}/monitor")
+def price_feed_latency(spark: SparkSession, root: str, target: str | None = None, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """The latency row of ``as_of``, appended to the monitoring table at ``target``; a fresh one without it."""
+    row = prices.price_feed_latency(_t(spark, root).minute_prices, as_of)
+    return prices.append_monitoring_row(row, f"{target or run_folder(spark, 'price_feed_latency')}/monitor")
 
 
 def price_quantile_sketches(spark: SparkSession, root: str) -> DataFrame:
@@ -628,7 +628,7 @@ def transfer_ingest_validated(spark: SparkSession, root: str) -> DataFrame:
 
 def transfer_incremental_upsert(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Continues the table at ``target`` after its newest committed batch; a fresh folder without one."""
-    table = LayeredTable(spark, target or run_folder(spark, "transfer_upsert"), EVENT_KEY,
+    table = BatchTable(spark, target or run_folder(spark, "transfer_upsert"), EVENT_KEY,
                          keep_first=("first_ingested_at",))
     return incremental.transfer_incremental_upsert(_t(spark, root).token_transfers, table)
 
@@ -636,7 +636,7 @@ def transfer_incremental_upsert(spark: SparkSession, root: str, target: str | No
 def dex_trades_backfill_by_day(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Continues the table at ``target`` after its newest committed batch; a fresh folder without one."""
     t = _t(spark, root)
-    table = LayeredTable(spark, target or run_folder(spark, "base_trades_backfill"), TRADE_KEY)
+    table = BatchTable(spark, target or run_folder(spark, "base_trades_backfill"), TRADE_KEY)
     loaded = incremental.base_trades_by_day(t.pair_swaps, t.pool_swaps, t.pools, t.txs, table)
     return loaded.select("blockchain", "tx_hash", "evt_index", "block_time", "token_bought_address",
                          "token_sold_address", "token_bought_amount_raw", "token_sold_amount_raw")
@@ -666,7 +666,7 @@ def stream_priced_transfers(spark: SparkSession, root: str) -> DataFrame:
 def stream_running_balances(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Continues the stream whose table and checkpoint lie at ``target``; a fresh folder without one."""
     run = target or run_folder(spark, "stream_running_balances")
-    table = LayeredTable(spark, f"{run}/table", streams.BALANCE_KEY)
+    table = BatchTable(spark, f"{run}/table", streams.BALANCE_KEY)
     return streams.stream_running_balances(spark, root, table, f"{run}/checkpoint")
 
 
@@ -674,16 +674,16 @@ def stream_dex_base_trades(spark: SparkSession, root: str, target: str | None =
     """Continues the stream whose table and checkpoint lie at ``target``; a fresh folder without one."""
     t = _t(spark, root)
     run = target or run_folder(spark, "stream_dex_base_trades")
-    table = LayeredTable(spark, f"{run}/table", TRADE_KEY)
+    table = BatchTable(spark, f"{run}/table", TRADE_KEY)
     out = streams.stream_dex_base_trades(spark, root, t.pools, t.txs, table, f"{run}/checkpoint")
     return out.select("blockchain", "tx_hash", "evt_index", "block_time", "token_bought_address",
                       "token_sold_address", "token_bought_amount_raw", "token_sold_amount_raw")
 
 
-def publish_sector_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+def publish_sector_tables(spark: SparkSession, root: str, target: str | None = None, as_of: dt.datetime = AS_OF) -> DataFrame:
     """The scheduled refresh of the trade, transfer, NFT-trade and fee tables, with a daily report on them.
 
-    Releases go below ``target`` and are named after ``AS_OF``; a run that was
+    Releases go below ``target`` and are named after the day of ``as_of``; a run that was
     stopped resumes there. Without a target each run has a folder of its own.
     """
     t = _t(spark, root)
@@ -693,5 +693,5 @@ def publish_sector_tables(spark: SparkSession, root: str, target: str | None = N
             "nft_trades_enriched": (_nft_enriched(t), ["blockchain", "tx_hash", "sub_tx_trade_id"]),
             "gas_fees": (network.gas_fees(t.txs, t.blocks, _native_prices(t)), ["blockchain", "tx_hash"])}
     tables = {name: publish.Publication(df, key) for name, (df, key) in rows.items()}
-    done = publish.publish(spark, target or run_folder(spark, "sector_tables"), AS_OF.date().isoformat(), tables)
+    done = publish.publish(spark, target or run_folder(spark, "sector_tables"), as_of.date().isoformat(), tables)
     return publish.daily_report(done, usd)

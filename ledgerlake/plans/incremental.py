@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.plans import dex
-from ledgerlake.sources.layered import LayeredTable, NullKeyError
+from ledgerlake.sources.batches import BatchTable, NullKeyError
 from ledgerlake.sources.schemas import EVENT_KEY
 from ledgerlake.sources.tables import check_schema, table_path
 
@@ -39,7 +39,7 @@ def arrival_hours(df: DataFrame, col: str = "ingested_at") -> list[int]:
     return [int(r.h) for r in hours.collect()]
 
 
-def transfer_incremental_upsert(token_transfers: DataFrame, table: LayeredTable) -> DataFrame:
+def transfer_incremental_upsert(token_transfers: DataFrame, table: BatchTable) -> DataFrame:
     """Merge hourly arrival batches of transfer events into ``table``; return the final table.
 
     Batch ``h`` holds the rows that arrived in epoch hour ``h``. Each batch is
@@ -67,7 +67,7 @@ def transfer_incremental_upsert(token_transfers: DataFrame, table: LayeredTable)
 
 
 def base_trades_by_day(pair_swaps: DataFrame, pool_swaps: DataFrame, pools: DataFrame,
-                       txs: DataFrame, table: LayeredTable) -> DataFrame:
+                       txs: DataFrame, table: BatchTable) -> DataFrame:
     """Backfill base trades one UTC day of event time at a time; return the loaded table.
 
     Each slice reads only its own day of swap events (and of transactions),
@@ -99,7 +99,7 @@ def base_trades_by_day(pair_swaps: DataFrame, pool_swaps: DataFrame, pools: Data
 
 
 def refresh_base_trades(pair_swaps: DataFrame, pool_swaps: DataFrame, pools: DataFrame, txs: DataFrame,
-                        table: LayeredTable, run_at: dt.datetime, run_id: int,
+                        table: BatchTable, run_at: dt.datetime, run_id: int,
                         lookback_days: int = 1) -> None:
     """One incremental refresh: rebuild base trades of events that arrived in the lookback window.
 
@@ -267,7 +267,7 @@ ENRICHED_KEY = ["blockchain", "tx_hash", "evt_index", "trace_address"]
 
 def refresh_transfers_enriched(traces: DataFrame, token_transfers: DataFrame, txs: DataFrame,
                                registry: DataFrame, token_prices: DataFrame, native_prices: DataFrame,
-                               table: LayeredTable, run_at: dt.datetime, run_id: int,
+                               table: BatchTable, run_at: dt.datetime, run_id: int,
                                lookback_days: int = 1) -> None:
     """One incremental refresh of the priced transfer table, upserted on its key.
 
@@ -284,7 +284,7 @@ def refresh_transfers_enriched(traces: DataFrame, token_transfers: DataFrame, tx
     table.merge(batch, run_id)
 
 
-def refresh_window(table: LayeredTable, build, run_at: dt.datetime, run_id: int, lookback_days: int = 1) -> None:
+def refresh_window(table: BatchTable, build, run_at: dt.datetime, run_id: int, lookback_days: int = 1) -> None:
     """One refresh: ``build(since, until)`` recomputes the rows of the lookback window; they are upserted.
 
     ``since`` is midnight ``lookback_days`` before ``run_at`` and ``until`` is

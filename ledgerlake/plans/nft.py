@@ -288,7 +288,7 @@ def refresh_top_minters(mints: DataFrame, table, since, batch_id: int) -> None:
 
     The recently active pairs are a small key set; a semi-join restricts the
     full mint history to them before aggregating, and the totals are merged
-    into ``table`` (a ``LayeredTable`` keyed by chain, collection and minter),
+    into ``table`` (a ``BatchTable`` keyed by chain, collection and minter),
     so untouched pairs keep their stored rows.
     """
     touched = mints.filter(F.col("block_time") >= F.lit(since)).select(*MINTER_KEY).distinct()

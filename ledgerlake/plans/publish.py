@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.sources.layered import committed_dirs
+from ledgerlake.sources.tables import committed_dirs
 
 PARTITIONS = ["blockchain", "block_month"]
 

@@ -75,3 +75,10 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name, validate=self.validate)
         return self._cache[name]
+
+
+def committed_dirs(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    """Folders under ``root`` matching ``pattern`` whose write Spark has finished, marked by ``_SUCCESS``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().getParent().toString() for status in found or [])

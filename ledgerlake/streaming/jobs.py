@@ -4,7 +4,7 @@ Sources are the raw tables read as file streams in arrival (file) order;
 dimension tables (pools, transactions, token metadata, prices) are static.
 Every query checkpoints under a folder the caller names, so a restart resumes
 from the last committed micro-batch. Keyed results are written through
-``foreachBatch`` into a ``LayeredTable`` (one layer per micro-batch, keyed by
+``foreachBatch`` into a ``BatchTable`` (one partition per micro-batch, numbered by
 epoch id), which makes a replayed micro-batch harmless.
 """
 
@@ -19,7 +19,7 @@ from ledgerlake.plans import dex
 from ledgerlake.plans.incremental import TRANSFER_COLUMNS
 from ledgerlake.plans.prices import price_at_minute
 from ledgerlake.operators.joins import broadcast_if_small
-from ledgerlake.sources.layered import LayeredTable
+from ledgerlake.sources.batches import BatchTable
 from ledgerlake.sources.schemas import EVENT_KEY, SCHEMAS
 from ledgerlake.sources.tables import table_path
 
@@ -124,7 +124,7 @@ def stream_priced_transfers(spark: SparkSession, root: str, registry: DataFrame,
 BALANCE_KEY = ["blockchain", "contract_address", "wallet_address"]
 
 
-def stream_running_balances(spark: SparkSession, root: str, table: LayeredTable, checkpoint: str) -> DataFrame:
+def stream_running_balances(spark: SparkSession, root: str, table: BatchTable, checkpoint: str) -> DataFrame:
     """Per-wallet token balances kept in streaming state; changed balances upserted per micro-batch.
 
     Sums are carried as base-10^12 limbs, so the state never overflows; a
@@ -151,7 +151,7 @@ def stream_running_balances(spark: SparkSession, root: str, table: LayeredTable,
 
 
 def stream_dex_base_trades(spark: SparkSession, root: str, pools: DataFrame, txs: DataFrame,
-                           table: LayeredTable, checkpoint: str) -> DataFrame:
+                           table: BatchTable, checkpoint: str) -> DataFrame:
     """Swap streams turned into base trades per micro-batch and upserted on the trade key."""
     legs = (dex.pair_swap_legs(stream_table(spark, root, "pair_swaps"))
             .unionByName(dex.pool_swap_legs(stream_table(spark, root, "pool_swaps"))))

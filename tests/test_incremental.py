@@ -13,7 +13,7 @@ from conftest import data_dir
 from ledgerlake import jobs
 from ledgerlake.plans import incremental
 from ledgerlake.session import checkpoint_root
-from ledgerlake.sources.layered import LayeredTable, NullKeyError
+from ledgerlake.sources.batches import BatchTable, NullKeyError
 from ledgerlake.sources.tables import Tables
 from ledgerlake.streaming import jobs as streams
 
@@ -35,8 +35,8 @@ def root():
     return data_dir("sf0.001")
 
 
-def test_layered_table_updates_replays_and_rejects_null_keys(spark):
-    table = LayeredTable(spark, fresh(spark, "layered"), ["k"], keep_first=("first",))
+def test_batches_update_replays_and_rejects_null_keys(spark):
+    table = BatchTable(spark, fresh(spark, "batches"), ["k"], keep_first=("first",))
     b1 = spark.createDataFrame([(1, "a", 10), (2, "b", 10)], "k int, v string, first int")
     b2 = spark.createDataFrame([(2, "c", 20), (3, "d", 20), (3, "e", 25)], "k int, v string, first int")
     table.merge(b1, 1, order="first")
@@ -47,8 +47,9 @@ def test_layered_table_updates_replays_and_rejects_null_keys(spark):
     assert table.last_batch() == 2
     with pytest.raises(NullKeyError):
         table.merge(spark.createDataFrame([(None, "x", 1)], "k int, v string, first int"), 3)
-    table.compact()
-    assert rows(table.read(), ["k", "v", "first"]) == once
+    joined = fresh(spark, "joined")
+    incremental.compact_files(spark, table.path, joined, partition_by=["batch"])
+    assert rows(spark.read.parquet(joined)) == rows(spark.read.parquet(table.path))
 
 
 def test_hourly_upsert_equals_rebuild_and_survives_restart(spark, root):
@@ -57,12 +58,12 @@ def test_hourly_upsert_equals_rebuild_and_survives_restart(spark, root):
     path = fresh(spark, "upsert")
     hours = incremental.arrival_hours(src)
     cut = hours[len(hours) // 2]
-    first_half = LayeredTable(spark, path, ["blockchain", "evt_tx_hash", "evt_index"],
+    first_half = BatchTable(spark, path, ["blockchain", "evt_tx_hash", "evt_index"],
                               keep_first=("first_ingested_at",))
     incremental.transfer_incremental_upsert(src.filter(F.floor(F.unix_seconds("ingested_at") / 3600) <= cut),
                                             first_half)
     assert first_half.last_batch() == cut
-    resumed = LayeredTable(spark, path, ["blockchain", "evt_tx_hash", "evt_index"], keep_first=("first_ingested_at",))
+    resumed = BatchTable(spark, path, ["blockchain", "evt_tx_hash", "evt_index"], keep_first=("first_ingested_at",))
     final = incremental.transfer_incremental_upsert(src, resumed)
     expected = (src.groupBy("blockchain", "evt_tx_hash", "evt_index")
                 .agg(F.min("ingested_at").alias("first_ingested_at"),
@@ -73,14 +74,14 @@ def test_hourly_upsert_equals_rebuild_and_survives_restart(spark, root):
 
 def test_backfill_by_day_equals_base_trades(spark, root):
     t = Tables(spark, root)
-    table = LayeredTable(spark, fresh(spark, "backfill"), KEY)
+    table = BatchTable(spark, fresh(spark, "backfill"), KEY)
     loaded = incremental.base_trades_by_day(t.pair_swaps, t.pool_swaps, t.pools, t.txs, table)
     assert rows(loaded) == rows(jobs.dex_base_trades(spark, root))
 
 
 def test_incremental_refresh_by_arrival_equals_full_rebuild(spark, root):
     t = Tables(spark, root)
-    table = LayeredTable(spark, fresh(spark, "refresh"), KEY)
+    table = BatchTable(spark, fresh(spark, "refresh"), KEY)
     first = t.pair_swaps.agg(F.min("ingested_at")).first()[0]
     last = t.pair_swaps.unionByName(t.pair_swaps).agg(F.max("ingested_at")).first()[0]
     last = max(last, t.pool_swaps.agg(F.max("ingested_at")).first()[0])
@@ -97,7 +98,7 @@ def test_streams_equal_batch(spark, root):
     t = Tables(spark, root)
     base = jobs.dex_base_trades(spark, root)
     out = fresh(spark, "stream")
-    trades = streams.stream_dex_base_trades(spark, root, t.pools, t.txs, LayeredTable(spark, f"{out}/t", KEY),
+    trades = streams.stream_dex_base_trades(spark, root, t.pools, t.txs, BatchTable(spark, f"{out}/t", KEY),
                                             f"{out}/c")
     assert rows(trades) == rows(base)
     dedup = streams.stream_transfer_dedup(spark, root, f"{out}/d", f"{out}/dc")
@@ -112,7 +113,7 @@ def test_streams_equal_batch(spark, root):
 
 def test_stream_balances_equal_batch_net(spark, root):
     out = fresh(spark, "balances")
-    got = streams.stream_running_balances(spark, root, LayeredTable(spark, f"{out}/t", streams.BALANCE_KEY),
+    got = streams.stream_running_balances(spark, root, BatchTable(spark, f"{out}/t", streams.BALANCE_KEY),
                                           f"{out}/c")
     totals = jobs.exact_net_token_totals(spark, root)
     expected = sorted((r.blockchain, bytes(r.contract_address), bytes(r.wallet_address), int(r.net))
@@ -137,7 +138,7 @@ def test_top_minters_refresh_equals_full_recompute(spark, root):
     mints = jobs.nft_mints(spark, root)
     last = mints.agg(F.max("block_time")).first()[0]
     cut = last - dt.timedelta(days=1)
-    table = LayeredTable(spark, fresh(spark, "minters"), nft.MINTER_KEY)
+    table = BatchTable(spark, fresh(spark, "minters"), nft.MINTER_KEY)
     table.merge(nft.nft_top_minters(mints.filter(F.col("block_time") < F.lit(cut))), 1)
     nft.refresh_top_minters(mints, table, cut, 2)
     assert rows(table.read()) == rows(nft.nft_top_minters(mints))
@@ -185,7 +186,7 @@ def test_enriched_transfer_refresh_equals_full_build(spark, root):
     t = Tables(spark, root)
     registry = tokens.token_registry(t.erc20_tokens)
     token_prices, native_prices = prices.token_minute_prices(t.minute_prices), prices.native_minute_prices(t.minute_prices)
-    table = LayeredTable(spark, fresh(spark, "enriched"), incremental.ENRICHED_KEY,
+    table = BatchTable(spark, fresh(spark, "enriched"), incremental.ENRICHED_KEY,
                          nullable_keys=("evt_index", "trace_address"))
     first = min(t.traces.agg(F.min("block_time")).first()[0], t.token_transfers.agg(F.min("ingested_at")).first()[0])
     last = max(t.traces.agg(F.max("block_time")).first()[0], t.token_transfers.agg(F.max("ingested_at")).first()[0])
@@ -218,7 +219,7 @@ def test_windowed_refreshes_equal_full_builds(spark, root):
     token_prices = prices.token_minute_prices(t.minute_prices)
 
     lo, hi = t.txs.agg(F.min("block_time"), F.max("block_time")).first()
-    fees = _daily_runs(LayeredTable(spark, fresh(spark, "fees"), ["blockchain", "tx_hash"]),
+    fees = _daily_runs(BatchTable(spark, fresh(spark, "fees"), ["blockchain", "tx_hash"]),
                        lambda s, u: network.gas_fees(incremental.between(t.txs, "block_time", s, u), t.blocks, native),
                        lo, hi)
     assert fees.count() == jobs.gas_fees(spark, root).count()
@@ -226,7 +227,7 @@ def test_windowed_refreshes_equal_full_builds(spark, root):
 
     lo, hi = t.nft_trades.agg(F.min("ingested_at"), F.max("ingested_at")).first()
     enriched = _daily_runs(
-        LayeredTable(spark, fresh(spark, "nft"), ["blockchain", "tx_hash", "sub_tx_trade_id"]),
+        BatchTable(spark, fresh(spark, "nft"), ["blockchain", "tx_hash", "sub_tx_trade_id"]),
         lambda s, u: nft.nft_trades_enriched(incremental.between(t.nft_trades, "ingested_at", s, u), registry,
                                              token_prices, native), lo, hi)
     assert rows(enriched) == rows(jobs.nft_trades_enriched(spark, root))
@@ -234,7 +235,7 @@ def test_windowed_refreshes_equal_full_builds(spark, root):
     trades = jobs.dex_trades(spark, root)
     lo, hi = trades.agg(F.min("block_time"), F.max("block_time")).first()
     hourly = _daily_runs(
-        LayeredTable(spark, fresh(spark, "hourly"), ["hour", "blockchain", "contract_address"]),
+        BatchTable(spark, fresh(spark, "hourly"), ["hour", "blockchain", "contract_address"]),
         lambda s, u: dex.dex_hourly_implied_prices(incremental.between(trades, "block_time", s, u)), lo, hi, 7)
     full = jobs.dex_hourly_implied_prices(spark, root)
     assert rows(hourly.select("hour", "blockchain", "contract_address", "sample_size")) == \

@@ -47,3 +47,10 @@ def test_report_covers_all_rows_of_each_table(spark):
     assert {name: n for name, n in report} == {
         name: getattr(jobs, name)(spark, root).count()
         for name in ("dex_trades", "token_transfers_enriched", "nft_trades_enriched", "gas_fees")}
+
+
+def test_each_day_has_a_release_of_its_own(spark, tmp_path):
+    root, path = data_dir("sf0.001"), str(tmp_path)
+    for day in (11, 12, 12):
+        jobs.publish_sector_tables(spark, root, path, dt.datetime(2024, 3, day, tzinfo=dt.timezone.utc))
+    assert [p.name for p in sorted((tmp_path / "catalog").iterdir())] == ["release=2024-03-11", "release=2024-03-12"]

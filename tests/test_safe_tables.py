@@ -11,7 +11,7 @@ from conftest import data_dir
 from ledgerlake import jobs
 from ledgerlake.plans import entities, incremental
 from ledgerlake.session import run_folder
-from ledgerlake.sources.layered import LayeredTable
+from ledgerlake.sources.batches import BatchTable
 from ledgerlake.sources.tables import SchemaMismatch, check_schema
 
 
@@ -23,22 +23,22 @@ def content(table):
     return sorted(tuple(r) for r in table.read().collect())
 
 
-def test_merges_around_a_compaction(spark):
-    table = LayeredTable(spark, run_folder(spark, "layers"), ["k"])
+def test_late_and_repeated_batches(spark):
+    table = BatchTable(spark, run_folder(spark, "batches"), ["k"])
     table.merge(batch(spark, (1, "a2"), (2, "b2")), 2)
     table.merge(batch(spark, (1, "a5")), 5)
-    table.compact()
     assert table.last_batch() == 5
     table.merge(batch(spark, (1, "a4"), (2, "b4"), (3, "c4")), 4)  # late: newer than batch 2, older than 5
     assert content(table) == [(1, "a5"), (2, "b4"), (3, "c4")]
     table.merge(batch(spark, (1, "a5 corrected")), 5)
-    table.compact()
-    table.merge(batch(spark, (4, "d6")), 6)
-    assert content(table) == [(1, "a5 corrected"), (2, "b4"), (3, "c4"), (4, "d6")]
+    table.merge(batch(spark, (4, "d10")), 10)
+    table.merge(batch(spark).limit(0), 11)
+    assert content(table) == [(1, "a5 corrected"), (2, "b4"), (3, "c4"), (4, "d10")]
+    assert table.last_batch() == 11
 
 
 def test_a_corrected_rerun_always_wins(spark):
-    table = LayeredTable(spark, run_folder(spark, "layers"), ["k"])
+    table = BatchTable(spark, run_folder(spark, "batches"), ["k"])
     for value in "abcdef":
         table.merge(batch(spark, (1, value)), 1)
         assert content(table) == [(1, value)]
