@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.plans import (aggregators, allowances, balances, contracts, decoding, dex, entities, incremental, inscriptions, labels,
-                              lending, network, nft, prices, protocols, publish, quality, staking, tokens, transfers)
-from ledgerlake.session import SESSION_DEFAULTS, checkpoint_root, run_folder
+                              lending, network, nft, payloads, prices, protocols, publish, quality, staking, tokens, transfers)
+from ledgerlake.session import SESSION_DEFAULTS, run_folder, stored
 from ledgerlake.sources.batches import BatchTable
 from ledgerlake.sources.schemas import EVENT_KEY, TOKEN_TRANSFERS
 from ledgerlake.sources.tables import Tables
@@ -123,12 +123,17 @@ def dex_daily_pair_volume(spark: SparkSession, root: str) -> DataFrame:
     return dex.dex_daily_pair_volume(_trades(_t(spark, root)))
 
 
+def _sandwich_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Base trades stored once, as fronts, backs and victims are all looked for among them."""
+    return stored(_base(_t(spark, root)).select(*dex.SANDWICH_COLUMNS), "sandwich_trades")
+
+
 def dex_sandwiches(spark: SparkSession, root: str) -> DataFrame:
-    return dex.dex_sandwiches(_base(_t(spark, root)))
+    return dex.dex_sandwiches(_sandwich_trades(spark, root))
 
 
 def dex_sandwich_victims(spark: SparkSession, root: str) -> DataFrame:
-    return dex.dex_sandwich_victims(_base(_t(spark, root)))
+    return dex.dex_sandwich_victims(_sandwich_trades(spark, root))
 
 
 def dex_atomic_arbitrages(spark: SparkSession, root: str) -> DataFrame:
@@ -181,9 +186,9 @@ def burned_value_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def mev_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    base = _base(t)
-    return dex.mev_daily_summary(_trades(t), dex.dex_sandwiches(base), dex.dex_sandwich_victims(base),
-                                 dex.dex_atomic_arbitrages(base, t.txs))
+    trades = stored(_trades(t).select(*dex.SANDWICH_COLUMNS, "tx_to", "block_date", "amount_usd"), "mev_trades")
+    return dex.mev_daily_summary(trades, dex.dex_sandwiches(trades), dex.dex_sandwich_victims(trades),
+                                 dex.dex_atomic_arbitrages(trades, t.txs))
 
 
 def swap_fee_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -252,6 +257,10 @@ def chain_hourly_metrics(spark: SparkSession, root: str) -> DataFrame:
     return network.chain_hourly_metrics(t.blocks, t.txs, t.traces)
 
 
+def marked_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return payloads.marked_transactions(_t(spark, root).txs, payloads.payload_markers(spark))
+
+
 def address_pair_hourly(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return network.address_pair_hourly(t.txs, t.traces)
@@ -452,6 +461,10 @@ def lending_balances_with_interest(spark: SparkSession, root: str) -> DataFrame:
     return lending.lending_balances_with_interest(_borrow(t), _supply(t), t.protocol_events, END_DAY)
 
 
+def lending_recent_yields(spark: SparkSession, root: str) -> DataFrame:
+    return lending.lending_recent_yields(_t(spark, root).protocol_events)
+
+
 # ---------------------------------------------------------------- nft
 
 def _nft_enriched(t: Tables) -> DataFrame:
@@ -519,23 +532,23 @@ def nft_top_minters(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- labels
 
 def trader_age_labels(spark: SparkSession, root: str) -> DataFrame:
-    return labels.trader_age_labels(_trades(_t(spark, root)))
+    return labels.trader_age_labels(labels.trader_totals(_trades(_t(spark, root))))
 
 
 def trader_frequency_labels(spark: SparkSession, root: str) -> DataFrame:
-    return labels.trader_frequency_labels(_trades(_t(spark, root)))
+    return labels.trader_frequency_labels(labels.trader_totals(_trades(_t(spark, root))))
 
 
 def trader_average_value_labels(spark: SparkSession, root: str) -> DataFrame:
-    return labels.trader_average_value_labels(_trades(_t(spark, root)))
+    return labels.trader_average_value_labels(labels.trader_totals(_trades(_t(spark, root))))
 
 
 def trader_dex_diversity_labels(spark: SparkSession, root: str) -> DataFrame:
-    return labels.trader_dex_diversity_labels(_trades(_t(spark, root)))
+    return labels.trader_dex_diversity_labels(labels.trader_totals(_trades(_t(spark, root))))
 
 
 def top_volume_trader_labels(spark: SparkSession, root: str) -> DataFrame:
-    return labels.top_volume_trader_labels(_trades(_t(spark, root)))
+    return labels.top_volume_trader_labels(labels.trader_totals(_trades(_t(spark, root))))
 
 
 def bot_sender_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -572,14 +585,14 @@ def smart_dex_trader_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def label_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """All label jobs stacked; the shared trade table is materialised once in the checkpoint folder."""
+    """All label jobs stacked; the trades and the totals of each trader are computed once."""
     t = _t(spark, root)
-    checkpoint_root(spark)
-    trades = _trades(t).checkpoint()
+    trades = stored(_trades(t), "label_trades")
+    traders = stored(labels.trader_totals(trades), "trader_totals")
     return labels.label_catalog([
-        labels.trader_age_labels(trades), labels.trader_frequency_labels(trades),
-        labels.trader_average_value_labels(trades), labels.trader_dex_diversity_labels(trades),
-        labels.top_volume_trader_labels(trades), labels.bot_sender_labels(t.txs),
+        labels.trader_age_labels(traders), labels.trader_frequency_labels(traders),
+        labels.trader_average_value_labels(traders), labels.trader_dex_diversity_labels(traders),
+        labels.top_volume_trader_labels(traders), labels.bot_sender_labels(t.txs),
         labels.bot_contract_labels(t.txs), labels.arbitrage_trader_labels(trades, t.pools),
         labels.sandwich_attacker_labels(trades, t.txs), labels.trader_status_labels(trades, AS_OF),
     ])

@@ -16,6 +16,7 @@ from ledgerlake.functions.amounts import exact_abs, limbs_to_amount, scaled, sig
 from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.operators.running import distributed_next, running_sum
 from ledgerlake.operators.spans import daily_totals
+from ledgerlake.session import stored
 
 HOLDING = ["blockchain", "wallet_address", "token_standard", "contract_address"]
 # Blocks per bucket of the two-level running sum over a holding's change points.
@@ -111,7 +112,9 @@ def balance_history(legs: DataFrame) -> DataFrame:
     ``legs`` carries ``block_number``. Zero-net blocks are skipped; the running
     balance is a two-level prefix sum of exact base-10^12 limbs and the end of
     each validity interval a bucketed lead, so a hot holding is spread over
-    block buckets and only a total past 38 digits becomes NULL.
+    block buckets and only a total past 38 digits becomes NULL. The changes
+    are stored before the sums, whose branches all start from them, and the
+    balances before the leads.
     """
     v = F.col("amount_raw")
     h, m, lo = signed_limbs(exact_abs(v), v < 0)
@@ -119,11 +122,12 @@ def balance_history(legs: DataFrame) -> DataFrame:
               .agg(F.sum(h).alias("_h"), F.sum(m).alias("_m"), F.sum(lo).alias("_l"),
                    F.min("block_time").alias("valid_from")))
     net = limbs_to_amount(F.col("_h"), F.col("_m"), F.col("_l"))
-    blocks = blocks.filter(net.isNull() | (net != 0))
+    blocks = stored(blocks.filter(net.isNull() | (net != 0)), "balance_changes")
     blocks = running_sum(blocks, HOLDING, ["block_number"], ["_h", "_m", "_l"], ["_rh", "_rm", "_rl"],
                          F.floor(F.col("block_number") / BLOCK_BUCKET))
     blocks = blocks.withColumn("balance_raw", limbs_to_amount(
         *[F.col(c).cast("decimal(38,0)") for c in ("_rh", "_rm", "_rl")]))
+    blocks = stored(blocks.select(*HOLDING, "block_number", "valid_from", "balance_raw"), "balances_by_block")
     blocks = distributed_next(blocks, HOLDING, "block_number", "valid_from", "_next_from",
                               F.floor(F.col("block_number") / BLOCK_BUCKET))
     return blocks.select(*HOLDING, "block_number", "valid_from",

@@ -201,7 +201,8 @@ def dex_daily_pair_volume(trades: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- sandwiches
 
-_LEG_COLS = ["blockchain", "block_time", "block_number", "tx_hash", "evt_index", "tx_from",
+# Columns of a base trade that the search for sandwiches reads.
+SANDWICH_COLUMNS = ["blockchain", "block_time", "block_number", "tx_hash", "evt_index", "tx_from",
              "project", "version", "project_contract_address", "token_bought_address",
              "token_sold_address", "token_bought_amount_raw", "token_sold_amount_raw"]
 
@@ -212,9 +213,9 @@ def _sandwich_pairs(base: DataFrame) -> DataFrame:
     The equi-keys include block time, pool, sender and the token pair, so each
     join group is one sender's trades in one pool and block.
     """
-    t = base.select(*_LEG_COLS)
-    f = t.select(*[F.col(c).alias(f"f_{c}") for c in _LEG_COLS])
-    k = t.select(*[F.col(c).alias(f"k_{c}") for c in _LEG_COLS])
+    t = base.select(*SANDWICH_COLUMNS)
+    f = t.select(*[F.col(c).alias(f"f_{c}") for c in SANDWICH_COLUMNS])
+    k = t.select(*[F.col(c).alias(f"k_{c}") for c in SANDWICH_COLUMNS])
     cond = ((f.f_blockchain == k.k_blockchain) & (f.f_block_time == k.k_block_time)
             & (f.f_project_contract_address == k.k_project_contract_address)
             & (f.f_tx_from == k.k_tx_from)
@@ -248,8 +249,8 @@ def dex_sandwiches(base: DataFrame) -> DataFrame:
     v = _victim_candidates(base)
     hit = pairs.join(v, _victim_condition(pairs, v), "left_semi")
     legs = hit.select(F.explode(F.array(
-        F.struct(*[F.col(f"f_{c}").alias(c) for c in _LEG_COLS]),
-        F.struct(*[F.col(f"k_{c}").alias(c) for c in _LEG_COLS]))).alias("leg"))
+        F.struct(*[F.col(f"f_{c}").alias(c) for c in SANDWICH_COLUMNS]),
+        F.struct(*[F.col(f"k_{c}").alias(c) for c in SANDWICH_COLUMNS]))).alias("leg"))
     return legs.select("leg.*").dropDuplicates(TRADE_KEY)
 
 
@@ -310,8 +311,8 @@ aggregate(cands, named_struct('nxt', 0, 'out', CAST(array() AS array<int>)),
 """
 
 
-def arbitrage_matches(trades: DataFrame) -> DataFrame:
-    """(blockchain, tx_hash, evt_index) of trades inside an ``A B+ D+`` token loop.
+def arbitrage_matches(trades: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """(blockchain, tx_hash, evt_index) and ``extra`` columns of trades inside an ``A B+ D+`` token loop.
 
     ``trades`` holds the kept trades: blockchain, tx_hash, evt_index,
     token_sold_address, token_bought_address. Every step stays in one
@@ -320,14 +321,16 @@ def arbitrage_matches(trades: DataFrame) -> DataFrame:
     per_tx = (trades.groupBy("blockchain", "tx_hash")
               .agg(F.array_sort(F.collect_list(F.struct(
                   F.col("evt_index"), F.col("token_sold_address").alias("sold"),
-                  F.col("token_bought_address").alias("bought")))).alias("t"))
+                  F.col("token_bought_address").alias("bought"), *extra))).alias("t"))
               .filter(F.size("t") >= 3))
     chained = per_tx.withColumn("chain", F.expr(
         "transform(t, (x, i) -> i > 0 AND x.sold = t[greatest(i - 1, 0)].bought)"))
     runs = chained.withColumn("blen", F.expr(_ARB_CHAIN_RUNS))
     cands = runs.withColumn("cands", F.expr(_ARB_CANDIDATES))
     matched = cands.withColumn("m", F.expr(_ARB_FOLD))
-    return matched.select("blockchain", "tx_hash", F.explode("m").alias("evt_index"))
+    found = matched.select("blockchain", "tx_hash", F.explode(F.expr("filter(t, x -> array_contains(m, x.evt_index))")).alias("x"))
+    return found.select("blockchain", "tx_hash", *[F.col("x")[c].alias(c) for c in ("evt_index", *extra)],
+                        F.col("x.sold").alias("token_sold_address"), F.col("x.bought").alias("token_bought_address"))
 
 
 def dex_atomic_arbitrages(base: DataFrame, txs: DataFrame) -> DataFrame:
@@ -335,27 +338,23 @@ def dex_atomic_arbitrages(base: DataFrame, txs: DataFrame) -> DataFrame:
 
     Per transaction (two trades or more), a trade is kept when both its tokens
     net to zero or more over the transaction; kept trades are then matched
-    against ``A B+ D+``.
+    against ``A B+ D+``. All of it works on the trades of one transaction at a
+    time, in one pass and without joining trades to themselves.
     """
-    t = base.select(*TRADE_KEY, "block_time", "block_number", "tx_from", "tx_to",
-                    "token_sold_address", "token_bought_address", "token_sold_amount_raw",
-                    "token_bought_amount_raw", "project_contract_address")
-    tx_w = Window.partitionBy("blockchain", "tx_hash")
-    t = t.withColumn("_n", F.count("*").over(tx_w)).filter(F.col("_n") >= 2)
-    legs = t.select(*TRADE_KEY, F.explode(F.array(
-        F.struct(F.col("token_bought_address").alias("token"),
-                 F.col("token_bought_amount_raw").alias("signed")),
-        F.struct(F.col("token_sold_address").alias("token"),
-                 negate(F.col("token_sold_amount_raw")).alias("signed")))).alias("leg"))
-    legs = legs.withColumn("_net", exact_sum(F.col("leg.signed"),
-                                             over=Window.partitionBy("blockchain", "tx_hash", "leg.token")))
-    keep = (legs.groupBy(*TRADE_KEY)
-            .agg(F.min(F.coalesce(F.col("_net") >= 0, F.lit(False))).alias("_keep"))
-            .filter("_keep").drop("_keep"))
-    kept = t.join(keep, TRADE_KEY, "left_semi")
-    hits = arbitrage_matches(kept)
+    carried = ("block_time", "block_number", "tx_from", "tx_to", "token_sold_amount_raw", "token_bought_amount_raw",
+               "project_contract_address")
+    per_tx = ["blockchain", "tx_hash"]
+    t = base.select(*TRADE_KEY, "token_sold_address", "token_bought_address", *carried)
+    t = t.withColumn("_n", F.count("*").over(Window.partitionBy(*per_tx))).filter(F.col("_n") >= 2).drop("_n")
+    legs = t.select("*", F.posexplode(F.array(
+        F.struct(F.col("token_bought_address").alias("token"), F.col("token_bought_amount_raw").alias("signed")),
+        F.struct(F.col("token_sold_address").alias("token"), negate(F.col("token_sold_amount_raw")).alias("signed")))).alias("_side", "_leg"))
+    net = exact_sum(F.col("_leg.signed"), over=Window.partitionBy(*per_tx, "_leg.token"))
+    legs = legs.withColumn("_gain", F.coalesce(net >= 0, F.lit(False)))
+    kept = (legs.withColumn("_keep", F.min("_gain").over(Window.partitionBy(*TRADE_KEY)))
+            .filter("_keep and _side = 0"))
+    out = arbitrage_matches(kept, carried)
     tx = txs.select(F.col("blockchain").alias("_c"), F.col("hash").alias("_h"), "tx_index")
-    out = kept.join(hits, TRADE_KEY, "left_semi")
     out = out.join(tx, (out.blockchain == tx._c) & (out.tx_hash == tx._h), "left")
     return out.select("blockchain", "tx_hash", "evt_index", "block_time", "block_number",
                       "tx_index", "tx_from", "tx_to", "token_sold_address",

@@ -34,6 +34,14 @@ def _bands(value: Column, bands: list[tuple[float, str]], default: str, strict:
     return expr.otherwise(default)
 
 
+def trader_totals(trades: DataFrame) -> DataFrame:
+    """Per chain and taker, what the trader labels are derived from, in one pass over the trades."""
+    return trades.groupBy("blockchain", F.col("taker").alias("address")).agg(
+        F.datediff(F.max("block_date"), F.min("block_date")).alias("days"), F.count_distinct("tx_hash").alias("txs"),
+        F.avg("amount_usd").alias("mean_usd"), F.sum("amount_usd").alias("volume"),
+        F.size(F.collect_set("project")).alias("projects"))
+
+
 # Age bands in days since a trader's first trade day: threshold, label.
 AGE_BANDS = [
     (1825, "5 years old DEX trader"), (1460, "4 years old DEX trader"),
@@ -44,10 +52,8 @@ AGE_BANDS = [
 AGE_DEFAULT = "less than 1 week old DEX trader"
 
 
-def trader_age_labels(trades: DataFrame) -> DataFrame:
-    t = (trades.groupBy("blockchain", F.col("taker").alias("address"))
-         .agg(F.datediff(F.max("block_date"), F.min("block_date")).alias("age")))
-    return _label(t, _bands(F.col("age"), AGE_BANDS, AGE_DEFAULT), "dex", "trader_age", "usage")
+def trader_age_labels(traders: DataFrame) -> DataFrame:
+    return _label(traders, _bands(F.col("days"), AGE_BANDS, AGE_DEFAULT), "dex", "trader_age", "usage")
 
 
 # Trades-per-day bands (reached, not exceeded): threshold, label.
@@ -56,12 +62,8 @@ FREQUENCY_BANDS = [(1.0, "Daily Trader"), (1 / 7, "Weekly Trader"), (1 / 30, "Mo
 FREQUENCY_DEFAULT = "Sparse Trader"
 
 
-def trader_frequency_labels(trades: DataFrame) -> DataFrame:
-    t = (trades.groupBy("blockchain", F.col("taker").alias("address"))
-         .agg(F.datediff(F.max("block_date"), F.min("block_date")).alias("span"),
-              F.count_distinct("tx_hash").alias("txs"))
-         .filter(F.col("span") > 0)
-         .withColumn("rate", F.col("txs") / F.col("span")))
+def trader_frequency_labels(traders: DataFrame) -> DataFrame:
+    t = traders.filter(F.col("days") > 0).withColumn("rate", F.col("txs") / F.col("days"))
     return _label(t, _bands(F.col("rate"), FREQUENCY_BANDS, FREQUENCY_DEFAULT, strict=False),
                   "dex", "trader_frequencies", "usage")
 
@@ -75,16 +77,13 @@ AVERAGE_VALUE_BANDS = [
 AVERAGE_VALUE_DEFAULT = "<=$400 avg. DEX trade value"
 
 
-def trader_average_value_labels(trades: DataFrame) -> DataFrame:
-    t = trades.groupBy("blockchain", F.col("taker").alias("address")).agg(F.avg("amount_usd").alias("v"))
-    return _label(t, _bands(F.col("v"), AVERAGE_VALUE_BANDS, AVERAGE_VALUE_DEFAULT),
+def trader_average_value_labels(traders: DataFrame) -> DataFrame:
+    return _label(traders, _bands(F.col("mean_usd"), AVERAGE_VALUE_BANDS, AVERAGE_VALUE_DEFAULT),
                   "dex", "average_trade_values", "usage")
 
 
-def trader_dex_diversity_labels(trades: DataFrame) -> DataFrame:
-    t = (trades.groupBy("blockchain", F.col("taker").alias("address"))
-         .agg(F.count_distinct("project").alias("n")))
-    return _label(t, F.concat(F.lit("Number of DEXs traded on: "), F.col("n").cast("string")),
+def trader_dex_diversity_labels(traders: DataFrame) -> DataFrame:
+    return _label(traders, F.concat(F.lit("Number of DEXs traded on: "), F.col("projects").cast("string")),
                   "dex", "trader_dex_diversity", "usage")
 
 
@@ -94,16 +93,13 @@ def _fixed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def top_volume_trader_labels(trades: DataFrame) -> DataFrame:
+def top_volume_trader_labels(traders: DataFrame) -> DataFrame:
     """Top 1, 2 and 3 percent of takers per chain by USD volume (ties share a rank).
 
     The rank is computed without a window over a whole chain (see
     ``distributed_rank``); the chain size is a plain aggregate.
     """
-    t = (trades.groupBy("blockchain", F.col("taker").alias("address"))
-         .agg(F.sum("amount_usd").alias("volume"))
-         .filter(F.col("volume") > 0))
-    t = _fixed(t)
+    t = _fixed(traders.select("blockchain", "address", "volume").filter(F.col("volume") > 0))
     # Volume buckets (powers of 2^(1/16)) spread the ranking of a chain's takers over many tasks.
     t = distributed_rank(t, ["blockchain"], ["volume"], F.floor(F.log2("volume") * 16), out="_rank",
                          descending=True)
@@ -270,6 +266,10 @@ def trade_intent_labels(trades: DataFrame) -> DataFrame:
     return t.withColumn("intent", intent)
 
 
+# Skewness up to this is rounding: evenly spread weekdays need not sum to exactly 0.
+SKEW_ERROR = 1e-9
+
+
 def smart_dex_trader_labels(trades: DataFrame, created: DataFrame, latest_prices: DataFrame,
                             as_of: dt.datetime, days: int = 60) -> DataFrame:
     """Profitable, human-looking DEX traders over ``days``: top decile by profit / volume.
@@ -297,7 +297,7 @@ def smart_dex_trader_labels(trades: DataFrame, created: DataFrame, latest_prices
                 F.skewness(F.dayofweek("block_time")).alias("weekday_skew"),
                 F.when(F.count("*") > 1, span / (F.count("*") - 1)).alias("mean_gap")))
     per = per.filter((F.col("profit") > 0) & (F.col("volume") > 0) & (F.col("mean_gap") > 3600)
-                     & F.col("weekday_skew").isNotNull() & ~F.isnan("weekday_skew") & (F.col("weekday_skew") != 0))
+                     & ~F.isnan("weekday_skew") & (F.abs("weekday_skew") > SKEW_ERROR))
     per = _fixed(per.withColumn("_ratio", F.col("profit") / F.col("volume")))
     per = distributed_rank(per, ["blockchain"], ["_ratio"], F.floor(F.col("_ratio") * 1000), out="_rank",
                            descending=True)

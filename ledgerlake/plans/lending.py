@@ -11,6 +11,7 @@ from ledgerlake.functions.amounts import negate, scaled
 from ledgerlake.operators.asof import asof_join
 from ledgerlake.operators.dedup import distinct_events
 from ledgerlake.operators.joins import broadcast_if_small
+from ledgerlake.operators.recent import with_recent
 from ledgerlake.operators.running import running_sum
 from ledgerlake.plans.prices import price_at_minute
 from ledgerlake.plans.protocols import RATE_UNIT, events_named
@@ -152,28 +153,51 @@ MARKET = ["blockchain", "project_contract_address", "token_address", "side"]
 TIME_BUCKET = 86_400
 
 
+def _rate_periods(events: DataFrame) -> DataFrame:
+    """Per market, side and moment of a new rate: that rate, and the one (``rate``) that held before it, ``since`` when.
+
+    The last rate set at a moment holds. Before the first rate, ``since`` is null.
+    """
+    at = ["blockchain", F.col("contract_address").alias("project_contract_address"), F.col("reserve").alias("token_address"),
+          F.col("evt_block_time").alias("block_time")]
+    rate = lambda c: (F.coalesce(F.col(c).cast("double"), F.lit(0.0)) / RATE_UNIT).alias("rate")
+    last = events_named(events, "ReserveUpdated").groupBy(*at).agg(
+        F.max_by(F.struct("liquidity_rate", "variable_borrow_rate"), F.struct("evt_block_number", "evt_index")).alias("u"))
+    sides = [last.select(*MARKET[:3], F.lit(side).alias("side"), "block_time", rate(f"u.{column}"))
+             for side, column in (("supply", "liquidity_rate"), ("borrow", "variable_borrow_rate"))]
+    updates = sides[0].union(sides[1])
+    return asof_join(updates.withColumnRenamed("rate", "new_rate"), updates.withColumn("since", F.col("block_time")), MARKET,
+                     ["block_time"], ["since", "rate"], _time_bucket())
+
+
 def interest_indexes(events: DataFrame) -> DataFrame:
     """What one unit, lent or borrowed before a market's first rate, has grown to at each change of the rate.
 
     Interest accrues without compounding between two changes; each change adds
     it to the index. The product of all growth so far is summed as logarithms,
-    which also work in parts. The last rate set in a block holds.
+    which also work in parts.
     """
-    block = ["blockchain", F.col("contract_address").alias("project_contract_address"), F.col("reserve").alias("token_address"),
-             "evt_block_number"]
-    rate = lambda c: (F.coalesce(F.col(c).cast("double"), F.lit(0.0)) / RATE_UNIT).alias("rate")
-    last = events_named(events, "ReserveUpdated").groupBy(*block).agg(
-        F.max_by(F.struct(F.col("evt_block_time").alias("block_time"), "liquidity_rate", "variable_borrow_rate"), "evt_index").alias("u"))
-    sides = [last.select(*MARKET[:3], F.lit(side).alias("side"), "u.block_time", rate(f"u.{column}"))
-             for side, column in (("supply", "liquidity_rate"), ("borrow", "variable_borrow_rate"))]
-    updates = sides[0].union(sides[1])
-    before = asof_join(updates.withColumnRenamed("rate", "new_rate"), updates.withColumn("since", F.col("block_time")), MARKET,
-                       ["block_time"], ["since", "rate"], _time_bucket())
-    grown = before.withColumn("growth", F.coalesce(F.log1p(_interest()), F.lit(0.0)))
+    grown = _rate_periods(events).withColumn("growth", F.coalesce(F.log1p(_interest()), F.lit(0.0)))
     grown = running_sum(grown, MARKET, ["block_time"], "growth", "total", _time_bucket())
     return grown.select(*MARKET, "block_time", F.col("block_time").alias("since"), F.exp("total").alias("index"), F.col("new_rate").alias("rate"))
 
 
+def lending_recent_yields(events: DataFrame, n: int = 25) -> DataFrame:
+    """What a year would bring, or cost, in each market at the pace of its last ``n`` periods of one rate.
+
+    A period ends when the rate changes. Each counts twice as much as the one
+    before it, so the yield follows new rates quickly without jumping with
+    every short one. ``periods`` is lower than ``n`` near a market's start.
+    """
+    periods = _rate_periods(events).where("since is not null").select(
+        *MARKET, "block_time", F.log1p(_interest()).alias("growth"), ((F.unix_micros("block_time") - F.unix_micros("since")) / 1e6).alias("seconds"))
+    recent = with_recent(periods, MARKET, ["block_time"], ["growth", "seconds"], n, _time_bucket(), "recent")
+    # Halving what came before with each step leaves every period with twice the weight of the last.
+    weighted = lambda part: F.aggregate("recent", F.lit(0.0), lambda total, period: total / 2 + period[part])
+    return recent.select(*MARKET, "block_time", F.size("recent").alias("periods"),
+                         F.expm1(weighted("growth") / weighted("seconds") * YEAR).alias("yearly_yield"))
+
+
 def _time_bucket() -> Column:
     return F.floor(F.unix_seconds("block_time") / TIME_BUCKET)
 

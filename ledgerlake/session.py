@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall clock, ANSI arithmetic, adaptive execution
 # with skew-join splitting and partition coalescing.
@@ -64,3 +64,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/ledgerlake/{job}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` computed once: written as Parquet to a fresh shared folder and read back.
+
+    Worth it where several branches of a plan need the same costly rows. Each
+    branch then reads only its own columns, and a lost executor costs no more
+    than the stage it was working on.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
