@@ -89,9 +89,15 @@ def price_feed_latency(spark: SparkSession, root: str, target: str | None = None
     return prices.append_monitoring_row(row, f"{target or run_folder(spark, 'price_feed_latency')}/monitor")
 
 
-def price_quantile_sketches(spark: SparkSession, root: str) -> DataFrame:
-    sketches = prices.price_day_sketches(_t(spark, root).minute_prices)
-    return prices.price_quantile_sketches(sketches)
+def price_quantile_sketches(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Quartiles of each day, from the sketches kept at ``target``; a fresh folder without one.
+
+    A run stores the sketches of its days, replacing those of the same days, and
+    the medians over all days come from everything stored.
+    """
+    table = BatchTable(spark, target or run_folder(spark, "price_sketches"), ["day", *prices.SERIES], nullable_keys=tuple(prices.SERIES))
+    table.merge(prices.price_day_sketches(_t(spark, root).minute_prices), (table.last_batch() or 0) + 1, keys_checked=True)
+    return prices.price_quantile_sketches(table.read())
 
 
 # ---------------------------------------------------------------- dex
@@ -105,12 +111,19 @@ def _trades(t: Tables) -> DataFrame:
     return dex.dex_trades(_base(t), registry, prices.token_minute_prices(t.minute_prices))
 
 
-def dex_base_trades(spark: SparkSession, root: str) -> DataFrame:
-    return _base(_t(spark, root))
+def dex_base_trades(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Base trades, written by chain and month to the new folder ``target``; to one of its own without it."""
+    return incremental.write_trades(_base(_t(spark, root)), target or run_folder(spark, "dex_base_trades"))
+
 
+def dex_trades(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Priced trades, written by chain and month below the new folder ``target``, in files of even size."""
+    return incremental.load_trades(spark, _trades(_t(spark, root)), target or run_folder(spark, "dex_trades"))
 
-def dex_trades(spark: SparkSession, root: str) -> DataFrame:
-    return _trades(_t(spark, root))
+
+def dex_swaps_from_transfers(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return dex.swaps_from_transfers(t.token_transfers, t.pools)
 
 
 def dex_aggregator_trades(spark: SparkSession, root: str) -> DataFrame:
@@ -266,8 +279,13 @@ def address_pair_hourly(spark: SparkSession, root: str) -> DataFrame:
     return network.address_pair_hourly(t.txs, t.traces)
 
 
-def first_activity(spark: SparkSession, root: str) -> DataFrame:
-    return network.first_activity(_t(spark, root).txs)
+FIRST_SEEN_KEY = ["blockchain", "address"]
+
+
+def first_activity(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Adds senders not stored at ``target`` yet; a fresh folder without one."""
+    return incremental.refresh_first_facts(spark, target or run_folder(spark, "first_activity"), network.first_activity,
+                                           _t(spark, root).txs, "block_time", "first_block_time", FIRST_SEEN_KEY)
 
 
 def first_activity_path(spark: SparkSession, root: str) -> DataFrame:
@@ -278,8 +296,10 @@ def _native_transfers(t: Tables, keep_type: bool = False) -> DataFrame:
     return transfers.native_transfers(t.traces, t.txs, _native_prices(t), keep_type=keep_type)
 
 
-def first_funded_by(spark: SparkSession, root: str) -> DataFrame:
-    return network.first_funded_by(_native_transfers(_t(spark, root)))
+def first_funded_by(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Adds addresses not stored at ``target`` yet; a fresh folder without one."""
+    return incremental.refresh_first_facts(spark, target or run_folder(spark, "first_funded_by"), network.first_funded_by,
+                                           _native_transfers(_t(spark, root)), "block_time", "block_time", FIRST_SEEN_KEY)
 
 
 # ---------------------------------------------------------------- contracts
@@ -619,6 +639,11 @@ def swap_orphan_check(spark: SparkSession, root: str) -> DataFrame:
     return quality.swap_orphan_check(t.pair_swaps, t.pool_swaps, t.pools, t.erc20_tokens)
 
 
+def golden_rows_check(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return quality.trades_without_transfers(_base(t), dex.swaps_from_transfers(t.token_transfers, t.pools))
+
+
 def base_trades_rowcount_reconcile(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     base = dex.base_trades_with_source(t.pair_swaps, t.pool_swaps, t.pools, t.txs)

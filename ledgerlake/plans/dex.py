@@ -21,6 +21,7 @@ from ledgerlake.functions.binary import is_zero_address
 from ledgerlake.operators.asof import asof_join
 from ledgerlake.operators.dedup import distinct_events
 from ledgerlake.operators.joins import broadcast_if_small
+from ledgerlake.operators.ordinal import ordinal_join
 from ledgerlake.plans.prices import price_at_minute
 from ledgerlake.plans.tokens import TRUSTED_SYMBOLS
 
@@ -140,6 +141,30 @@ def dex_base_trades(pair_swaps: DataFrame, pool_swaps: DataFrame, pools: DataFra
     return base_trades_with_source(pair_swaps, pool_swaps, pools, txs).select(*BASE_TRADE_COLUMNS)
 
 
+def swaps_from_transfers(token_transfers: DataFrame, pools: DataFrame) -> DataFrame:
+    """Swaps recovered from what known pools took and paid, for venues or times without decoded swap events.
+
+    In a transaction, the n-th transfer to a pool belongs to the n-th from it;
+    ``place`` is n. Where a pool took and paid a different number of times,
+    it did more than swap, as when liquidity is added, and no swap is told.
+    """
+    tx = ["blockchain", "tx_hash", "project_contract_address"]
+    known = broadcast_if_small(consistent_pools(pools).select("blockchain", F.col("pool").alias("project_contract_address")))
+    moves = distinct_events(token_transfers)
+
+    def legs(pool: str, trader: str, role: str, party: str) -> DataFrame:
+        found = moves.select(
+            "blockchain", F.col("evt_tx_hash").alias("tx_hash"), F.col(pool).alias("project_contract_address"), "evt_index",
+            F.col("evt_block_time").alias("block_time"), F.col(trader).alias(party), F.col("contract_address").alias(f"token_{role}_address"),
+            F.col("value").alias(f"token_{role}_amount_raw")).join(known, ["blockchain", "project_contract_address"], "left_semi")
+        return found.withColumn(f"_{role}", F.count("*").over(Window.partitionBy(*tx)))
+
+    paid = legs("from_address", "to_address", "bought", "recipient")
+    taken = legs("to_address", "from_address", "sold", "payer").drop("block_time")
+    both = ordinal_join(paid, taken, tx, ["evt_index"], F.lit(0), out="place", how="inner")
+    return both.where("_bought = _sold and token_bought_address != token_sold_address").drop("_bought", "_sold")
+
+
 def token_pair(bought: Column, sold: Column) -> Column:
     """``A-B`` with the case-insensitively smaller symbol first (ties: bought first)."""
     bought_first = F.lower(bought) <= F.lower(sold)

@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql import types as T
 
 from ledgerlake.operators.joins import broadcast_if_small
@@ -180,16 +181,17 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
 
 
 def compact_files(spark: SparkSession, src: str, dst: str, target_bytes: int = TARGET_FILE_BYTES,
-                  partition_by: list[str] | None = None) -> DataFrame:
+                  partition_by: list[str] | None = None, schema: StructType | None = None) -> DataFrame:
     """Rewrite the Parquet table at ``src`` into ``dst`` with files near ``target_bytes``.
 
     Rows are unchanged (repeats kept). The file count is the stored size over
     the target, rounded up, spread evenly; with ``partition_by`` every partition
     value gets its own count by its share of the rows. ``dst`` is a new folder
     committed as a whole, so readers switching to it never see a mix of old and
-    new files.
+    new files. A partitioned table without rows has no file to read ``schema`` from.
     """
-    df = spark.read.parquet(src)
+    reader = spark.read.schema(schema) if schema else spark.read
+    df = reader.parquet(src)
     size = stored_bytes(spark, src) / target_bytes
     if partition_by:
         rows = df.groupBy(*partition_by).agg(F.count("*").alias("_rows"))
@@ -204,7 +206,7 @@ def compact_files(spark: SparkSession, src: str, dst: str, target_bytes: int = T
         out.write.mode("errorifexists").partitionBy(*partition_by).parquet(dst)
     else:
         df.repartition(max(1, math.ceil(size))).write.mode("errorifexists").parquet(dst)
-    return spark.read.parquet(dst)
+    return reader.parquet(dst)
 
 
 # ---------------------------------------------------------------- append-only facts
@@ -225,24 +227,29 @@ def append_new(spark: SparkSession, path: str, batch: DataFrame, keys: list[str]
     the write is an append of new files, so nothing is rewritten.
     """
     stored = stored_or_none(spark, path)
-    new = batch if stored is None else batch.join(stored.select(*keys), keys, "left_anti")
-    new.write.mode("append").parquet(path)
+    if stored is not None:
+        known = stored.select(*[F.col(k).alias(f"_known_{k}") for k in keys])
+        batch = batch.join(known, reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_known_{k}")) for k in keys]), "left_anti")
+    batch.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 
-def refresh_first_facts(spark: SparkSession, path: str, compute, source: DataFrame, time_col: str,
-                        keys: list[str], until: dt.datetime) -> DataFrame:
-    """One daily run of an append-only first-seen table over the source rows before ``until``.
+def refresh_first_facts(spark: SparkSession, path: str, compute, source: DataFrame, time_col: str, fact_time: str,
+                        keys: list[str], until: dt.datetime | None = None) -> DataFrame:
+    """One run of an append-only first-seen table at ``path`` over the source rows before ``until`` (null: all).
 
-    ``compute`` turns source rows into one first-seen row per key. Rows of the
-    last day are recomputed against all history so each new key's first row
-    is its first ever; keys already stored are skipped.
+    ``compute`` turns source rows into one first-seen row per key, with its time
+    in ``fact_time``. The first run reads all history. Later ones read from the
+    day before the newest stored fact: earlier rows hold stored keys only, and a
+    key that is new since then has its first row there. A skipped or repeated
+    run therefore does no harm.
     """
-    since = lookback_start(until, 1)
-    recent_keys = compute(source.filter((F.col(time_col) >= F.lit(since)) & (F.col(time_col) < F.lit(until))))
-    firsts = compute(source.filter(F.col(time_col) < F.lit(until)))
-    batch = firsts.join(recent_keys.select(*keys), keys, "left_semi")
-    return append_new(spark, path, batch, keys)
+    stored = stored_or_none(spark, path)
+    newest = None if stored is None else stored.agg(F.max(fact_time)).first()[0]
+    rows = source if until is None else source.filter(F.col(time_col) < F.lit(until))
+    if newest is not None:
+        rows = rows.filter(F.col(time_col) >= F.date_sub(F.to_date(F.lit(newest)), 1).cast("timestamp"))
+    return append_new(spark, path, compute(rows), keys)
 
 
 # ---------------------------------------------------------------- partitioned trade table
@@ -250,6 +257,12 @@ def refresh_first_facts(spark: SparkSession, path: str, compute, source: DataFra
 TRADE_PARTITIONS = ["blockchain", "block_month"]
 
 
+def write_trades(trades: DataFrame, path: str) -> DataFrame:
+    """Write trades partitioned by chain and month to the new folder ``path`` and read them back."""
+    trades.write.mode("errorifexists").partitionBy(*TRADE_PARTITIONS).parquet(path)
+    return trades.sparkSession.read.schema(trades.schema).parquet(path).select(*trades.columns)
+
+
 def load_trades(spark: SparkSession, trades: DataFrame, path: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Write enriched trades partitioned by chain and month, then compact the partitions' files.
 
@@ -257,8 +270,9 @@ def load_trades(spark: SparkSession, trades: DataFrame, path: str, target_bytes:
     ``<path>/compacted`` with files near ``target_bytes``, and readers use the
     compacted folder once it is committed.
     """
-    trades.write.mode("errorifexists").partitionBy(*TRADE_PARTITIONS).parquet(f"{path}/load")
-    return compact_files(spark, f"{path}/load", f"{path}/compacted", target_bytes, partition_by=TRADE_PARTITIONS)
+    write_trades(trades, f"{path}/load")
+    return compact_files(spark, f"{path}/load", f"{path}/compacted", target_bytes, partition_by=TRADE_PARTITIONS,
+                         schema=trades.schema).select(*trades.columns)
 
 
 # Key of the priced transfer table; native rows have no event index, token rows no trace path.

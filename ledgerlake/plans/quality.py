@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.binary import zero_address
+from ledgerlake.operators.ordinal import numbered
 from ledgerlake.plans.dex import EVENT_KEY, consistent_pools
 
 
@@ -139,3 +140,15 @@ def golden_rows_check(output: DataFrame, expected: DataFrame, match: list[str],
            .agg(F.count(F.when(F.col("_hit"), 1)).alias("matches"),
                 F.count(F.when(F.col("_hit") & exact, 1)).alias("exact_matches")))
     return agg.filter(F.col("exact_matches") != 1).drop("_row")
+
+
+def trades_without_transfers(base: DataFrame, swaps: DataFrame) -> DataFrame:
+    """Swaps told from token transfers that the trade table does not hold exactly once, with equal tokens and amounts.
+
+    Transfers are decoded apart from swap events, so a fault in how events are
+    mapped to trades shows here. The n-th trade of a pool in a transaction is
+    compared with the n-th swap told there.
+    """
+    match = ["blockchain", "tx_hash", "project_contract_address", "place"]
+    check = [f"token_{role}_{part}" for role in ("bought", "sold") for part in ("address", "amount_raw")]
+    return golden_rows_check(numbered(base, match[:3], ["evt_index"], F.lit(0), "place"), swaps, match, check)

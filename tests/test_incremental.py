@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from ledgerlake import jobs
-from ledgerlake.plans import incremental
+from ledgerlake.plans import incremental, quality
 from ledgerlake.session import checkpoint_root
 from ledgerlake.sources.batches import BatchTable, NullKeyError
 from ledgerlake.sources.tables import Tables
@@ -163,10 +163,11 @@ def test_first_facts_appended_daily_equal_full_build(spark, root):
     last = txs.agg(F.max("block_time")).first()[0]
     until = first.replace(hour=0, minute=0, second=0, microsecond=0) + dt.timedelta(days=1)
     stored = None
-    while until <= last + dt.timedelta(days=1):
-        stored = incremental.refresh_first_facts(spark, path, network.first_activity, txs, "block_time",
+    while until <= last + dt.timedelta(days=2):
+        stored = incremental.refresh_first_facts(spark, path, network.first_activity, txs, "block_time", "first_block_time",
                                                  ["blockchain", "address"], until)
-        until += dt.timedelta(days=1)
+        # Every third run is skipped; the next one makes up for it.
+        until += dt.timedelta(days=2 if until.day % 3 == 0 else 1)
     assert rows(stored) == rows(network.first_activity(txs))
 
 
@@ -240,3 +241,37 @@ def test_windowed_refreshes_equal_full_builds(spark, root):
     full = jobs.dex_hourly_implied_prices(spark, root)
     assert rows(hourly.select("hour", "blockchain", "contract_address", "sample_size")) == \
         rows(full.select("hour", "blockchain", "contract_address", "sample_size"))
+
+
+def test_first_facts_are_stored_once(spark, root):
+    path = fresh(spark, "first_funded_by")
+    once = rows(jobs.first_funded_by(spark, root, path))
+    assert once and rows(jobs.first_funded_by(spark, root, path)) == once
+
+
+def test_sketches_of_earlier_runs_are_merged(spark, root):
+    path = fresh(spark, "sketches")
+    # Merging sketches involves chance, so the medians over all days may differ slightly.
+    exact = ["day", "blockchain", "symbol", "n", "p25", "p50", "p75"]
+    once = rows(jobs.price_quantile_sketches(spark, root, path), exact)
+    assert once and rows(jobs.price_quantile_sketches(spark, root, path), exact) == once
+    stored = spark.read.parquet(path)
+    assert dict(stored.dtypes)["sketch"] == "binary"
+
+
+def test_empty_trade_table_is_loaded(spark, root):
+    trades = jobs.dex_trades(spark, root)
+    loaded = incremental.load_trades(spark, trades.limit(0), fresh(spark, "no_trades"))
+    assert loaded.columns == trades.columns and loaded.isEmpty()
+
+
+def test_swaps_told_from_transfers_are_the_decoded_ones(spark, root):
+    base, swaps = jobs.dex_base_trades(spark, root), jobs.dex_swaps_from_transfers(spark, root)
+    columns = ["blockchain", "tx_hash", "project_contract_address", "token_bought_address", "token_bought_amount_raw",
+               "token_sold_address", "token_sold_amount_raw"]
+    assert rows(base.select(*columns)) == rows(swaps.select(*columns))
+    one = base.select("tx_hash").first().tx_hash
+    wrong = base.withColumn("token_sold_amount_raw", F.when(F.col("tx_hash") == F.lit(bytes(one)), 1).otherwise(F.col("token_sold_amount_raw")).cast("decimal(38,0)"))
+    found = quality.trades_without_transfers(wrong, swaps).collect()
+    assert quality.trades_without_transfers(base, swaps).isEmpty()
+    assert {bytes(r.tx_hash) for r in found} == {bytes(one)}
