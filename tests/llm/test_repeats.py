@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from ledgerlake.llm import repeats
 from ledgerlake.llm.repeats import common_prefixes, remove_repeats, suffix_order
 
 SCHEMA = "doc_id long, text string, bytes int, removed int"
@@ -63,3 +65,21 @@ def test_common_prefixes_match_comparison():
         turns = [tuple(np.roll(s, -i)[:limit]) for i in order]
         assert turns == sorted(turns)
         assert common_prefixes(s, order, limit).tolist() == [False] + [a == b for a, b in zip(turns, turns[1:])]
+
+
+def test_a_large_batch_of_small_groups_is_searched_in_pieces(monkeypatch):
+    """One search holds a bounded number of bytes, or one group, however many rows arrive together."""
+    rng = np.random.default_rng(5)
+    anchors = np.r_[np.repeat(np.arange(300), 3), np.full(40, 300), np.repeat(np.arange(301, 400), 3)]
+    shared = {a: rng.bytes(60) for a in range(400)}
+    parts = [shared[a] + rng.bytes(40) for a in anchors.tolist()]
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(anchors), pa.array([b"%d" % i for i in range(len(parts))]), pa.array(np.zeros(len(parts), np.int32)), pa.array(parts)],
+        ["anchor", "text_id", "start", "bytes"])
+    searched, search = [], repeats.repeated_windows
+    monkeypatch.setattr(repeats, "GROUP_BYTES", 2000)
+    monkeypatch.setattr(repeats, "repeated_windows", lambda p, size: searched.append(sum(map(len, p))) or search(p, size))
+    found = pa.Table.from_batches(repeats._search_groups(iter([batch.slice(0, 500), batch.slice(500)]), 50))
+    assert sorted(searched)[-2:] == [1800, 4000] and sum(searched) == 100 * len(parts)
+    assert sorted(map(int, found["text_id"].to_pylist())) == list(range(len(parts)))
+    assert set(found["begin"].to_pylist()) == {0} and min(found["end"].to_pylist()) == 60
