@@ -6,6 +6,8 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -226,6 +228,15 @@ def test_scores_count_every_word_and_pair_for_itself(spark, monkeypatch):
         assert [found[i].target_loss, found[i].background_loss] == pytest.approx(losses, rel=1e-9)
 
 
+@pytest.mark.parametrize("largest, size", [(0, 1), (255, 1), (256, 2), (70_000, 3), (2 ** 32, 5), (2 ** 63 - 1, 8)])
+def test_counts_take_only_the_bytes_they_need(largest, size):
+    numbers = np.r_[np.arange(100_000) % (largest + 1), largest]
+    packed = lm_scoring._pack(numbers)
+    assert len(packed) == 1 + size * len(numbers)
+    assert (lm_scoring._unpack(pa.scalar(packed), np.int64) == numbers).all()
+    assert not len(lm_scoring._unpack(pa.scalar(lm_scoring._pack(numbers[:0])), np.int64))
+
+
 @pytest.mark.parametrize("run", [near_duplicates, scan_licenses, pack_documents, mix_sources, mixed_documents,
                                  lambda d: cross_entropy_difference(d, d.select("doc_id"))])
 def test_empty_tables(spark, run):
