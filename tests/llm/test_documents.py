@@ -230,7 +230,7 @@ def test_scores_count_every_word_and_pair_for_itself(spark, monkeypatch):
 
 @pytest.mark.parametrize("largest, size", [(0, 1), (255, 1), (256, 2), (70_000, 3), (2 ** 32, 5), (2 ** 63 - 1, 8)])
 def test_counts_take_only_the_bytes_they_need(largest, size):
-    numbers = np.r_[np.arange(100_000) % (largest + 1), largest]
+    numbers = np.r_[np.minimum(np.arange(100_000), largest), largest]
     packed = lm_scoring._pack(numbers)
     assert len(packed) == 1 + size * len(numbers)
     assert (lm_scoring._unpack(pa.scalar(packed), np.int64) == numbers).all()
